@@ -69,3 +69,12 @@ SELECT e.course_id, min(e.course_name) AS course_name, count(*) AS signups,
 FROM electives e LEFT JOIN students s ON e.student_id = s.student_id
 GROUP BY e.course_id
 """
+
+ENROLMENT_RUN_SQL = """
+SELECT * FROM (VALUES
+  ('inner', (SELECT count(*) FROM students JOIN electives USING (student_id))),
+  ('left', (SELECT count(*) FROM students LEFT JOIN electives USING (student_id))),
+  ('right', (SELECT count(*) FROM students RIGHT JOIN electives USING (student_id))),
+  ('full', (SELECT count(*) FROM students FULL OUTER JOIN electives USING (student_id)))
+) AS t(join_kind, n_rows)
+"""

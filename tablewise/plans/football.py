@@ -382,3 +382,23 @@ SELECT year, team, goals_for,
 FROM g
 """
 )
+
+RESULTS_RUN_SQL = (
+    "WITH "
+    + _PARSED_CTE
+    + """,
+fifa AS (
+  SELECT DISTINCT CAST(year(CASE WHEN regexp_full_match(r[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           THEN TRY_CAST(r[1] AS DATE) END) AS INTEGER) AS year
+  FROM (SELECT [CASE WHEN starts_with(x, '"') THEN x[2:-2] ELSE x END
+                for x in regexp_extract_all(value || ',', '("[^"]*"|[^,"]*),', 1)] AS r FROM body)
+  WHERE r[6] = 'FIFA World Cup'
+)
+SELECT * FROM (VALUES
+  ('matches_parsed', (SELECT count(*) FROM parsed)),
+  ('lines_rejected', (SELECT count(*) FROM typed WHERE nf < 5 OR home_score IS NULL OR away_score IS NULL)),
+  ('top_scoring_teams', (SELECT least(10, count(DISTINCT team)) FROM appearances)),
+  ('world_cup_year_stats', (SELECT count(*) FROM fifa))
+) AS t(output, n_rows)
+"""
+)

@@ -135,3 +135,19 @@ WORDS_WITH_COUNT_SQL = _TOKENS + "SELECT word, n FROM wc WHERE n = 3"
 WORD_OR_COUNT_SQL = _TOKENS + "SELECT word, n FROM wc WHERE word = 'Java' OR n = 2"
 
 TOP_WORDS_SQL = _TOKENS + "SELECT word, n FROM wc ORDER BY n DESC, word ASC LIMIT 20"
+
+TEXT_ROUNDTRIP_SQL = "SELECT value FROM note_lines"
+
+NOTES_RUN_SQL = _TOKENS + """
+SELECT * FROM (VALUES
+  ('line_count', 1),
+  ('first_line', (SELECT least(1, count(*)) FROM note_lines)),
+  ('lines_containing', (SELECT count(*) FROM note_lines WHERE contains(value, 'Java'))),
+  ('keyword_line_counts', 2),
+  ('max_tokens', 1),
+  ('word_counts', (SELECT count(*) FROM wc)),
+  ('word_lookup', (SELECT count(*) FROM wc WHERE word = 'Java')),
+  ('words_with_count', (SELECT count(*) FROM wc WHERE n = 3)),
+  ('word_or_count', (SELECT count(*) FROM wc WHERE word = 'Java' OR n = 2))
+) AS t(output, n_rows)
+"""

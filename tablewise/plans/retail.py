@@ -396,3 +396,49 @@ SELECT city_category, user_id, total_purchase,
          AS spend_rank
 FROM t
 """
+
+CSV_ROUNDTRIP_STRINGS_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS user_id, product_id, gender, age,
+       CAST(occupation AS VARCHAR) AS occupation, city_category, stay_in_current_city_years,
+       CAST(marital_status AS VARCHAR) AS marital_status,
+       CAST(product_category AS VARCHAR) AS product_category, CAST(purchase AS VARCHAR) AS purchase
+FROM purchases
+"""
+
+CSV_ROUNDTRIP_INFERRED_SQL = """
+SELECT CAST(user_id AS INTEGER) AS user_id, product_id, gender, age, occupation, city_category,
+       stay_in_current_city_years, marital_status, product_category, purchase
+FROM purchases
+"""
+
+PURCHASES_RUN_SQL = (
+    _TOP_PRODUCT
+    + ", "
+    + _TOP_CATEGORY
+    + """,
+seg AS (SELECT product_id, age, city_category, count(*) AS n FROM purchases
+        GROUP BY product_id, age, city_category),
+segmax AS (SELECT product_id, max(n) AS m FROM seg GROUP BY product_id),
+gg AS (SELECT age, city_category,
+              count(*) FILTER (WHERE gender = 'M') AS m, count(*) FILTER (WHERE gender = 'F') AS f
+       FROM purchases WHERE marital_status = 0 GROUP BY age, city_category)
+SELECT * FROM (VALUES
+  ('single_buyer_avg_spend', (SELECT count(*) FROM (SELECT DISTINCT user_id, occupation, city_category
+                               FROM purchases WHERE marital_status = 0))),
+  ('product_top_segment', (SELECT count(*) FROM seg JOIN segmax
+                            ON seg.product_id IS NOT DISTINCT FROM segmax.product_id AND seg.n = segmax.m)),
+  ('product_top_segment_join', (SELECT count(*) FROM seg JOIN segmax
+                                 ON seg.product_id = segmax.product_id AND seg.n = segmax.m)),
+  ('occupation_product_counts', (SELECT count(*) FROM (SELECT DISTINCT occupation, product_id, gender
+                                  FROM purchases))),
+  ('top_product', (SELECT count(*) FROM tp)),
+  ('top_product_labelled', (SELECT count(*) FROM tp)),
+  ('top_category', (SELECT count(*) FROM tc)),
+  ('top_category_and_product', (SELECT count(*) FROM tc JOIN tp
+                                 ON tc.occupation = tp.occupation AND tc.gender = tp.gender)),
+  ('gender_gap', (SELECT count(*) FROM gg)),
+  ('gender_gap_join', (SELECT count(*) FROM gg WHERE age IS NOT NULL AND city_category IS NOT NULL
+                        AND m > 0 AND f > 0))
+) AS t(output, n_rows)
+"""
+)

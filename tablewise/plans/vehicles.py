@@ -218,3 +218,17 @@ FROM c
 """
 
 DEDUPE_SQL = "SELECT DISTINCT * FROM registrations"
+
+REGISTRATIONS_RUN_SQL = f"""
+WITH c AS (SELECT county, count(*) AS n FROM registrations GROUP BY county)
+SELECT * FROM (VALUES
+  ('top_cities_by_substring', (SELECT least(5, count(DISTINCT coalesce(city, ''))) FROM registrations
+                                WHERE contains({_RAW_LINE_SQL}, 'BMW'))),
+  ('city_counts_for_make', (SELECT count(*) FROM (SELECT DISTINCT city FROM registrations WHERE make = 'BMW'))),
+  ('county_avg_model_year', (SELECT count(*) FROM c)),
+  ('county_year_extremes', (SELECT CASE WHEN count(*) > 0 THEN 2 ELSE 0 END FROM c)),
+  ('model_share_by_county', (SELECT count(*) FROM c WHERE n > 10)),
+  ('top_share_county', (SELECT least(1, count(*)) FROM c WHERE n > 10)),
+  ('model_avg_age', (SELECT count(*) FROM (SELECT DISTINCT make, model FROM registrations)))
+) AS t(output, n_rows)
+"""
