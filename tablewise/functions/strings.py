@@ -16,14 +16,18 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character from U+0000 to U+0020: what Java's String.trim removes.
+CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
+
+
 def strip_control(c: ColumnOrName) -> Column:
     """Remove every character up to U+0020 (spaces, tabs, controls) from both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.trim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def strip_spaces(c: ColumnOrName) -> Column:
     """Remove U+0020 spaces (only) from both ends."""
-    return F.regexp_replace(_col(c), r"^ +| +$", "")
+    return F.trim(_col(c))
 
 
 def strict_int(c: ColumnOrName, strip: str = "control") -> Column:
@@ -41,9 +45,7 @@ def strict_int(c: ColumnOrName, strip: str = "control") -> Column:
 def iso_date(c: ColumnOrName) -> Column:
     """Parse ``yyyy-MM-dd`` (exactly four, two and two digits) to a date, else null."""
     text = _col(c)
-    return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
-    )
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
 def comma_fields(c: ColumnOrName) -> Column:
@@ -52,7 +54,7 @@ def comma_fields(c: ColumnOrName) -> Column:
     This is the field list of a plain ``line.split(",")`` in Java: ``"a,b,,"`` gives
     two fields, ``"a,,b"`` three, and the empty line one empty field.
     """
-    return F.split(F.regexp_replace(_col(c), ",+$", ""), ",", -1)
+    return F.split(F.rtrim(_col(c), F.lit(",")), ",", -1)
 
 
 def space_tokens(c: ColumnOrName) -> Column:

@@ -69,17 +69,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is ``short`` for fewer than five fields and ``bad_score`` when field 3
     or 4 is not a strict 32-bit integer.  The parsed columns are those of
-    :func:`parse_matches`.
+    :func:`parse_matches`.  Each line is split once: the split array comes out of a
+    one-element generator, which a filter on ``reason`` cannot be pushed below, so
+    the fields and the filter read the array instead of splitting the line again.
     """
-    parts = comma_fields("value")
+    split = lines.select(
+        "line_id", "value", F.inline(F.array(F.struct(comma_fields("value").alias("_parts"))))
+    )
 
     def field(i: int) -> Column:
-        return strip_control(F.get(parts, i))
+        return strip_control(F.get(F.col("_parts"), i))
 
-    home_score = strict_int(F.get(parts, 3))
-    away_score = strict_int(F.get(parts, 4))
+    home_score = strict_int(F.get(F.col("_parts"), 3))
+    away_score = strict_int(F.get(F.col("_parts"), 4))
     neutral = field(8)
-    return lines.select(
+    return split.select(
         "line_id",
         "value",
         iso_date(field(0)).alias("date"),
@@ -93,7 +97,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(neutral == "TRUE", F.lit(True))
         .when(neutral == "FALSE", F.lit(False))
         .alias("neutral"),
-        F.when(F.size(parts) < 5, F.lit("short"))
+        F.when(F.size("_parts") < 5, F.lit("short"))
         .when(home_score.isNull() | away_score.isNull(), F.lit("bad_score"))
         .alias("reason"),
     )
