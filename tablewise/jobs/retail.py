@@ -96,23 +96,42 @@ def csv_roundtrip_inferred(spark: SparkSession, folder: str) -> DataFrame:
 def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
     """The retail job: check the 10-column schema, then write ten tables.
 
-    Each table replaces its earlier copy; returns ``output, n_rows``.
+    Results that share an aggregate are derived from its written copy, so the
+    purchases are scanned five times for ten outputs: product counts (top products,
+    labelled products), segment counts (both top-segment tables), category counts,
+    buyer means and gender segments (both gap tables).  Each table replaces its
+    earlier copy; returns ``output, n_rows``.
     """
     df = _purchases(spark, folder)
     out = job_folder(spark, "retail_purchases_run", folder)
-    results = {
-        "single_buyer_avg_spend": plan.single_buyer_avg_spend(df),
-        "product_top_segment": plan.product_top_segment(df),
-        "product_top_segment_join": plan.product_top_segment_join(df),
-        "occupation_product_counts": plan.occupation_product_counts(df),
-        "top_product": plan.top_product(df),
-        "top_product_labelled": plan.top_product_labelled(df),
-        "top_category": plan.top_category(df),
-        "top_category_and_product": plan.top_category_and_product(df),
-        "gender_gap": plan.gender_gap(df),
-        "gender_gap_join": plan.gender_gap_join(df),
+    paths = {
+        name: f"{out}/{name}"
+        for name in (
+            "single_buyer_avg_spend",
+            "product_top_segment",
+            "product_top_segment_join",
+            "occupation_product_counts",
+            "top_product",
+            "top_product_labelled",
+            "top_category",
+            "top_category_and_product",
+            "gender_gap",
+            "gender_gap_join",
+        )
     }
-    paths = {name: f"{out}/{name}" for name in results}
-    for name, result in results.items():
-        write_table(result, paths[name])
+    write_table(plan.single_buyer_avg_spend(df), paths["single_buyer_avg_spend"])
+    segments = write_table(plan.segment_counts(df), f"{out}/_segment_counts")
+    write_table(plan.top_segment_from_counts(segments), paths["product_top_segment"])
+    write_table(plan.top_segment_join_from_counts(segments), paths["product_top_segment_join"])
+    counts = write_table(plan.occupation_product_counts(df), paths["occupation_product_counts"])
+    top_product = write_table(plan.top_product_from_counts(counts), paths["top_product"])
+    write_table(plan.relabel_gender(top_product), paths["top_product_labelled"])
+    top_category = write_table(plan.top_category(df), paths["top_category"])
+    write_table(
+        plan.pair_category_and_product(top_category, top_product),
+        paths["top_category_and_product"],
+    )
+    genders = write_table(plan.gender_segments(df), f"{out}/_gender_segments")
+    write_table(plan.gap_from_segments(genders), paths["gender_gap"])
+    write_table(plan.paired_gap_from_segments(genders), paths["gender_gap_join"])
     return written_counts(spark, paths)

@@ -68,20 +68,27 @@ def registrations_run(
     """The registration job: check the 17-column schema, then write seven tables.
 
     The schema check reads only file footers, so a bad input fails before anything
-    is written.  Each table replaces its earlier copy.  Returns ``output, n_rows``.
+    is written.  The extremes come from the written county means and the top county
+    from the written shares, so the registrations are scanned five times for seven
+    outputs.  Each table replaces its earlier copy.  Returns ``output, n_rows``.
     """
     df = _registrations(spark, folder)
     out = job_folder(spark, "ev_registrations_run", folder)
-    results = {
-        "top_cities_by_substring": plan.top_cities_by_substring(df),
-        "city_counts_for_make": plan.city_counts_for_make(df),
-        "county_avg_model_year": plan.county_avg_model_year(df),
-        "county_year_extremes": plan.county_year_extremes(df),
-        "model_share_by_county": plan.model_share_by_county(df),
-        "top_share_county": plan.top_share_county(df),
-        "model_avg_age": plan.model_avg_age(df, as_of_year),
-    }
-    paths = {name: f"{out}/{name}" for name in results}
-    for name, result in results.items():
-        write_table(result, paths[name])
+    names = [
+        "top_cities_by_substring",
+        "city_counts_for_make",
+        "county_avg_model_year",
+        "county_year_extremes",
+        "model_share_by_county",
+        "top_share_county",
+        "model_avg_age",
+    ]
+    paths = {name: f"{out}/{name}" for name in names}
+    write_table(plan.top_cities_by_substring(df), paths["top_cities_by_substring"])
+    write_table(plan.city_counts_for_make(df), paths["city_counts_for_make"])
+    means = write_table(plan.county_avg_model_year(df), paths["county_avg_model_year"])
+    write_table(plan.extremes_from_means(means), paths["county_year_extremes"])
+    shares = write_table(plan.model_share_by_county(df), paths["model_share_by_county"])
+    write_table(plan.top_share_from_shares(shares), paths["top_share_county"])
+    write_table(plan.model_avg_age(df, as_of_year), paths["model_avg_age"])
     return written_counts(spark, paths)

@@ -47,11 +47,19 @@ def _segment_order() -> list:
     ]
 
 
+def segment_counts(df: DataFrame) -> DataFrame:
+    """Rows per (product_id, age, city_category), as ``max_sales``."""
+    return _segment_counts(df)
+
+
 def product_top_segment(df: DataFrame) -> DataFrame:
     """Per product, the (age, city category) segment or segments with most rows."""
-    return keep_group_max(_segment_counts(df), ["product_id"], "max_sales").orderBy(
-        *_segment_order()
-    )
+    return top_segment_from_counts(_segment_counts(df))
+
+
+def top_segment_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`product_top_segment` from :func:`segment_counts`."""
+    return keep_group_max(counts, ["product_id"], "max_sales").orderBy(*_segment_order())
 
 
 def product_top_segment_join(df: DataFrame) -> DataFrame:
@@ -59,7 +67,11 @@ def product_top_segment_join(df: DataFrame) -> DataFrame:
 
     The equality join drops the null product, which is the point of this variant.
     """
-    counts = _segment_counts(df)
+    return top_segment_join_from_counts(_segment_counts(df))
+
+
+def top_segment_join_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`product_top_segment_join` from :func:`segment_counts`."""
     best = counts.groupBy("product_id").agg(F.max("max_sales").alias("_best"))
     return (
         counts.join(best, "product_id")
@@ -91,7 +103,11 @@ def _product_order() -> list:
 
 def top_product(df: DataFrame, ordered: bool = True) -> DataFrame:
     """Per (occupation, gender), the most often bought product or products; ties kept."""
-    counts = occupation_product_counts(df, ordered=False)
+    return top_product_from_counts(occupation_product_counts(df, ordered=False), ordered)
+
+
+def top_product_from_counts(counts: DataFrame, ordered: bool = True) -> DataFrame:
+    """:func:`top_product` from the counts of :func:`occupation_product_counts`."""
     out = keep_group_max(counts, ["occupation", "gender"], "n").select(
         "occupation", "product_id", "gender", F.col("n").alias("max_purchases")
     )
@@ -108,13 +124,18 @@ def top_product_labelled(
     ``labels`` maps exact gender values to labels (default ``{"F": "Zene"}``); every
     other value, null included, gets ``default``.  Order is by the original gender.
     """
+    return relabel_gender(top_product(df), labels, default)
+
+
+def relabel_gender(
+    winners: DataFrame, labels: Mapping[str, str] | None = None, default: str = "Muskarci"
+) -> DataFrame:
+    """Replace ``gender`` by its label (see :func:`top_product_labelled`), keeping order."""
     labels = {"F": "Zene"} if labels is None else labels
     label = F.lit(default)
     for code, text in reversed(list(labels.items())):
         label = F.when(F.col("gender") == code, F.lit(text)).otherwise(label)
-    return top_product(df).select(
-        "occupation", "product_id", label.alias("gender"), "max_purchases"
-    )
+    return winners.select("occupation", "product_id", label.alias("gender"), "max_purchases")
 
 
 def top_product_one(df: DataFrame) -> DataFrame:
@@ -149,9 +170,12 @@ def top_category_and_product(df: DataFrame) -> DataFrame:
 
     Ties multiply; a null gender never pairs.
     """
-    return top_category(df, ordered=False).join(
-        top_product(df, ordered=False), ["occupation", "gender"]
-    ).select(
+    return pair_category_and_product(top_category(df, ordered=False), top_product(df, ordered=False))
+
+
+def pair_category_and_product(categories: DataFrame, products: DataFrame) -> DataFrame:
+    """Pair the winners of :func:`top_category` and :func:`top_product` by group."""
+    return categories.join(products, ["occupation", "gender"]).select(
         "occupation",
         "gender",
         "product_category",
@@ -164,19 +188,30 @@ def top_category_and_product(df: DataFrame) -> DataFrame:
 _GAP_NAMES = ("male_avg", "female_avg", "gap")
 
 
+def gender_segments(df: DataFrame, marital_status: int = 0) -> DataFrame:
+    """Per (age, city category) of one marital status: both means, the gap, and the
+    row counts per gender (``_a_rows`` men, ``_b_rows`` women)."""
+    return cohort_gap(
+        df.filter(F.col("marital_status") == marital_status),
+        ["age", "city_category"],
+        "purchase",
+        F.col("gender"),
+        "M",
+        "F",
+        names=_GAP_NAMES,
+        presence=True,
+    )
+
+
 def gender_gap(df: DataFrame, marital_status: int = 0) -> DataFrame:
     """Men's minus women's mean purchase per (age, city category), one marital status."""
-    return (
-        cohort_gap(
-            df.filter(F.col("marital_status") == marital_status),
-            ["age", "city_category"],
-            "purchase",
-            F.col("gender"),
-            "M",
-            "F",
-            names=_GAP_NAMES,
-        )
-        .orderBy(F.col("age").asc_nulls_first(), F.col("city_category").asc_nulls_first())
+    return gap_from_segments(gender_segments(df, marital_status))
+
+
+def gap_from_segments(segments: DataFrame) -> DataFrame:
+    """:func:`gender_gap` from :func:`gender_segments`."""
+    return segments.select("age", "city_category", *_GAP_NAMES).orderBy(
+        F.col("age").asc_nulls_first(), F.col("city_category").asc_nulls_first()
     )
 
 
@@ -188,18 +223,13 @@ def gender_gap_join(df: DataFrame, marital_status: int = 0) -> DataFrame:
     aggregate that also counts rows per gender, which saves a second pass over the
     input and a join.
     """
+    return paired_gap_from_segments(gender_segments(df, marital_status))
+
+
+def paired_gap_from_segments(segments: DataFrame) -> DataFrame:
+    """:func:`gender_gap_join` from :func:`gender_segments`."""
     return (
-        cohort_gap(
-            df.filter(F.col("marital_status") == marital_status),
-            ["age", "city_category"],
-            "purchase",
-            F.col("gender"),
-            "M",
-            "F",
-            names=_GAP_NAMES,
-            presence=True,
-        )
-        .filter(
+        segments.filter(
             F.col("age").isNotNull()
             & F.col("city_category").isNotNull()
             & (F.col("_a_rows") > 0)

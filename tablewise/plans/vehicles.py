@@ -64,7 +64,11 @@ def county_year_extremes(df: DataFrame) -> DataFrame:
     A county whose mean is null sorts last, so it is reported as oldest.  Both rows
     come from one global aggregate over the per-county means.
     """
-    means = county_avg_model_year(df, ordered=False)
+    return extremes_from_means(county_avg_model_year(df, ordered=False))
+
+
+def extremes_from_means(means: DataFrame) -> DataFrame:
+    """:func:`county_year_extremes` from the per-county means."""
     key = [
         F.col("avg_model_year").isNull(),
         -F.col("avg_model_year"),
@@ -100,7 +104,11 @@ def model_share_by_county(
 
 def top_share_county(df: DataFrame, model: str = "MODEL 3", more_than: int = 10) -> DataFrame:
     """The leading county of :func:`model_share_by_county`; no row if none qualifies."""
-    shares = model_share_by_county(df, model, more_than, ordered=False)
+    return top_share_from_shares(model_share_by_county(df, model, more_than, ordered=False))
+
+
+def top_share_from_shares(shares: DataFrame) -> DataFrame:
+    """:func:`top_share_county` from the rows of :func:`model_share_by_county`."""
     return top_k(
         shares, [F.col("model_pct").desc(), F.col("county").asc_nulls_first()], 1
     ).select("county", "model_pct")
