@@ -10,17 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.operators.joins import join_splitting_hot_keys
+
 ENROLMENT_COLUMNS = ["student_id", "name", "major", "study_year", "course_id", "course_name"]
 
 
-def enrolment(students: DataFrame, electives: DataFrame, how: str = "inner") -> DataFrame:
+def enrolment(
+    students: DataFrame,
+    electives: DataFrame,
+    how: str = "inner",
+    hot_key_rows: int = 1_000_000,
+) -> DataFrame:
     """Students joined to their sign-ups; ``how`` is inner, left, right or full.
 
     The key appears once, taken from whichever side has it.  Repeated sign-ups give
-    repeated rows.
+    repeated rows.  A student id with at least ``hot_key_rows`` sign-ups (such as
+    the empty id) is spread over several tasks.
     """
     kind = {"full": "full_outer"}.get(how, how)
-    return students.join(electives, "student_id", kind).select(*ENROLMENT_COLUMNS)
+    return join_splitting_hot_keys(
+        students, electives, "student_id", kind, hot_side="right", min_rows=hot_key_rows
+    ).select(*ENROLMENT_COLUMNS)
 
 
 def join_on_renamed_keys(students: DataFrame, electives: DataFrame) -> DataFrame:
@@ -31,7 +41,9 @@ def join_on_renamed_keys(students: DataFrame, electives: DataFrame) -> DataFrame
     )
 
 
-def course_counts(students: DataFrame, electives: DataFrame) -> DataFrame:
+def course_counts(
+    students: DataFrame, electives: DataFrame, hot_key_rows: int = 1_000_000
+) -> DataFrame:
     """Per course: sign-ups, distinct existing students, and sign-ups naming no student.
 
     Sign-ups are matched to the student ids with one left join on the key alone;
@@ -39,7 +51,9 @@ def course_counts(students: DataFrame, electives: DataFrame) -> DataFrame:
     if its rows disagree, the smallest name is reported.
     """
     known = students.select("student_id", F.lit(True).alias("_known"))
-    tagged = electives.join(known, "student_id", "left")
+    tagged = join_splitting_hot_keys(
+        electives, known, "student_id", "left", hot_side="left", min_rows=hot_key_rows
+    )
     return tagged.groupBy("course_id").agg(
         F.min("course_name").alias("course_name"),
         F.count(F.lit(1)).alias("signups"),

@@ -278,3 +278,25 @@ def test_empty_student_id_is_an_ordinary_unmatched_key(spark):
     assert len(full) == 3
     counts = {r.course_id: tuple(r)[2:] for r in enrolment.course_counts(students, electives).collect()}
     assert counts == {1: (1, 1, 0), 2: (2, 0, 2)}
+
+
+def test_hot_key_joins_equal_plain_joins(spark, data_dir):
+    from tablewise.sources.tables import read_table
+
+    folder = f"{data_dir}/odd"
+    students = read_table(spark, folder, "students")
+    electives = read_table(spark, folder, "electives")
+    # make the empty id and one real id hot; rows are copies made for this test
+    extra = electives.filter(F.col("student_id") == "").unionByName(
+        electives.filter(F.col("student_id") == "").withColumn("course_id", F.lit(99))
+    )
+    skewed = electives.unionByName(extra).unionByName(extra)
+    for how in ("inner", "left", "right", "full"):
+        plain = students.join(skewed, "student_id", {"full": "full_outer"}.get(how, how)).select(
+            *enrolment.ENROLMENT_COLUMNS
+        )
+        split = enrolment.enrolment(students, skewed, how, hot_key_rows=3)
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0, how
+    a = enrolment.course_counts(students, skewed)
+    b = enrolment.course_counts(students, skewed, hot_key_rows=2)
+    assert sorted(a.collect()) == sorted(b.collect())
