@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import enrolment as plan
 from tablewise.session import job_folder
 from tablewise.sources.sinks import write_table, written_counts
@@ -44,8 +45,11 @@ def enrolment_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four joins and return ``join_kind, n_rows`` for each."""
     students, electives = _inputs(spark, folder)
     out = job_folder(spark, "enrolment_run", folder)
-    paths = {}
-    for kind in ("inner", "left", "right", "full"):
-        paths[kind] = f"{out}/{kind}"
-        write_table(plan.enrolment(students, electives, kind), paths[kind])
+    kinds = ("inner", "left", "right", "full")
+    paths = {kind: f"{out}/{kind}" for kind in kinds}
+
+    def writer(kind: str):
+        return lambda: write_table(plan.enrolment(students, electives, kind), paths[kind])
+
+    run_concurrently(*[writer(k) for k in kinds])
     return written_counts(spark, paths, label="join_kind")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import football as plan
 from tablewise.session import job_folder
 from tablewise.sources.sinks import write_table, written_counts
@@ -66,8 +67,8 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
     Fails before writing anything if the first line (smallest ``line_id``) is not
     exactly the match header.  Writes the parsed matches, the quarantined lines,
     the top-10 scorers and the World Cup per-year table, each replacing any earlier
-    copy, and returns ``output, n_rows`` for the four.  The parsed matches are
-    written first and the two goal tables are computed from the written copy.
+    copy, and returns ``output, n_rows`` for the four.  The top scorers are computed
+    from the written matches; independent outputs are written by concurrent jobs.
     """
     lines = _lines(spark, folder)
     first = plan.header_line(lines).collect()
@@ -81,8 +82,15 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
         "top_scoring_teams": f"{out}/top_scoring_teams",
         "world_cup_year_stats": f"{out}/world_cup_year_stats",
     }
-    matches = write_table(plan.parse_matches(lines), paths["matches_parsed"])
-    write_table(plan.reject_lines(lines), paths["lines_rejected"])
-    write_table(plan.top_scoring_teams(matches, 10), paths["top_scoring_teams"])
-    write_table(plan.tournament_year_stats(lines), paths["world_cup_year_stats"])
+    def matches() -> None:
+        parsed = write_table(plan.parse_matches(lines), paths["matches_parsed"])
+        write_table(plan.top_scoring_teams(parsed, 10), paths["top_scoring_teams"])
+
+    def rejects() -> None:
+        write_table(plan.reject_lines(lines), paths["lines_rejected"])
+
+    def world_cup() -> None:
+        write_table(plan.tournament_year_stats(lines), paths["world_cup_year_stats"])
+
+    run_concurrently(matches, rejects, world_cup)
     return written_counts(spark, paths)

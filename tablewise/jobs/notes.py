@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import notes as plan
 from tablewise.session import job_folder
 from tablewise.sources.sinks import write_table, written_counts
@@ -76,20 +78,24 @@ def notes_run(spark: SparkSession, folder: str) -> DataFrame:
         "max_tokens": plan.max_tokens_per_line(lines),
         "word_counts": plan.word_counts(lines),
     }
-    paths = {name: f"{out}/{name}" for name in results}
-    for name, result in results.items():
-        write_table(result, paths[name])
-    # The three word queries filter the written frequency table instead of
-    # tokenising the lines again.
-    from pyspark.sql import functions as F
-
-    counts = spark.read.parquet(paths["word_counts"])
-    derived = {
-        "word_lookup": counts.filter(F.col("word") == "Java"),
-        "words_with_count": counts.filter(F.col("n") == 3),
-        "word_or_count": counts.filter((F.col("word") == "Java") | (F.col("n") == 2)),
-    }
-    for name, result in derived.items():
-        paths[name] = f"{out}/{name}"
-        write_table(result, paths[name])
+    paths = {name: f"{out}/{name}" for name in [*results, *_WORD_FILTERS]}
+
+    def words() -> None:
+        # The word queries filter the written frequency table instead of
+        # tokenising the lines again.
+        counts = write_table(results["word_counts"], paths["word_counts"])
+        for name, keep in _WORD_FILTERS.items():
+            write_table(counts.filter(keep()), paths[name])
+
+    def writer(name: str):
+        return lambda: write_table(results[name], paths[name])
+
+    run_concurrently(words, *[writer(n) for n in results if n != "word_counts"])
     return written_counts(spark, paths)
+
+
+_WORD_FILTERS = {
+    "word_lookup": lambda: F.col("word") == "Java",
+    "words_with_count": lambda: F.col("n") == 3,
+    "word_or_count": lambda: (F.col("word") == "Java") | (F.col("n") == 2),
+}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import retail as plan
 from tablewise.session import job_folder
 from tablewise.sources.csv import read_csv, write_csv
@@ -99,8 +100,9 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
     Results that share an aggregate are derived from its written copy, so the
     purchases are scanned five times for ten outputs: product counts (top products,
     labelled products), segment counts (both top-segment tables), category counts,
-    buyer means and gender segments (both gap tables).  Each table replaces its
-    earlier copy; returns ``output, n_rows``.
+    buyer means and gender segments (both gap tables).  Independent chains run as
+    concurrent Spark jobs.  Each table replaces its earlier copy; returns
+    ``output, n_rows``.
     """
     df = _purchases(spark, folder)
     out = job_folder(spark, "retail_purchases_run", folder)
@@ -119,19 +121,28 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
             "gender_gap_join",
         )
     }
-    write_table(plan.single_buyer_avg_spend(df), paths["single_buyer_avg_spend"])
-    segments = write_table(plan.segment_counts(df), f"{out}/_segment_counts")
-    write_table(plan.top_segment_from_counts(segments), paths["product_top_segment"])
-    write_table(plan.top_segment_join_from_counts(segments), paths["product_top_segment_join"])
-    counts = write_table(plan.occupation_product_counts(df), paths["occupation_product_counts"])
-    top_product = write_table(plan.top_product_from_counts(counts), paths["top_product"])
-    write_table(plan.relabel_gender(top_product), paths["top_product_labelled"])
-    top_category = write_table(plan.top_category(df), paths["top_category"])
-    write_table(
-        plan.pair_category_and_product(top_category, top_product),
-        paths["top_category_and_product"],
-    )
-    genders = write_table(plan.gender_segments(df), f"{out}/_gender_segments")
-    write_table(plan.gap_from_segments(genders), paths["gender_gap"])
-    write_table(plan.paired_gap_from_segments(genders), paths["gender_gap_join"])
+    def spend() -> None:
+        write_table(plan.single_buyer_avg_spend(df), paths["single_buyer_avg_spend"])
+
+    def segments() -> None:
+        counts = write_table(plan.segment_counts(df), f"{out}/_segment_counts")
+        write_table(plan.top_segment_from_counts(counts), paths["product_top_segment"])
+        write_table(plan.top_segment_join_from_counts(counts), paths["product_top_segment_join"])
+
+    def products() -> None:
+        counts = write_table(plan.occupation_product_counts(df), paths["occupation_product_counts"])
+        top_product = write_table(plan.top_product_from_counts(counts), paths["top_product"])
+        write_table(plan.relabel_gender(top_product), paths["top_product_labelled"])
+        top_category = write_table(plan.top_category(df), paths["top_category"])
+        write_table(
+            plan.pair_category_and_product(top_category, top_product),
+            paths["top_category_and_product"],
+        )
+
+    def genders() -> None:
+        segs = write_table(plan.gender_segments(df), f"{out}/_gender_segments")
+        write_table(plan.gap_from_segments(segs), paths["gender_gap"])
+        write_table(plan.paired_gap_from_segments(segs), paths["gender_gap_join"])
+
+    run_concurrently(spend, segments, products, genders)
     return written_counts(spark, paths)

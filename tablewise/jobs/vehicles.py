@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import vehicles as plan
 from tablewise.session import job_folder
 from tablewise.sources.sinks import write_table, written_counts
@@ -70,7 +71,8 @@ def registrations_run(
     The schema check reads only file footers, so a bad input fails before anything
     is written.  The extremes come from the written county means and the top county
     from the written shares, so the registrations are scanned five times for seven
-    outputs.  Each table replaces its earlier copy.  Returns ``output, n_rows``.
+    outputs; independent chains run as concurrent Spark jobs.  Each table replaces its
+    earlier copy.  Returns ``output, n_rows``.
     """
     df = _registrations(spark, folder)
     out = job_folder(spark, "ev_registrations_run", folder)
@@ -84,11 +86,20 @@ def registrations_run(
         "model_avg_age",
     ]
     paths = {name: f"{out}/{name}" for name in names}
-    write_table(plan.top_cities_by_substring(df), paths["top_cities_by_substring"])
-    write_table(plan.city_counts_for_make(df), paths["city_counts_for_make"])
-    means = write_table(plan.county_avg_model_year(df), paths["county_avg_model_year"])
-    write_table(plan.extremes_from_means(means), paths["county_year_extremes"])
-    shares = write_table(plan.model_share_by_county(df), paths["model_share_by_county"])
-    write_table(plan.top_share_from_shares(shares), paths["top_share_county"])
-    write_table(plan.model_avg_age(df, as_of_year), paths["model_avg_age"])
+    def cities() -> None:
+        write_table(plan.top_cities_by_substring(df), paths["top_cities_by_substring"])
+        write_table(plan.city_counts_for_make(df), paths["city_counts_for_make"])
+
+    def county_years() -> None:
+        means = write_table(plan.county_avg_model_year(df), paths["county_avg_model_year"])
+        write_table(plan.extremes_from_means(means), paths["county_year_extremes"])
+
+    def shares() -> None:
+        rows = write_table(plan.model_share_by_county(df), paths["model_share_by_county"])
+        write_table(plan.top_share_from_shares(rows), paths["top_share_county"])
+
+    def ages() -> None:
+        write_table(plan.model_avg_age(df, as_of_year), paths["model_avg_age"])
+
+    run_concurrently(cities, county_years, shares, ages)
     return written_counts(spark, paths)
