@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure, if any."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query {query.name} failed: {error}")
+def run_until_caught_up(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to finish; if one fails, stop the others and
+    raise its failure.  A stopped query resumes from its checkpoint next time."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+            error = query.exception()
+            if error is not None:
+                raise RuntimeError(f"streaming query {query.name} failed: {error}")
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def append_files(

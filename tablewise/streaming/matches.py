@@ -46,17 +46,18 @@ def ingest_matches(
 
     Parsed lines are appended to ``<out>/matches`` and rejected ones, with their
     reason, to ``<out>/quarantine``, each through an exactly-once file sink with its
-    own checkpoint.  Runs until all files present are processed; calling it again
-    later picks up only new files.  Returns the matches table as written so far.
+    own checkpoint; the two queries run side by side.  Runs until all files present
+    are processed; calling it again later picks up only new files.  Returns the matches table as written so far.
     """
     out = out or job_folder(spark, "match_lines_stream_ingest", folder)
     classified = _classified_stream(spark, folder, max_files_per_trigger)
     kept = classified.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
     rejected = classified.filter(F.col("reason").isNotNull()).select("line_id", "value", "reason")
-    for stream, name in ((kept, "matches"), (rejected, "quarantine")):
-        run_until_caught_up(
-            append_files(stream, f"{out}/{name}", f"{out}/_checkpoints/{name}", f"ingest_{name}")
-        )
+    queries = [
+        append_files(stream, f"{out}/{name}", f"{out}/_checkpoints/{name}", f"ingest_{name}")
+        for stream, name in ((kept, "matches"), (rejected, "quarantine"))
+    ]
+    run_until_caught_up(*queries)
     return spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/matches")
 
 
