@@ -57,6 +57,10 @@ def year_team_rank(spark: SparkSession, folder: str) -> DataFrame:
     return plan.year_team_rank(plan.team_year_goals(plan.parse_matches(_lines(spark, folder))))
 
 
+def team_records(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.team_records(plan.parse_matches(_lines(spark, folder)))
+
+
 class BadHeader(ValueError):
     """The first line of the match-result input is not the expected header."""
 

@@ -72,6 +72,10 @@ def user_spend_rank(spark: SparkSession, folder: str) -> DataFrame:
     return plan.user_spend_rank(_purchases(spark, folder))
 
 
+def category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.category_spend(_purchases(spark, folder))
+
+
 def distinct_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return plan.distinct_buyers_approx(_purchases(spark, folder))
 

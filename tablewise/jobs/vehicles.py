@@ -57,6 +57,10 @@ def county_make_rank(spark: SparkSession, folder: str) -> DataFrame:
     return plan.county_make_rank(_registrations(spark, folder))
 
 
+def range_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.range_by_make(_registrations(spark, folder))
+
+
 def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated registrations and return the written table."""
     out = job_folder(spark, "ev_registrations_dedupe", folder)

@@ -188,6 +188,30 @@ def team_year_goals(matches: DataFrame) -> DataFrame:
     ).select("team", "year", "matches", "goals_for", "goals_against")
 
 
+def team_records(matches: DataFrame) -> DataFrame:
+    """Per team: matches, wins, draws, losses, goals for and against, and points.
+
+    A win earns 3 points and a draw 1.  A match of a team against itself counts as
+    two appearances, like in :func:`team_year_goals`.
+    """
+    apps = unpivot_pairs(
+        matches,
+        [("home_team", "home_score", "away_score"), ("away_team", "away_score", "home_score")],
+        ["team", "gf", "ga"],
+    )
+    return apps.groupBy("team").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("gf") > F.col("ga")).alias("wins"),
+        F.count_if(F.col("gf") == F.col("ga")).alias("draws"),
+        F.count_if(F.col("gf") < F.col("ga")).alias("losses"),
+        F.sum("gf").cast("bigint").alias("goals_for"),
+        F.sum("ga").cast("bigint").alias("goals_against"),
+        (F.count_if(F.col("gf") > F.col("ga")) * 3 + F.count_if(F.col("gf") == F.col("ga")))
+        .cast("bigint")
+        .alias("points"),
+    )
+
+
 def head_to_head(matches: DataFrame) -> DataFrame:
     """Record of every unordered pair of teams that met (team_a < team_b by code point).
 
@@ -337,6 +361,23 @@ FROM apps GROUP BY team, year
 """
 )
 
+TEAM_RECORDS_SQL = (
+    "WITH "
+    + _PARSED_CTE
+    + """,
+apps AS (
+  SELECT home_team AS team, home_score AS gf, away_score AS ga FROM parsed
+  UNION ALL
+  SELECT away_team, away_score, home_score FROM parsed
+)
+SELECT team, count(*) AS matches, count(*) FILTER (WHERE gf > ga) AS wins,
+       count(*) FILTER (WHERE gf = ga) AS draws, count(*) FILTER (WHERE gf < ga) AS losses,
+       CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against,
+       CAST(3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS BIGINT) AS points
+FROM apps GROUP BY team
+"""
+)
+
 HEAD_TO_HEAD_SQL = (
     "WITH "
     + _PARSED_CTE

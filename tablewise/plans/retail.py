@@ -278,6 +278,20 @@ def user_spend_rank(df: DataFrame, buckets: int = 64) -> DataFrame:
     ).select("city_category", "user_id", "total_purchase", "spend_rank")
 
 
+def category_spend(df: DataFrame) -> DataFrame:
+    """Per product category: purchase rows, distinct buyers, total and mean purchase.
+
+    The distinct count is exact; :func:`distinct_buyers_approx` estimates it in fixed
+    memory for very large tables.
+    """
+    return df.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("purchase").cast("bigint").alias("total_purchase"),
+        F.avg("purchase").alias("avg_purchase"),
+    )
+
+
 def distinct_buyers_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per product category (HyperLogLog++, fixed memory).
 
@@ -431,6 +445,12 @@ SELECT city_category, user_id, total_purchase,
 FROM t
 """
 
+CATEGORY_SPEND_SQL = """
+SELECT product_category, count(*) AS rows, count(DISTINCT user_id) AS buyers,
+       CAST(sum(purchase) AS BIGINT) AS total_purchase, avg(purchase) AS avg_purchase
+FROM purchases GROUP BY product_category
+"""
+
 CSV_ROUNDTRIP_STRINGS_SQL = """
 SELECT CAST(user_id AS VARCHAR) AS user_id, product_id, gender, age,
        CAST(occupation AS VARCHAR) AS occupation, city_category, stay_in_current_city_years,

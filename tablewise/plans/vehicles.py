@@ -151,6 +151,19 @@ def county_make_rank(df: DataFrame) -> DataFrame:
     return counts.select("county", "make", "n", F.rank().over(w).cast("int").alias("make_rank"))
 
 
+def range_by_make(df: DataFrame) -> DataFrame:
+    """Per make: rows, rows with a researched electric range (above 0), and the mean
+    and largest researched range.  A range of 0 means "not researched" and a null
+    range is unknown; neither enters the mean or the maximum."""
+    researched = F.when(F.col("electric_range") > 0, F.col("electric_range"))
+    return df.groupBy("make").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count(researched).alias("researched"),
+        F.avg(researched).alias("avg_range"),
+        F.max(researched).alias("max_range"),
+    )
+
+
 def dedupe(df: DataFrame) -> DataFrame:
     """One row per registered vehicle.
 
@@ -225,6 +238,14 @@ SELECT county, make, n, CAST(rank() OVER (PARTITION BY county ORDER BY n DESC) A
 FROM c
 """
 
+RANGE_BY_MAKE_SQL = """
+SELECT make, count(*) AS vehicles,
+       count(*) FILTER (WHERE electric_range > 0) AS researched,
+       avg(electric_range) FILTER (WHERE electric_range > 0) AS avg_range,
+       max(electric_range) FILTER (WHERE electric_range > 0) AS max_range
+FROM registrations GROUP BY make
+"""
+
 DEDUPE_SQL = "SELECT DISTINCT * FROM registrations"
 
 REGISTRATIONS_RUN_SQL = f"""

@@ -27,6 +27,7 @@ CASES = {
     ),
     "team_year_goals": (football.team_year_goals, football_sql.TEAM_YEAR_GOALS_SQL, False),
     "head_to_head": (football.head_to_head, football_sql.HEAD_TO_HEAD_SQL, False),
+    "team_records": (football.team_records, football_sql.TEAM_RECORDS_SQL, False),
     "tournament_leaders": (football.tournament_leaders, football_sql.TOURNAMENT_LEADERS_SQL, False),
     "year_team_rank": (football.year_team_rank, football_sql.YEAR_TEAM_RANK_SQL, False),
     "results_run": (football.results_run, football_sql.RESULTS_RUN_SQL, True),
@@ -40,6 +41,7 @@ CASES = {
     "city_top_make": (vehicles.city_top_make, vehicles_sql.CITY_TOP_MAKE_SQL, False),
     "county_make_rank": (vehicles.county_make_rank, vehicles_sql.COUNTY_MAKE_RANK_SQL, False),
     "dedupe": (vehicles.deduplicated, vehicles_sql.DEDUPE_SQL, False),
+    "range_by_make": (vehicles.range_by_make, vehicles_sql.RANGE_BY_MAKE_SQL, False),
     "registrations_run": (vehicles.registrations_run, vehicles_sql.REGISTRATIONS_RUN_SQL, True),
     "single_avg": (retail.single_buyer_avg_spend, retail_sql.SINGLE_BUYER_AVG_SPEND_SQL, True),
     "top_segment": (retail.product_top_segment, retail_sql.PRODUCT_TOP_SEGMENT_SQL, True),
@@ -66,6 +68,7 @@ CASES = {
     "gender_gap_join": (retail.gender_gap_join, retail_sql.GENDER_GAP_JOIN_SQL, True),
     "category_gender_gap": (retail.category_gender_gap, retail_sql.CATEGORY_GENDER_GAP_SQL, False),
     "single_share": (retail.single_share_by_city, retail_sql.SINGLE_SHARE_BY_CITY_SQL, False),
+    "category_spend": (retail.category_spend, retail_sql.CATEGORY_SPEND_SQL, False),
     "user_spend_rank": (retail.user_spend_rank, retail_sql.USER_SPEND_RANK_SQL, False),
     "purchases_run": (retail.purchases_run, retail_sql.PURCHASES_RUN_SQL, True),
     "csv_strings": (retail.csv_roundtrip_strings, retail_sql.CSV_ROUNDTRIP_STRINGS_SQL, False),
