@@ -75,9 +75,8 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
     from the written matches; independent outputs are written by concurrent jobs.
     """
     lines = _lines(spark, folder)
-    first = plan.header_line(lines).collect()
-    if not first or first[0]["value"] != plan.MATCH_HEADER:
-        found = first[0]["value"] if first else None
+    found = plan.header_text(lines)
+    if found != plan.MATCH_HEADER:
         raise BadHeader(f"first line is {found!r}, expected {plan.MATCH_HEADER!r}")
     out = job_folder(spark, "football_results_run", folder)
     paths = {

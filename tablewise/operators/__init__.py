@@ -9,7 +9,7 @@ from tablewise.operators.groups import (
     rank_by_value,
 )
 from tablewise.operators.joins import hot_keys, join_splitting_hot_keys
-from tablewise.operators.lines import drop_header, first_value, parse_delimited
+from tablewise.operators.lines import drop_header, first_value, header_value, parse_delimited
 from tablewise.operators.ordering import first_and_last, preview, top_k
 from tablewise.operators.reshape import unpivot_pairs
 
@@ -20,6 +20,7 @@ __all__ = [
     "drop_header",
     "first_and_last",
     "first_value",
+    "header_value",
     "hot_keys",
     "join_null_safe",
     "join_splitting_hot_keys",

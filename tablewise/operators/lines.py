@@ -11,24 +11,36 @@ from tablewise.functions.strings import comma_fields, strip_control
 
 
 def first_value(lines: DataFrame, order_by: str = "line_id", value: str = "value") -> DataFrame:
-    """One row (``value``) holding the value of the first line by ``order_by``.
+    """One row (``value``) holding the value of the line with the smallest ``order_by``.
 
-    Planned as a distributed top-1 (each task keeps its own first line), so only one
-    row per task reaches the final step.  No row when ``lines`` is empty.
+    The smallest position is found first from the ``order_by`` column alone (a
+    global ``min``, combined in every task), then that one line is read with an
+    equality filter, which Parquet scans push down to skip row groups.  So the
+    ``value`` column is not read in full just to keep one row.  No row when
+    ``lines`` is empty; the lookup of the position is a small eager job.
     """
-    return lines.orderBy(F.col(order_by).asc()).limit(1).select(value)
+    first = lines.agg(F.min(order_by)).collect()[0][0]
+    if first is None:
+        return lines.filter(F.lit(False)).select(value)
+    return lines.filter(F.col(order_by) == F.lit(first)).select(value).limit(1)
+
+
+def header_value(lines: DataFrame, order_by: str = "line_id", value: str = "value") -> str | None:
+    """The value of the first line by ``order_by`` (see :func:`first_value`), or None."""
+    rows = first_value(lines, order_by, value).collect()
+    return rows[0][0] if rows else None
 
 
 def drop_header(lines: DataFrame, order_by: str = "line_id", value: str = "value") -> DataFrame:
     """Remove every line equal to the first line (the header), wherever it occurs.
 
-    The comparison is exact.  The header is a single row, so it is broadcast and
-    the lines are filtered where they lie, without a shuffle.
+    The comparison is exact.  The header is looked up once and the lines are then
+    filtered where they lie: no join and no shuffle.
     """
-    header = first_value(lines, order_by, value).withColumnRenamed(value, "_header")
-    return lines.join(
-        F.broadcast(header), F.col(value) == F.col("_header"), "left_anti"
-    )
+    header = header_value(lines, order_by, value)
+    if header is None:
+        return lines
+    return lines.filter(~F.col(value).eqNullSafe(F.lit(header)))
 
 
 def parse_delimited(

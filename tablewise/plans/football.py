@@ -20,7 +20,7 @@ from tablewise.functions.strings import (
     strip_control,
 )
 from tablewise.operators.groups import keep_group_max
-from tablewise.operators.lines import drop_header, first_value
+from tablewise.operators.lines import drop_header, first_value, header_value
 from tablewise.operators.ordering import top_k
 from tablewise.operators.reshape import unpivot_pairs
 
@@ -59,6 +59,11 @@ def header_line(match_lines: DataFrame) -> DataFrame:
     return first_value(match_lines, "line_id")
 
 
+def header_text(match_lines: DataFrame) -> str | None:
+    """The text of the line with the smallest ``line_id``, or None without lines."""
+    return header_value(match_lines, "line_id")
+
+
 def drop_header_lines(match_lines: DataFrame) -> DataFrame:
     """All lines except copies of the header, columns unchanged."""
     return drop_header(match_lines, "line_id").select("line_id", "source", "line_no", "value")

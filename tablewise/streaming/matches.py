@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.operators.lines import first_value
+from tablewise.operators.lines import header_value
 from tablewise.operators.ordering import top_k
 from tablewise.operators.reshape import unpivot_pairs
 from tablewise.plans.football import PARSED_COLUMNS, classify_lines
@@ -29,10 +29,10 @@ PARSED_SCHEMA = (
 def _classified_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None
 ) -> DataFrame:
-    header = first_value(read_table(spark, folder, "match_lines")).collect()
+    header = header_value(read_table(spark, folder, "match_lines"))
     lines = stream_table(spark, folder, "match_lines", max_files_per_trigger)
-    if header:
-        lines = lines.filter(F.col("value") != header[0]["value"])
+    if header is not None:
+        lines = lines.filter(~F.col("value").eqNullSafe(F.lit(header)))
     return classify_lines(lines)
 
 
