@@ -3,6 +3,7 @@
 from tablewise.operators.aggregates import cohort_gap, conditional_share
 from tablewise.operators.groups import (
     attach_group_aggregates,
+    join_back,
     join_null_safe,
     keep_group_first,
     keep_group_max,
@@ -22,6 +23,7 @@ __all__ = [
     "first_value",
     "header_value",
     "hot_keys",
+    "join_back",
     "join_null_safe",
     "join_splitting_hot_keys",
     "keep_group_first",

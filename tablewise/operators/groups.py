@@ -31,15 +31,39 @@ def join_null_safe(
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
+# Largest aggregate (in rows) that join_back broadcasts; beyond it, a shuffle join.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_back(
+    df: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join an aggregate of ``df`` back to ``df`` on ``keys`` (null-safe).
+
+    The aggregate is checkpointed first (written once to the session's checkpoint
+    folder) and its rows counted.  Up to ``broadcast_rows`` it is broadcast, so the
+    large side is neither shuffled nor gathered by a hot key; above that it is an
+    ordinary shuffle join, where adaptive execution splits skewed partitions.
+    """
+    small = small.checkpoint(eager=True)
+    if small.count() <= broadcast_rows:
+        small = F.broadcast(small)
+    return join_null_safe(df, small, keys, how)
+
+
 def attach_group_aggregates(
     df: DataFrame, by: Sequence[str], aggs: Sequence[Column]
 ) -> DataFrame:
     """Add per-group aggregates to every row, like an unordered window over ``by``.
 
     Computed as a grouped aggregate (partial aggregation before the shuffle) joined
-    back null-safely, so a hot group is never gathered into one task.
+    back with :func:`join_back`, so a hot group is never gathered into one task.
     """
-    return join_null_safe(df, df.groupBy(*by).agg(*aggs), by, "left")
+    return join_back(df, df.groupBy(*by).agg(*aggs), by, "left")
 
 
 def keep_group_max(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -103,7 +127,7 @@ def rank_by_value(
     Null group keys form groups of their own.
 
     Ranks are computed on the histogram of distinct ``(group, value)`` pairs, not on
-    raw rows, and joined back.  With ``buckets`` > 1 each group's values are further
+    raw rows, and joined back with :func:`join_back` (broadcast when small).  With ``buckets`` > 1 each group's values are further
     cut into that many ranges at approximate quantiles, so a group with very many
     distinct values is ranked by several tasks: a range's rank offset is the count of
     all better ranges, and ties never straddle ranges.  The result is exact whatever
@@ -151,4 +175,4 @@ def rank_by_value(
             .cast("int")
             .alias(name),
         )
-    return join_null_safe(df, ranks, [*by, value], "left")
+    return join_back(df, ranks, [*by, value], "left")

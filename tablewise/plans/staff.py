@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.groups import (
     attach_group_aggregates,
-    join_null_safe,
+    join_back,
     keep_group_max,
     rank_by_value,
 )
@@ -83,7 +83,7 @@ def gap_to_next_salary(df: DataFrame) -> DataFrame:
     the next higher salary, so only one row per (sector, salary) needs a neighbour.
     """
     steps = _salary_steps(df).drop("salary_rank")
-    return join_null_safe(df, steps, ["sector", "salary"], "left").select(
+    return join_back(df, steps, ["sector", "salary"], "left").select(
         *EMPLOYEE_COLUMNS, _gap()
     )
 
@@ -91,7 +91,7 @@ def gap_to_next_salary(df: DataFrame) -> DataFrame:
 def salary_analytics(df: DataFrame) -> DataFrame:
     """All four added columns in one table; rank and gap share one aggregate."""
     steps = _salary_steps(df)
-    out = join_null_safe(df, steps, ["sector", "salary"], "left")
+    out = join_back(df, steps, ["sector", "salary"], "left")
     out = attach_group_aggregates(
         out, ["sector", "birth_year"], [F.count(F.lit(1)).alias("same_birth_year")]
     )

@@ -56,8 +56,13 @@ def test_group_winners_limit_before_the_shuffle(spark, data_dir):
 
 
 def test_staff_ranks_do_not_window_raw_rows(spark, data_dir):
-    df = staff.salary_rank(spark, f"{data_dir}/sf0.001")
-    opt = df._jdf.queryExecution().optimizedPlan().toString()
-    # the only window runs over the per-(sector, salary) aggregate
-    window_input = opt.split("Window")[1]
-    assert "Aggregate" in window_input
+    from tablewise.plans import staff as staff_plan
+    from tablewise.sources.tables import read_table
+
+    employees = read_table(spark, f"{data_dir}/sf0.001", "employees")
+    steps = staff_plan._salary_steps(employees)
+    opt = steps._jdf.queryExecution().optimizedPlan().toString()
+    # the windows run over the per-(sector, salary) aggregate
+    assert "Aggregate" in opt.split("Window")[-1]
+    final = plan_text(staff_plan.salary_rank(employees))
+    assert "Window" not in final and "BroadcastHashJoin" in final
