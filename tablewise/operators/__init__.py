@@ -3,13 +3,16 @@
 from tablewise.operators.aggregates import cohort_gap, conditional_share
 from tablewise.operators.groups import (
     attach_group_aggregates,
+    gap_expression,
     join_back,
     join_null_safe,
     keep_group_first,
     keep_group_max,
     rank_by_value,
+    value_steps,
+    with_gap_to_next,
 )
-from tablewise.operators.joins import hot_keys, join_splitting_hot_keys
+from tablewise.operators.joins import hot_keys, join_on, join_splitting_hot_keys
 from tablewise.operators.lines import drop_header, first_value, header_value, parse_delimited
 from tablewise.operators.ordering import first_and_last, preview, top_k
 from tablewise.operators.reshape import unpivot_pairs
@@ -21,9 +24,11 @@ __all__ = [
     "drop_header",
     "first_and_last",
     "first_value",
+    "gap_expression",
     "header_value",
     "hot_keys",
     "join_back",
+    "join_on",
     "join_null_safe",
     "join_splitting_hot_keys",
     "keep_group_first",
@@ -33,4 +38,6 @@ __all__ = [
     "rank_by_value",
     "top_k",
     "unpivot_pairs",
+    "value_steps",
+    "with_gap_to_next",
 ]

@@ -112,6 +112,67 @@ def keep_group_first(
     )
 
 
+def value_steps(
+    df: DataFrame, by: Sequence[str], value: str, tiebreak: Sequence[str]
+) -> DataFrame:
+    """One row per distinct ``(by, value)``: the neighbours a row of that value needs.
+
+    Columns: ``by``, ``value``, ``_n`` (rows), ``_last`` (the largest ``tiebreak``
+    struct, i.e. the last row of the tie in ``(value, *tiebreak)`` order), ``_next``
+    (the next larger value of the group) and ``_rank_desc`` (1 + rows of the group
+    with a larger value).  The windows run over distinct values, not raw rows.
+    """
+    per_value = df.groupBy(*by, value).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct(*tiebreak)).alias("_last"),
+    )
+    up = Window.partitionBy(*by).orderBy(F.col(value).asc())
+    down = Window.partitionBy(*by).orderBy(F.col(value).desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_value.select(
+        *by,
+        value,
+        "_n",
+        "_last",
+        F.lead(value).over(up).alias("_next"),
+        (F.sum("_n").over(down) - F.col("_n") + 1).cast("int").alias("_rank_desc"),
+    )
+
+
+def gap_expression(value: str, tiebreak: Sequence[str], default: float = 0.0) -> Column:
+    """Next value minus own value for a row joined to :func:`value_steps`.
+
+    Only the last row of a tie has a different next value; every other row's next
+    row has the same value, so its gap is 0.  The group's top value gets ``default``.
+    """
+    return F.when(
+        F.struct(*tiebreak) == F.col("_last"),
+        F.coalesce(F.col("_next") - F.col(value), F.lit(default)),
+    ).otherwise(F.lit(0.0))
+
+
+def with_gap_to_next(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    tiebreak: Sequence[str],
+    name: str = "gap",
+    default: float = 0.0,
+) -> DataFrame:
+    """Add ``name`` = value of the next row in ``(value, *tiebreak)`` order within the
+    group, minus this row's value; ``default`` for the last row of the group.
+
+    Equivalent to ``lead(value)`` over a window ordered by value and tiebreak, but
+    computed from :func:`value_steps` and joined back, so a large group is never
+    sorted in one task.  ``tiebreak`` must make the order total.
+    """
+    steps = value_steps(df, by, value, tiebreak).drop("_n", "_rank_desc")
+    return join_back(df, steps, [*by, value], "left").select(
+        *df.columns, gap_expression(value, tiebreak, default).alias(name)
+    )
+
+
 def rank_by_value(
     df: DataFrame,
     by: Sequence[str],

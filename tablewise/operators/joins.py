@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_on(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner"
+) -> DataFrame:
+    """Join on differently named keys, keeping both key columns."""
+    return left.join(right, left[left_key] == right[right_key], how)
+
+
 def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
     """Keys of ``df`` with at least ``min_rows`` rows, the largest ``max_keys`` of them.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import join_splitting_hot_keys
+from tablewise.operators.joins import join_on, join_splitting_hot_keys
 
 ENROLMENT_COLUMNS = ["student_id", "name", "major", "study_year", "course_id", "course_name"]
 
@@ -36,7 +36,7 @@ def enrolment(
 def join_on_renamed_keys(students: DataFrame, electives: DataFrame) -> DataFrame:
     """Inner join where the sign-up key is called ``student_ref``; both keys kept."""
     refs = electives.withColumnRenamed("student_id", "student_ref")
-    return students.join(refs, students["student_id"] == refs["student_ref"]).select(
+    return join_on(students, refs, "student_id", "student_ref").select(
         "student_id", "name", "major", "study_year", "course_id", "course_name", "student_ref"
     )
 

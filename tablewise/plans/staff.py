@@ -9,14 +9,17 @@ birth year, or per school) and joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.operators.groups import (
     attach_group_aggregates,
+    gap_expression,
     join_back,
     keep_group_max,
     rank_by_value,
+    value_steps,
+    with_gap_to_next,
 )
 from tablewise.operators.ordering import preview
 
@@ -44,37 +47,6 @@ def school_avg_salary(df: DataFrame) -> DataFrame:
     ).select(*EMPLOYEE_COLUMNS, "school_avg_salary")
 
 
-def _salary_steps(df: DataFrame) -> DataFrame:
-    """One row per (sector, salary): head count, the last employee of the tie in
-    (name, employee_id) order, the next higher salary and the salary rank."""
-    per_salary = df.groupBy("sector", "salary").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct("name", "employee_id")).alias("_last"),
-    )
-    up = Window.partitionBy("sector").orderBy(F.col("salary").asc())
-    down = Window.partitionBy("sector").orderBy(F.col("salary").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return per_salary.select(
-        "sector",
-        "salary",
-        "_last",
-        F.lead("salary").over(up).alias("_next"),
-        (F.sum("_n").over(down) - F.col("_n") + 1).cast("int").alias("salary_rank"),
-    )
-
-
-def _gap() -> F.Column:
-    return (
-        F.when(
-            F.struct("name", "employee_id") == F.col("_last"),
-            F.coalesce(F.col("_next") - F.col("salary"), F.lit(0.0)),
-        )
-        .otherwise(F.lit(0.0))
-        .alias("salary_gap")
-    )
-
-
 def gap_to_next_salary(df: DataFrame) -> DataFrame:
     """``salary_gap``: next salary up in the sector minus one's own; 0.0 at the top.
 
@@ -82,22 +54,30 @@ def gap_to_next_salary(df: DataFrame) -> DataFrame:
     salaries every employee but the last gets 0.0, and the last gets the distance to
     the next higher salary, so only one row per (sector, salary) needs a neighbour.
     """
-    steps = _salary_steps(df).drop("salary_rank")
-    return join_back(df, steps, ["sector", "salary"], "left").select(
-        *EMPLOYEE_COLUMNS, _gap()
-    )
+    return with_gap_to_next(
+        df, ["sector"], "salary", _TIEBREAK, name="salary_gap"
+    ).select(*EMPLOYEE_COLUMNS, "salary_gap")
+
+
+_TIEBREAK = ["name", "employee_id"]
 
 
 def salary_analytics(df: DataFrame) -> DataFrame:
     """All four added columns in one table; rank and gap share one aggregate."""
-    steps = _salary_steps(df)
+    steps = value_steps(df, ["sector"], "salary", _TIEBREAK).withColumnRenamed(
+        "_rank_desc", "salary_rank"
+    ).drop("_n")
     out = join_back(df, steps, ["sector", "salary"], "left")
     out = attach_group_aggregates(
         out, ["sector", "birth_year"], [F.count(F.lit(1)).alias("same_birth_year")]
     )
     out = attach_group_aggregates(out, ["school"], [F.avg("salary").alias("school_avg_salary")])
     return out.select(
-        *EMPLOYEE_COLUMNS, "salary_rank", "same_birth_year", "school_avg_salary", _gap()
+        *EMPLOYEE_COLUMNS,
+        "salary_rank",
+        "same_birth_year",
+        "school_avg_salary",
+        gap_expression("salary", _TIEBREAK).alias("salary_gap"),
     )
 
 

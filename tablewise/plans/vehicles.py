@@ -165,12 +165,13 @@ def range_by_make(df: DataFrame) -> DataFrame:
 
 
 def dedupe(df: DataFrame) -> DataFrame:
-    """One row per registered vehicle.
+    """One row per distinct row of all 17 columns, which is one row per vehicle.
 
-    Rows with the same ``vehicle_id`` are exact copies, so deduplicating on that one
-    key equals deduplicating on all 17 columns while hashing and comparing far less.
+    Planned as a hash aggregate keyed on the whole row (combined in each task before
+    the shuffle); deduplicating on ``vehicle_id`` alone would need ``first`` of every
+    other column, which Spark aggregates by sorting.
     """
-    return df.dropDuplicates(["vehicle_id"]).select(*REGISTRATION_COLUMNS)
+    return df.select(*REGISTRATION_COLUMNS).distinct()
 
 
 # --- DuckDB statements of the same results, over the raw table ``registrations`` ---

@@ -60,7 +60,9 @@ def test_staff_ranks_do_not_window_raw_rows(spark, data_dir):
     from tablewise.sources.tables import read_table
 
     employees = read_table(spark, f"{data_dir}/sf0.001", "employees")
-    steps = staff_plan._salary_steps(employees)
+    from tablewise.operators.groups import value_steps
+
+    steps = value_steps(employees, ["sector"], "salary", ["name", "employee_id"])
     opt = steps._jdf.queryExecution().optimizedPlan().toString()
     # the windows run over the per-(sector, salary) aggregate
     assert "Aggregate" in opt.split("Window")[-1]

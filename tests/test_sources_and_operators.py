@@ -148,3 +148,19 @@ def test_hot_key_join_equals_plain_join(spark, how):
     split = join_splitting_hot_keys(left, right, "k", how, buckets=5, min_rows=20)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
 
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_gap_to_next_equals_lead_over_a_window(spark, seed):
+    from pyspark.sql import Window
+
+    from tablewise.operators import with_gap_to_next
+
+    rows = [(g, float(v), i) for g, v, i in _random_groups(seed, 60) if v is not None]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE, id INT")
+    w = Window.partitionBy("g").orderBy("v", "id")
+    expected = df.select(
+        "id", F.coalesce(F.lead("v").over(w) - F.col("v"), F.lit(0.0)).alias("gap")
+    )
+    got = with_gap_to_next(df, ["g"], "v", ["id"]).select("id", "gap")
+    assert sorted(got.collect()) == sorted(expected.collect())
