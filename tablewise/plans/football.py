@@ -161,7 +161,12 @@ def tournament_year_stats(match_lines: DataFrame, tournament: str = "FIFA World
     ``total_goals / matches``.  Highest mean first, nulls last, then by year.
     """
     rec = csv_fields("value", MATCH_FIELDS)
-    rows = drop_header_lines(match_lines).select(rec.alias("r"))
+    lines = drop_header_lines(match_lines)
+    if '"' not in tournament and "\\" not in tournament:
+        # A field equal to the tournament appears verbatim in its line, so only
+        # lines containing it are worth parsing as CSV.
+        lines = lines.filter(F.col("value").contains(tournament))
+    rows = lines.select(rec.alias("r"))
     goals = strict_int("r.home_score", strip="spaces") + strict_int("r.away_score", strip="spaces")
     return (
         rows.filter(F.col("r.tournament") == tournament)
