@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import enrolment as plan
 from tablewise.session import job_folder
-from tablewise.sources.sinks import write_table, written_counts
+from tablewise.sources.sinks import Run, write_table, written_counts
 from tablewise.sources.tables import read_table, validate_schema
 
 
@@ -44,12 +44,13 @@ def course_counts(spark: SparkSession, folder: str) -> DataFrame:
 def enrolment_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four joins and return ``join_kind, n_rows`` for each."""
     students, electives = _inputs(spark, folder)
-    out = job_folder(spark, "enrolment_run", folder)
+    run = Run(spark, job_folder(spark, "enrolment_run", folder))
     kinds = ("inner", "left", "right", "full")
-    paths = {kind: f"{out}/{kind}" for kind in kinds}
+    paths = {kind: run.path(kind) for kind in kinds}
 
     def writer(kind: str):
         return lambda: write_table(plan.enrolment(students, electives, kind), paths[kind])
 
     run_concurrently(*[writer(k) for k in kinds])
+    run.commit()
     return written_counts(spark, paths, label="join_kind")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import football as plan
 from tablewise.session import job_folder
-from tablewise.sources.sinks import write_table, written_counts
+from tablewise.sources.sinks import Run, write_table, written_counts
 from tablewise.sources.tables import read_table, validate_schema
 
 
@@ -26,9 +26,11 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the lines, write the matches and the quarantine, return the written matches."""
     lines = _lines(spark, folder)
-    out = job_folder(spark, "match_lines_parse", folder)
-    write_table(plan.reject_lines(lines), f"{out}/rejected_lines")
-    return write_table(plan.parse_matches(lines), f"{out}/matches")
+    run = Run(spark, job_folder(spark, "match_lines_parse", folder))
+    write_table(plan.reject_lines(lines), run.path("rejected_lines"))
+    matches = write_table(plan.parse_matches(lines), run.path("matches"))
+    run.commit()
+    return matches
 
 
 def top_scoring_teams(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -70,20 +72,24 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
 
     Fails before writing anything if the first line (smallest ``line_id``) is not
     exactly the match header.  Writes the parsed matches, the quarantined lines,
-    the top-10 scorers and the World Cup per-year table, each replacing any earlier
-    copy, and returns ``output, n_rows`` for the four.  The top scorers are computed
+    the top-10 scorers and the World Cup per-year table into a new run folder and
+    commits the run, which makes it the current output; returns ``output, n_rows``
+    for the four.  The top scorers are computed
     from the written matches; independent outputs are written by concurrent jobs.
     """
     lines = _lines(spark, folder)
     found = plan.header_text(lines)
     if found != plan.MATCH_HEADER:
         raise BadHeader(f"first line is {found!r}, expected {plan.MATCH_HEADER!r}")
-    out = job_folder(spark, "football_results_run", folder)
+    run = Run(spark, job_folder(spark, "football_results_run", folder))
     paths = {
-        "matches_parsed": f"{out}/matches_parsed",
-        "lines_rejected": f"{out}/lines_rejected",
-        "top_scoring_teams": f"{out}/top_scoring_teams",
-        "world_cup_year_stats": f"{out}/world_cup_year_stats",
+        name: run.path(name)
+        for name in (
+            "matches_parsed",
+            "lines_rejected",
+            "top_scoring_teams",
+            "world_cup_year_stats",
+        )
     }
     def matches() -> None:
         parsed = write_table(plan.parse_matches(lines), paths["matches_parsed"])
@@ -96,4 +102,5 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
         write_table(plan.tournament_year_stats(lines), paths["world_cup_year_stats"])
 
     run_concurrently(matches, rejects, world_cup)
+    run.commit()
     return written_counts(spark, paths)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import notes as plan
 from tablewise.session import job_folder
-from tablewise.sources.sinks import write_table, written_counts
+from tablewise.sources.sinks import Run, write_table, written_counts
 from tablewise.sources.tables import read_table, validate_schema
 from tablewise.sources.text import read_lines, write_lines
 
@@ -61,15 +61,16 @@ def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the lines as a plain-text folder in line order, read them back as lines."""
-    path = f"{job_folder(spark, 'note_lines_text', folder)}/notes_text"
-    write_lines(_lines(spark, folder), path, order_by="line_id")
-    return read_lines(spark, path)
+    run = Run(spark, job_folder(spark, "note_lines_text", folder))
+    write_lines(_lines(spark, folder), run.path("notes_text"), order_by="line_id")
+    run.commit()
+    return read_lines(spark, run.path("notes_text"))
 
 
 def notes_run(spark: SparkSession, folder: str) -> DataFrame:
     """The note-text job: write nine result tables and return ``output, n_rows``."""
     lines = _lines(spark, folder)
-    out = job_folder(spark, "notes_text_run", folder)
+    run = Run(spark, job_folder(spark, "notes_text_run", folder))
     results = {
         "line_count": plan.line_count(lines),
         "first_line": plan.first_line(lines),
@@ -78,7 +79,7 @@ def notes_run(spark: SparkSession, folder: str) -> DataFrame:
         "max_tokens": plan.max_tokens_per_line(lines),
         "word_counts": plan.word_counts(lines),
     }
-    paths = {name: f"{out}/{name}" for name in [*results, *_WORD_FILTERS]}
+    paths = {name: run.path(name) for name in [*results, *_WORD_FILTERS]}
 
     def words() -> None:
         # The word queries filter the written frequency table instead of
@@ -91,6 +92,7 @@ def notes_run(spark: SparkSession, folder: str) -> DataFrame:
         return lambda: write_table(results[name], paths[name])
 
     run_concurrently(words, *[writer(n) for n in results if n != "word_counts"])
+    run.commit()
     return written_counts(spark, paths)
 
 

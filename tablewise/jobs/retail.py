@@ -8,7 +8,7 @@ from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import retail as plan
 from tablewise.session import job_folder
 from tablewise.sources.csv import read_csv, write_csv
-from tablewise.sources.sinks import write_table, written_counts
+from tablewise.sources.sinks import Run, write_table, written_counts
 from tablewise.sources.tables import read_table, validate_schema
 
 
@@ -86,16 +86,18 @@ def purchase_median_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_roundtrip_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Export purchases as a CSV folder with a header; read it back as text columns."""
-    path = f"{job_folder(spark, 'purchases_csv', folder)}/purchases_csv"
-    write_csv(_purchases(spark, folder), path)
-    return read_csv(spark, path)
+    run = Run(spark, job_folder(spark, "purchases_csv", folder))
+    write_csv(_purchases(spark, folder), run.path("purchases_csv"))
+    run.commit()
+    return read_csv(spark, run.path("purchases_csv"))
 
 
 def csv_roundtrip_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Export purchases as a CSV folder with a header; read it back with inferred types."""
-    path = f"{job_folder(spark, 'purchases_csv_inferred', folder)}/purchases_csv"
-    write_csv(_purchases(spark, folder), path)
-    return read_csv(spark, path, infer=True)
+    run = Run(spark, job_folder(spark, "purchases_csv_inferred", folder))
+    write_csv(_purchases(spark, folder), run.path("purchases_csv"))
+    run.commit()
+    return read_csv(spark, run.path("purchases_csv"), infer=True)
 
 
 def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +107,13 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
     purchases are scanned five times for ten outputs: product counts (top products,
     labelled products), segment counts (both top-segment tables), category counts,
     buyer means and gender segments (both gap tables).  Independent chains run as
-    concurrent Spark jobs.  Each table replaces its earlier copy; returns
-    ``output, n_rows``.
+    concurrent Spark jobs.  The run becomes the current output once
+    committed; returns ``output, n_rows``.
     """
     df = _purchases(spark, folder)
-    out = job_folder(spark, "retail_purchases_run", folder)
+    run = Run(spark, job_folder(spark, "retail_purchases_run", folder))
     paths = {
-        name: f"{out}/{name}"
+        name: run.path(name)
         for name in (
             "single_buyer_avg_spend",
             "product_top_segment",
@@ -129,7 +131,7 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
         write_table(plan.single_buyer_avg_spend(df), paths["single_buyer_avg_spend"])
 
     def segments() -> None:
-        counts = write_table(plan.segment_counts(df), f"{out}/_segment_counts")
+        counts = write_table(plan.segment_counts(df), run.path("_segment_counts"))
         write_table(plan.top_segment_from_counts(counts), paths["product_top_segment"])
         write_table(plan.top_segment_join_from_counts(counts), paths["product_top_segment_join"])
 
@@ -144,9 +146,10 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     def genders() -> None:
-        segs = write_table(plan.gender_segments(df), f"{out}/_gender_segments")
+        segs = write_table(plan.gender_segments(df), run.path("_gender_segments"))
         write_table(plan.gap_from_segments(segs), paths["gender_gap"])
         write_table(plan.paired_gap_from_segments(segs), paths["gender_gap_join"])
 
     run_concurrently(spend, segments, products, genders)
+    run.commit()
     return written_counts(spark, paths)

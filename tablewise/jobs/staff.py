@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.plans import staff as plan
 from tablewise.session import job_folder
-from tablewise.sources.sinks import write_table
+from tablewise.sources.sinks import Run, write_table
 from tablewise.sources.tables import read_table, validate_schema
 
 
@@ -32,8 +32,10 @@ def gap_to_next_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enriched staff table and return the written copy."""
-    out = job_folder(spark, "staff_salary_analytics", folder)
-    return write_table(plan.salary_analytics(_employees(spark, folder)), f"{out}/employees")
+    run = Run(spark, job_folder(spark, "staff_salary_analytics", folder))
+    table = write_table(plan.salary_analytics(_employees(spark, folder)), run.path("employees"))
+    run.commit()
+    return table
 
 
 def sector_top_earners(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import vehicles as plan
 from tablewise.session import job_folder
-from tablewise.sources.sinks import write_table, written_counts
+from tablewise.sources.sinks import Run, write_table, written_counts
 from tablewise.sources.tables import read_table, validate_schema
 
 
@@ -63,8 +63,10 @@ def range_by_make(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated registrations and return the written table."""
-    out = job_folder(spark, "ev_registrations_dedupe", folder)
-    return write_table(plan.dedupe(_registrations(spark, folder)), f"{out}/registrations")
+    run = Run(spark, job_folder(spark, "ev_registrations_dedupe", folder))
+    table = write_table(plan.dedupe(_registrations(spark, folder)), run.path("registrations"))
+    run.commit()
+    return table
 
 
 def registrations_run(
@@ -75,11 +77,11 @@ def registrations_run(
     The schema check reads only file footers, so a bad input fails before anything
     is written.  The extremes come from the written county means and the top county
     from the written shares, so the registrations are scanned five times for seven
-    outputs; independent chains run as concurrent Spark jobs.  Each table replaces its
-    earlier copy.  Returns ``output, n_rows``.
+    outputs; independent chains run as concurrent Spark jobs.  The run becomes the
+    current output once committed.  Returns ``output, n_rows``.
     """
     df = _registrations(spark, folder)
-    out = job_folder(spark, "ev_registrations_run", folder)
+    run = Run(spark, job_folder(spark, "ev_registrations_run", folder))
     names = [
         "top_cities_by_substring",
         "city_counts_for_make",
@@ -89,7 +91,7 @@ def registrations_run(
         "top_share_county",
         "model_avg_age",
     ]
-    paths = {name: f"{out}/{name}" for name in names}
+    paths = {name: run.path(name) for name in names}
     def cities() -> None:
         write_table(plan.top_cities_by_substring(df), paths["top_cities_by_substring"])
         write_table(plan.city_counts_for_make(df), paths["city_counts_for_make"])
@@ -106,4 +108,5 @@ def registrations_run(
         write_table(plan.model_avg_age(df, as_of_year), paths["model_avg_age"])
 
     run_concurrently(cities, county_years, shares, ages)
+    run.commit()
     return written_counts(spark, paths)

@@ -2,7 +2,14 @@
 
 from tablewise.sources.csv import read_csv, write_csv
 from tablewise.sources.rows import from_rows
-from tablewise.sources.sinks import write_table, written_counts
+from tablewise.sources.sinks import (
+    Run,
+    latest_run_folder,
+    list_folders,
+    path_exists,
+    write_table,
+    written_counts,
+)
 from tablewise.sources.tables import (
     SCHEMAS,
     SchemaMismatch,
@@ -14,6 +21,10 @@ from tablewise.sources.tables import (
 from tablewise.sources.text import read_lines, write_lines
 
 __all__ = [
+    "Run",
+    "latest_run_folder",
+    "list_folders",
+    "path_exists",
     "SCHEMAS",
     "SchemaMismatch",
     "from_rows",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files, each starting with a header line.
 
-    Nulls are written as empty fields; the folder is replaced if it exists.
+    Nulls are written as empty fields.  The folder must not exist yet.
     """
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    df.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:

@@ -1,21 +1,67 @@
-"""Writing result tables and summarising what was written."""
+"""Writing result tables into versioned run folders, and summarising what was written.
+
+A job never deletes or overwrites earlier output.  Each run writes its tables into a
+fresh folder ``<base>/runs/<run id>/`` and, once every table is complete, records the
+run in ``<base>/committed/<run id>``.  The latest committed run is the current
+output, so a rerun replaces the results as readers see them, a run stopped midway
+leaves the previous results in place, and nothing is ever appended twice.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_run_id() -> str:
+    """A run id that sorts by start time (UTC, microseconds) and is unique."""
+    now = time.time()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f"{int(now % 1 * 1e6):06d}"
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+class Run:
+    """One run of a writing job below ``base``: fresh table paths and a commit."""
+
+    def __init__(self, spark: SparkSession, base: str) -> None:
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.run_id = new_run_id()
+        self.folder = f"{self.base}/runs/{self.run_id}"
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def commit(self) -> None:
+        """Record the run as complete; call after every table is written."""
+        self.spark.createDataFrame([(self.run_id,)], "value STRING").coalesce(1).write.text(
+            f"{self.base}/committed/{self.run_id}"
+        )
+
+
+def latest_run_folder(spark: SparkSession, base: str) -> str | None:
+    """The folder of the latest committed run below ``base``, or None."""
+    base = base.rstrip("/")
+    committed = [
+        run_id
+        for run_id in list_folders(spark, f"{base}/committed")
+        if path_exists(spark, f"{base}/committed/{run_id}/_SUCCESS")
+    ]
+    return f"{base}/runs/{max(committed)}" if committed else None
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing it, and return the written table.
+    """Write ``df`` as Parquet at a new ``path`` and return the written table.
 
-    Replacing (not appending) makes a rerun after a stop leave exactly one copy of
-    the result.  The returned DataFrame reads the written files, so later steps start
-    from storage instead of recomputing the plan's lineage.
+    The path must not exist (fresh run folders guarantee that).  The returned
+    DataFrame reads the written files, so later steps start from storage instead of
+    recomputing the plan's lineage.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -33,3 +79,23 @@ def written_counts(
         for i, (name, path) in enumerate(outputs.items())
     ]
     return reduce(DataFrame.unionByName, parts).orderBy("_pos").drop("_pos")
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    hpath, fs = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    hpath, fs = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())

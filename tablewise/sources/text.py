@@ -30,8 +30,8 @@ def write_lines(lines: DataFrame, path: str, order_by: str | None = None) -> Non
 
     With ``order_by`` the lines are range-partitioned and sorted by that column first,
     so the part files, read in name order, hold the lines in that order.  The folder
-    is replaced if it exists.
+    must not exist yet.
     """
     if order_by is not None:
         lines = lines.orderBy(order_by)
-    lines.select("value").write.mode("overwrite").option("lineSep", "\n").text(path)
+    lines.select("value").write.mode("errorifexists").option("lineSep", "\n").text(path)

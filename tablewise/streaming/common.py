@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewise.sources.sinks import list_folders, path_exists
+
 
 def run_until_caught_up(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to finish; if one fails, stop the others and
@@ -40,24 +45,54 @@ def append_files(
     )
 
 
-def snapshot_totals(
+def publish_updates(
     totals: DataFrame, path: str, checkpoint: str, name: str
 ) -> StreamingQuery:
-    """Keep running aggregates in the checkpointed state store and, after every
-    micro-batch, replace the Parquet table at ``path`` with the complete totals.
+    """Keep running aggregates in the checkpointed state store and publish, after
+    every micro-batch, the rows whose totals changed.
 
-    Replacing is idempotent, so a batch replayed after a failure rewrites the same
-    table.
+    Each batch's changes go to a new folder ``<path>/batch-<id>-<attempt>`` tagged
+    with ``_batch``.  A batch that is replayed after a failure but was already
+    published is skipped, and a failed attempt's folder has no ``_SUCCESS`` marker,
+    so readers ignore it.  Nothing is deleted or overwritten.
     """
+    spark = totals.sparkSession
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in published_batches(spark, path):
+            return
+        folder = f"{path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
+            "errorifexists"
+        ).parquet(folder)
 
     return (
         totals.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .outputMode("complete")
+        .outputMode("update")
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def published_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Completed batch folders below ``path``: batch id to one folder name."""
+    done: dict[int, str] = {}
+    for folder in list_folders(spark, path):
+        if folder.startswith("batch-") and path_exists(spark, f"{path}/{folder}/_SUCCESS"):
+            done.setdefault(int(folder.split("-")[1]), folder)
+    return done
+
+
+def current_totals(
+    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str
+) -> DataFrame:
+    """The latest published value of every key (from the highest batch holding it)."""
+    done = published_batches(spark, path)
+    if not done:
+        return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(*[f"{path}/{folder}" for folder in done.values()])
+    return changes.groupBy(*keys).agg(
+        *[F.max_by(v, "_batch").alias(v) for v in values]
+    )

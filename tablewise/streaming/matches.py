@@ -7,8 +7,6 @@ job starts (one value, looked up once); every copy of it is dropped from the str
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,12 @@ from tablewise.operators.reshape import unpivot_pairs
 from tablewise.plans.football import PARSED_COLUMNS, classify_lines
 from tablewise.session import job_folder
 from tablewise.sources.tables import read_table, stream_table
-from tablewise.streaming.common import append_files, run_until_caught_up, snapshot_totals
+from tablewise.streaming.common import (
+    append_files,
+    current_totals,
+    publish_updates,
+    run_until_caught_up,
+)
 
 PARSED_SCHEMA = (
     "line_id BIGINT, date DATE, home_team STRING, away_team STRING, home_score INT, "
@@ -71,8 +74,9 @@ def stream_top_scoring_teams(
     """Running goal totals per team over streamed match lines; returns the top ``k``.
 
     Totals live in the query's checkpointed state store; after each micro-batch the
-    complete per-team table replaces ``<out>/team_totals``.  Restarting resumes from
-    the checkpoint without counting a line twice.
+    changed totals are published below ``<out>/team_totals`` (see
+    :func:`tablewise.streaming.common.publish_updates`).  Restarting resumes from the
+    checkpoint without counting a line twice.
     """
     out = out or job_folder(spark, "football_top_scoring_teams_stream", folder)
     matches = _classified_stream(spark, folder, max_files_per_trigger).filter(
@@ -86,17 +90,8 @@ def stream_top_scoring_teams(
         .agg(F.sum("goals").cast("bigint").alias("total_goals"))
     )
     path = f"{out}/team_totals"
-    run_until_caught_up(snapshot_totals(totals, path, f"{out}/_checkpoints/totals", "team_totals"))
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "team STRING, total_goals BIGINT")
-    return top_k(
-        spark.read.parquet(path), [F.col("total_goals").desc(), F.col("team").asc()], k
+    run_until_caught_up(publish_updates(totals, path, f"{out}/_checkpoints/totals", "team_totals"))
+    current = current_totals(
+        spark, path, ["team"], ["total_goals"], "team STRING, total_goals BIGINT"
     )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return top_k(current, [F.col("total_goals").desc(), F.col("team").asc()], k)

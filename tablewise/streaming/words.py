@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.strings import space_tokens
 from tablewise.session import job_folder
 from tablewise.sources.tables import stream_table
-from tablewise.streaming.common import run_until_caught_up, snapshot_totals
-from tablewise.streaming.matches import _exists
+from tablewise.streaming.common import current_totals, publish_updates, run_until_caught_up
 
 
 def stream_word_counts(
@@ -21,8 +20,8 @@ def stream_word_counts(
     """Running token counts over streamed note lines; returns ``word, n``.
 
     Tokens are those of :func:`tablewise.functions.strings.space_tokens`.  Counts
-    live in the checkpointed state store and the complete table replaces
-    ``<out>/word_counts`` after each micro-batch.
+    live in the checkpointed state store and each micro-batch publishes the changed
+    counts below ``<out>/word_counts``.
     """
     out = out or job_folder(spark, "text_word_counts_stream", folder)
     lines = stream_table(spark, folder, "note_lines", max_files_per_trigger)
@@ -32,7 +31,5 @@ def stream_word_counts(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     path = f"{out}/word_counts"
-    run_until_caught_up(snapshot_totals(counts, path, f"{out}/_checkpoints/words", "word_counts"))
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "word STRING, n BIGINT")
-    return spark.read.parquet(path)
+    run_until_caught_up(publish_updates(counts, path, f"{out}/_checkpoints/words", "word_counts"))
+    return current_totals(spark, path, ["word"], ["n"], "word STRING, n BIGINT")

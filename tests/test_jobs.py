@@ -85,3 +85,20 @@ def test_median_estimate_within_one_percent_of_positions(spark, data_dir):
         target = -(-n // 2)  # ceil(n / 2), 1-based
         lo, hi = max(1, int(target - 0.01 * n)), min(n, int(target + 0.01 * n) + 1)
         assert got[age] in vals[lo - 1 : hi]
+
+
+def test_latest_committed_run_is_current_and_stopped_runs_are_not(spark, data_dir):
+    from tablewise.sources.sinks import Run, latest_run_folder, write_table
+
+    folder = f"{data_dir}/sf0.001"
+    base = job_folder(spark, "football_results_run", folder)
+    football.results_run(spark, folder)
+    committed = latest_run_folder(spark, base)
+    stopped = Run(spark, base)  # a run that writes one table and stops before committing
+    write_table(spark.createDataFrame([(1,)], "x INT"), stopped.path("matches_parsed"))
+    assert latest_run_folder(spark, base) == committed
+    assert os.path.exists(stopped.folder)
+    football.results_run(spark, folder)
+    newer = latest_run_folder(spark, base)
+    assert committed is not None and newer > stopped.folder > committed
+    assert os.path.exists(committed)  # earlier output is kept, not deleted
