@@ -26,9 +26,10 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the lines, write the matches and the quarantine, return the written matches."""
     lines = _lines(spark, folder)
+    header = plan.header_text(lines)
     run = Run(spark, job_folder(spark, "match_lines_parse", folder))
-    write_table(plan.reject_lines(lines), run.path("rejected_lines"))
-    matches = write_table(plan.parse_matches(lines), run.path("matches"))
+    write_table(plan.reject_lines(lines, header), run.path("rejected_lines"))
+    matches = write_table(plan.parse_matches(lines, header), run.path("matches"))
     run.commit()
     return matches
 
@@ -92,14 +93,16 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
         )
     }
     def matches() -> None:
-        parsed = write_table(plan.parse_matches(lines), paths["matches_parsed"])
+        parsed = write_table(plan.parse_matches(lines, found), paths["matches_parsed"])
         write_table(plan.top_scoring_teams(parsed, 10), paths["top_scoring_teams"])
 
     def rejects() -> None:
-        write_table(plan.reject_lines(lines), paths["lines_rejected"])
+        write_table(plan.reject_lines(lines, found), paths["lines_rejected"])
 
     def world_cup() -> None:
-        write_table(plan.tournament_year_stats(lines), paths["world_cup_year_stats"])
+        write_table(
+            plan.tournament_year_stats(lines, header=found), paths["world_cup_year_stats"]
+        )
 
     run_concurrently(matches, rejects, world_cup)
     run.commit()

@@ -131,7 +131,7 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
         write_table(plan.single_buyer_avg_spend(df), paths["single_buyer_avg_spend"])
 
     def segments() -> None:
-        counts = write_table(plan.segment_counts(df), run.path("_segment_counts"))
+        counts = write_table(plan.segment_counts(df), run.path("work_segment_counts"))
         write_table(plan.top_segment_from_counts(counts), paths["product_top_segment"])
         write_table(plan.top_segment_join_from_counts(counts), paths["product_top_segment_join"])
 
@@ -146,7 +146,7 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     def genders() -> None:
-        segs = write_table(plan.gender_segments(df), run.path("_gender_segments"))
+        segs = write_table(plan.gender_segments(df), run.path("work_gender_segments"))
         write_table(plan.gap_from_segments(segs), paths["gender_gap"])
         write_table(plan.paired_gap_from_segments(segs), paths["gender_gap_join"])
 

@@ -31,13 +31,20 @@ def header_value(lines: DataFrame, order_by: str = "line_id", value: str = "valu
     return rows[0][0] if rows else None
 
 
-def drop_header(lines: DataFrame, order_by: str = "line_id", value: str = "value") -> DataFrame:
+def drop_header(
+    lines: DataFrame,
+    order_by: str = "line_id",
+    value: str = "value",
+    header: str | None = None,
+) -> DataFrame:
     """Remove every line equal to the first line (the header), wherever it occurs.
 
-    The comparison is exact.  The header is looked up once and the lines are then
-    filtered where they lie: no join and no shuffle.
+    The comparison is exact.  The header is looked up once (or passed in when the
+    caller already knows it) and the lines are then filtered where they lie: no join
+    and no shuffle.
     """
-    header = header_value(lines, order_by, value)
+    if header is None:
+        header = header_value(lines, order_by, value)
     if header is None:
         return lines
     return lines.filter(~F.col(value).eqNullSafe(F.lit(header)))

@@ -64,9 +64,14 @@ def header_text(match_lines: DataFrame) -> str | None:
     return header_value(match_lines, "line_id")
 
 
-def drop_header_lines(match_lines: DataFrame) -> DataFrame:
-    """All lines except copies of the header, columns unchanged."""
-    return drop_header(match_lines, "line_id").select("line_id", "source", "line_no", "value")
+def drop_header_lines(match_lines: DataFrame, header: str | None = None) -> DataFrame:
+    """All lines except copies of the header, columns unchanged.
+
+    ``header`` is the first line's text when the caller already looked it up.
+    """
+    return drop_header(match_lines, "line_id", header=header).select(
+        "line_id", "source", "line_no", "value"
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_matches(match_lines: DataFrame) -> DataFrame:
+def parse_matches(match_lines: DataFrame, header: str | None = None) -> DataFrame:
     """Typed matches: one row per non-header line with two valid scores.
 
     Fields are split at every comma (quotes mean nothing, trailing empty fields
@@ -117,16 +122,16 @@ def parse_matches(match_lines: DataFrame) -> DataFrame:
     ``neutral`` is true for ``TRUE``, false for ``FALSE``, else null.
     """
     return (
-        classify_lines(drop_header_lines(match_lines))
+        classify_lines(drop_header_lines(match_lines, header))
         .filter(F.col("reason").isNull())
         .select(*PARSED_COLUMNS)
     )
 
 
-def reject_lines(match_lines: DataFrame) -> DataFrame:
+def reject_lines(match_lines: DataFrame, header: str | None = None) -> DataFrame:
     """Quarantine: every non-header line that parsing drops, with its ``reason``."""
     return (
-        classify_lines(drop_header_lines(match_lines))
+        classify_lines(drop_header_lines(match_lines, header))
         .filter(F.col("reason").isNotNull())
         .select("line_id", "value", "reason")
     )
@@ -152,7 +157,9 @@ def top_scoring_teams(matches: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, [F.col("total_goals").desc(), F.col("team").asc()], k)
 
 
-def tournament_year_stats(match_lines: DataFrame, tournament: str = "FIFA World Cup") -> DataFrame:
+def tournament_year_stats(
+    match_lines: DataFrame, tournament: str = "FIFA World Cup", header: str | None = None
+) -> DataFrame:
     """Per calendar year of one tournament: matches, goals and mean goals per match.
 
     Lines are read as CSV (quoted fields honoured, missing fields null); the
@@ -161,7 +168,7 @@ def tournament_year_stats(match_lines: DataFrame, tournament: str = "FIFA World
     ``total_goals / matches``.  Highest mean first, nulls last, then by year.
     """
     rec = csv_fields("value", MATCH_FIELDS)
-    lines = drop_header_lines(match_lines)
+    lines = drop_header_lines(match_lines, header)
     if '"' not in tournament and "\\" not in tournament:
         # A field equal to the tournament appears verbatim in its line, so only
         # lines containing it are worth parsing as CSV.

@@ -41,6 +41,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Version of the output layout below the shared folder; a change in how jobs lay out
+# their outputs or streaming state takes a new version, so old state is never misread.
+OUTPUT_LAYOUT = "v2"
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Output folder of one job over one input folder.
 
@@ -49,4 +54,4 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = re.sub(r"[^A-Za-z0-9]+", "_", source.rstrip("/").split("/")[-1])[-40:]
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_folder(spark)}/tablewise/{job}/{tag}-{digest}"
+    return f"{shared_folder(spark)}/tablewise/{OUTPUT_LAYOUT}/{job}/{tag}-{digest}"

@@ -1,4 +1,8 @@
-"""Small hand-made inputs for the semantics that the generated tables may not reach."""
+"""Small hand-made inputs for the semantics that the generated tables may not reach.
+
+Every row in this module (teams, vehicles, buyers, employees, students) is made up
+for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Sources, sinks and generic operators on small inputs built here."""
+"""Sources, sinks and generic operators on small inputs built here; all rows and
+lines are made up for the tests."""
 
 from __future__ import annotations
 
