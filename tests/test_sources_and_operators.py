@@ -165,3 +165,48 @@ def test_gap_to_next_equals_lead_over_a_window(spark, seed):
     )
     got = with_gap_to_next(df, ["g"], "v", ["id"]).select("id", "gap")
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_line_positions_restore_order_across_splits_of_one_file(spark, scratch):
+    lines = [f"line {i:03d} " + "x" * (i % 7) for i in range(200)]
+    with open(f"{scratch}/big.txt", "w", encoding="utf-8") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "512")
+    try:
+        df = read_lines(spark, scratch, with_position=True)
+        assert df.rdd.getNumPartitions() > 1
+        ordered = [r.value for r in df.orderBy("file_path", "file_offset", "row_in_split").collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert ordered == lines
+
+
+def _java_space_split(text: str) -> list[str]:
+    """What Java's ``text.split(" ")`` returns."""
+    if text == "":
+        return [""]
+    parts = text.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_space_tokens_follow_java_split(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tablewise.functions.strings import space_tokens
+
+    samples: list[str] = []
+
+    @settings(max_examples=200, database=None)
+    @given(st.text(alphabet=" a\tb ", max_size=8))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in samples], "v STRING")
+    got = [r[0] for r in df.select(space_tokens("v")).collect()]
+    assert got == [_java_space_split(t) for t in samples]
