@@ -53,13 +53,16 @@ def publish_updates(
 
     Each batch's changes go to a new folder ``<path>/batch-<id>-<attempt>`` tagged
     with ``_batch``.  A batch that is replayed after a failure but was already
-    published is skipped, and a failed attempt's folder has no ``_SUCCESS`` marker,
-    so readers ignore it.  Nothing is deleted or overwritten.
+    published is executed without output, and a failed attempt's folder has no
+    ``_SUCCESS`` marker, so readers ignore it.  Nothing is deleted or overwritten.
     """
     spark = totals.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id in published_batches(spark, path):
+            # Already published: run the batch without output so its state is
+            # committed again, as the stateful plan only runs when the batch does.
+            batch.write.format("noop").mode("overwrite").save()
             return
         folder = f"{path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(

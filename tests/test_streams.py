@@ -70,3 +70,22 @@ def test_word_counts_stream_equals_batch(spark, data_dir, scratch):
     expected = notes.word_counts(read_table(spark, src, "note_lines"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.filter(F.col("word") == "").count() <= 1
+
+
+def test_replayed_batch_after_a_crash_is_not_published_twice(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001"
+    files = _split_table(spark, src, "match_lines", f"{scratch}/all", 2)
+    live = f"{scratch}/live"
+    out = f"{scratch}/out"
+    _stage(f"{scratch}/all/match_lines.parquet", files, f"{live}/match_lines.parquet")
+    first = stream_top_scoring_teams(spark, live, out=out, max_files_per_trigger=1).collect()
+    commits = f"{out}/_checkpoints/totals/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    # simulate a stop after the batch was published but before Spark recorded it
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    again = stream_top_scoring_teams(spark, live, out=out, max_files_per_trigger=1).collect()
+    published = [f for f in os.listdir(f"{out}/team_totals") if f.startswith(f"batch-{last:012d}-")]
+    assert again == first
+    assert len(published) == 1
