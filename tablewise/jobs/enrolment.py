@@ -42,14 +42,20 @@ def course_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrolment_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the four joins and return ``join_kind, n_rows`` for each."""
+    """Write the four joins and return ``join_kind, n_rows`` for each.
+
+    The hot student ids are looked up once and shared by the four joins.
+    """
     students, electives = _inputs(spark, folder)
     run = Run(spark, job_folder(spark, "enrolment_run", folder))
     kinds = ("inner", "left", "right", "full")
     paths = {kind: run.path(kind) for kind in kinds}
+    hot = plan.hot_student_ids(electives)
 
     def writer(kind: str):
-        return lambda: write_table(plan.enrolment(students, electives, kind), paths[kind])
+        return lambda: write_table(
+            plan.enrolment(students, electives, kind, hot=hot), paths[kind]
+        )
 
     run_concurrently(*[writer(k) for k in kinds])
     run.commit()

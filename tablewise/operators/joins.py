@@ -48,6 +48,7 @@ def join_splitting_hot_keys(
     buckets: int = 32,
     min_rows: int = 1_000_000,
     max_keys: int = 10_000,
+    hot: list | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``hot_side`` split.
 
@@ -57,10 +58,12 @@ def join_splitting_hot_keys(
     nothing in its bucket is dropped: the key is hot, so the original row matched in
     some bucket.  The result equals the plain join for inner, left, right and full
     joins.  Without hot keys it is the plain join.  Keys below ``min_rows`` are left
-    to the plain shuffle (and to adaptive skew handling).
+    to the plain shuffle (and to adaptive skew handling).  ``hot`` passes a key list
+    found earlier (by :func:`hot_keys`) when several joins share the same side.
     """
     many, one = (right, left) if hot_side == "right" else (left, right)
-    hot = hot_keys(many, key, min_rows, max_keys)
+    if hot is None:
+        hot = hot_keys(many, key, min_rows, max_keys)
     if not hot:
         return left.join(right, key, how)
     is_hot = F.col(key).isin(hot)

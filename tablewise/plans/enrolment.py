@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import join_on, join_splitting_hot_keys
+from tablewise.operators.joins import hot_keys, join_on, join_splitting_hot_keys
 
 ENROLMENT_COLUMNS = ["student_id", "name", "major", "study_year", "course_id", "course_name"]
 
@@ -20,19 +20,32 @@ def enrolment(
     electives: DataFrame,
     how: str = "inner",
     hot_key_rows: int = 1_000_000,
+    hot: list | None = None,
 ) -> DataFrame:
     """Students joined to their sign-ups; ``how`` is inner, left, right or full.
 
     The key appears once, taken from whichever side has it.  Repeated sign-ups give
     repeated rows.  A student id with at least ``hot_key_rows`` sign-ups (such as
-    the empty id) is spread over several tasks.
+    the empty id) is spread over several tasks; ``hot`` passes those ids when they
+    were already looked up (see :func:`hot_student_ids`).
     """
     kind = {"full": "full_outer"}.get(how, how)
     return join_splitting_hot_keys(
-        students, electives, "student_id", kind, hot_side="right", min_rows=hot_key_rows
+        students,
+        electives,
+        "student_id",
+        kind,
+        hot_side="right",
+        min_rows=hot_key_rows,
+        hot=hot,
     ).select(*ENROLMENT_COLUMNS)
 
 
+def hot_student_ids(electives: DataFrame, hot_key_rows: int = 1_000_000) -> list:
+    """Student ids with at least ``hot_key_rows`` sign-ups (a bounded list)."""
+    return hot_keys(electives, "student_id", hot_key_rows, 10_000)
+
+
 def join_on_renamed_keys(students: DataFrame, electives: DataFrame) -> DataFrame:
     """Inner join where the sign-up key is called ``student_ref``; both keys kept."""
     refs = electives.withColumnRenamed("student_id", "student_ref")

@@ -102,3 +102,10 @@ def test_latest_committed_run_is_current_and_stopped_runs_are_not(spark, data_di
     newer = latest_run_folder(spark, base)
     assert committed is not None and newer > stopped.folder > committed
     assert os.path.exists(committed)  # earlier output is kept, not deleted
+
+
+def test_command_line_runner_writes_a_result(spark, data_dir, scratch):
+    from tablewise.cli import main
+
+    assert main(["football-top-scorers", f"{data_dir}/sf0.001", "--out", f"{scratch}/top"]) == 0
+    assert spark.read.parquet(f"{scratch}/top").count() == 10
