@@ -79,23 +79,45 @@ def publish_updates(
     )
 
 
-def published_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """Completed batch folders below ``path``: batch id to one folder name."""
+def published_batches(spark: SparkSession, path: str, prefix: str = "batch") -> dict[int, str]:
+    """Completed folders ``<prefix>-<id>-<attempt>`` below ``path``: id to one folder."""
     done: dict[int, str] = {}
     for folder in list_folders(spark, path):
-        if folder.startswith("batch-") and path_exists(spark, f"{path}/{folder}/_SUCCESS"):
+        if folder.startswith(f"{prefix}-") and path_exists(spark, f"{path}/{folder}/_SUCCESS"):
             done.setdefault(int(folder.split("-")[1]), folder)
     return done
 
 
 def current_totals(
-    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    values: list[str],
+    schema: str,
+    compact_after: int = 50,
 ) -> DataFrame:
-    """The latest published value of every key (from the highest batch holding it)."""
-    done = published_batches(spark, path)
-    if not done:
+    """The latest published value of every key (from the highest batch holding it).
+
+    Reads the latest snapshot (if any) and the batches published after it.  When more
+    than ``compact_after`` batches follow the snapshot, the current totals are first
+    written as a new snapshot ``snapshot-<last batch id>-<attempt>``, so reading cost
+    stays bounded however long the stream runs.  Older folders are left in place.
+    """
+    batches = published_batches(spark, path)
+    snapshots = published_batches(spark, path, prefix="snapshot")
+    base = max(snapshots) if snapshots else -1
+    newer = {b: f for b, f in batches.items() if b > base}
+    if not newer and base < 0:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(*[f"{path}/{folder}" for folder in done.values()])
-    return changes.groupBy(*keys).agg(
-        *[F.max_by(v, "_batch").alias(v) for v in values]
+    folders = [f"{path}/{f}" for f in newer.values()]
+    if base >= 0:
+        folders.append(f"{path}/{snapshots[base]}")
+    changes = spark.read.parquet(*folders)
+    totals = changes.groupBy(*keys).agg(
+        *[F.max_by(v, "_batch").alias(v) for v in values], F.max("_batch").alias("_batch")
     )
+    if len(newer) > compact_after:
+        folder = f"{path}/snapshot-{max(newer):012d}-{uuid.uuid4().hex[:8]}"
+        totals.write.mode("errorifexists").parquet(folder)
+        totals = spark.read.parquet(folder)
+    return totals.drop("_batch")

@@ -89,3 +89,23 @@ def test_replayed_batch_after_a_crash_is_not_published_twice(spark, data_dir, sc
     published = [f for f in os.listdir(f"{out}/team_totals") if f.startswith(f"batch-{last:012d}-")]
     assert again == first
     assert len(published) == 1
+
+
+def test_totals_reader_compacts_many_batches(spark, scratch):
+    from tablewise.streaming.common import current_totals, published_batches
+
+    path = f"{scratch}/totals"
+    # made-up per-batch changes: key k takes the value of the last batch that touched it
+    for b in range(6):
+        rows = [("a", b)] + ([("b", 100 + b)] if b % 2 == 0 else [])
+        spark.createDataFrame(rows, "k STRING, v BIGINT").withColumn(
+            "_batch", F.lit(b).cast("long")
+        ).write.parquet(f"{path}/batch-{b:012d}-test")
+    first = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT", compact_after=3).collect()))
+    assert first == [("a", 5), ("b", 104)]
+    assert list(published_batches(spark, path, prefix="snapshot")) == [5]
+    spark.createDataFrame([("b", 7)], "k STRING, v BIGINT").withColumn(
+        "_batch", F.lit(6).cast("long")
+    ).write.parquet(f"{path}/batch-{6:012d}-test")
+    again = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT", compact_after=3).collect()))
+    assert again == [("a", 5), ("b", 7)]
