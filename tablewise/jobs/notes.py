@@ -68,30 +68,45 @@ def text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notes_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The note-text job: write nine result tables and return ``output, n_rows``."""
+    """The note-text job: write nine result tables and return ``output, n_rows``.
+
+    The lines are scanned three times: once for all whole-text figures (line count,
+    keyword line counts, longest line), once for the word frequencies (the three word
+    queries filter the written frequencies) and once for the lines holding the
+    needle; the first line is a pushed-down lookup.  Independent parts run as
+    concurrent jobs.
+    """
     lines = _lines(spark, folder)
     run = Run(spark, job_folder(spark, "notes_text_run", folder))
-    results = {
-        "line_count": plan.line_count(lines),
-        "first_line": plan.first_line(lines),
-        "lines_containing": plan.lines_containing(lines),
-        "keyword_line_counts": plan.keyword_line_counts(lines),
-        "max_tokens": plan.max_tokens_per_line(lines),
-        "word_counts": plan.word_counts(lines),
-    }
-    paths = {name: run.path(name) for name in [*results, *_WORD_FILTERS]}
+    names = [
+        "line_count",
+        "first_line",
+        "lines_containing",
+        "keyword_line_counts",
+        "max_tokens",
+        "word_counts",
+        *_WORD_FILTERS,
+    ]
+    paths = {name: run.path(name) for name in names}
+
+    def figures() -> None:
+        row = write_table(plan.line_figures(lines), run.path("work_line_figures"))
+        write_table(row.select("n_lines"), paths["line_count"])
+        write_table(row.select("max_tokens"), paths["max_tokens"])
+        write_table(plan.keyword_counts_from_figures(row), paths["keyword_line_counts"])
 
     def words() -> None:
-        # The word queries filter the written frequency table instead of
-        # tokenising the lines again.
-        counts = write_table(results["word_counts"], paths["word_counts"])
+        counts = write_table(plan.word_counts(lines), paths["word_counts"])
         for name, keep in _WORD_FILTERS.items():
             write_table(counts.filter(keep()), paths[name])
 
-    def writer(name: str):
-        return lambda: write_table(results[name], paths[name])
+    def first() -> None:
+        write_table(plan.first_line(lines), paths["first_line"])
 
-    run_concurrently(words, *[writer(n) for n in results if n != "word_counts"])
+    def containing() -> None:
+        write_table(plan.lines_containing(lines), paths["lines_containing"])
+
+    run_concurrently(figures, words, first, containing)
     run.commit()
     return written_counts(spark, paths)
 

@@ -41,7 +41,29 @@ def keyword_line_counts(lines: DataFrame, needles: Sequence[str] = ("Java", "the
     counts = lines.agg(
         *[F.count_if(F.col("value").contains(n)).alias(f"_c{i}") for i, n in enumerate(needles)]
     )
-    return counts.select(
+    return keyword_counts_from_figures(counts, needles)
+
+
+def max_tokens_per_line(lines: DataFrame) -> DataFrame:
+    """One row, ``max_tokens``: the largest token count of any line (null if none)."""
+    return lines.agg(F.max(F.size(space_tokens("value"))).alias("max_tokens"))
+
+
+def line_figures(lines: DataFrame, needles: Sequence[str] = ("Java", "the")) -> DataFrame:
+    """One row with every whole-text figure, computed in a single pass: ``n_lines``,
+    ``max_tokens`` and ``_c<i>`` (lines containing ``needles[i]``)."""
+    return lines.agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max(F.size(space_tokens("value"))).alias("max_tokens"),
+        *[F.count_if(F.col("value").contains(n)).alias(f"_c{i}") for i, n in enumerate(needles)],
+    )
+
+
+def keyword_counts_from_figures(
+    figures: DataFrame, needles: Sequence[str] = ("Java", "the")
+) -> DataFrame:
+    """:func:`keyword_line_counts` from the row of :func:`line_figures`."""
+    return figures.select(
         F.inline(
             F.array(
                 *[
@@ -53,11 +75,6 @@ def keyword_line_counts(lines: DataFrame, needles: Sequence[str] = ("Java", "the
     )
 
 
-def max_tokens_per_line(lines: DataFrame) -> DataFrame:
-    """One row, ``max_tokens``: the largest token count of any line (null if none)."""
-    return lines.agg(F.max(F.size(space_tokens("value"))).alias("max_tokens"))
-
-
 def _tokens(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(space_tokens("value")).alias("word"))
 
