@@ -12,30 +12,76 @@ def plan_text(df) -> str:
 
 
 LAZY_JOBS = [
+    football.drop_header_lines,
+    football.rejected_lines,
     football.top_scoring_teams,
     football.tournament_year_stats,
+    football.team_year_goals,
+    football.team_records,
     football.head_to_head,
+    football.tournament_leaders,
     football.year_team_rank,
     vehicles.top_cities_by_substring,
+    vehicles.city_counts_for_make,
+    vehicles.county_avg_model_year,
     vehicles.county_year_extremes,
     vehicles.model_share_by_county,
+    vehicles.top_share_county,
+    vehicles.model_avg_age,
+    vehicles.city_top_make,
+    vehicles.county_make_rank,
+    vehicles.range_by_make,
+    retail.single_buyer_avg_spend,
     retail.product_top_segment,
+    retail.product_top_segment_join,
+    retail.occupation_product_counts,
+    retail.top_product,
+    retail.top_product_labelled,
+    retail.top_product_one,
+    retail.top_category,
     retail.top_category_and_product,
-    retail.user_spend_rank,
+    retail.gender_gap,
     retail.gender_gap_join,
-    notes.word_counts,
+    retail.category_gender_gap,
+    retail.single_share_by_city,
+    retail.user_spend_rank,
+    retail.category_spend,
+    retail.distinct_buyers_approx,
+    retail.purchase_median_approx,
+    notes.line_count,
+    notes.first_line,
+    notes.lines_containing,
     notes.keyword_line_counts,
+    notes.max_tokens_per_line,
+    notes.word_counts,
+    notes.word_lookup,
+    notes.words_with_count,
+    notes.word_or_count,
+    notes.top_words,
     staff.salary_rank,
+    staff.same_birth_year,
+    staff.school_avg_salary,
     staff.gap_to_next_salary,
+    staff.sector_top_earners,
+    staff.preview_rows,
+    enrolment.inner,
+    enrolment.left,
+    enrolment.right,
+    enrolment.full,
+    enrolment.join_on_renamed_keys,
     enrolment.course_counts,
 ]
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda j: f"{j.__module__.split('.')[-1]}.{j.__name__}")
-def test_no_python_evaluation(spark, data_dir, job):
+def test_plans_stay_in_the_jvm_and_windows_are_partitioned(spark, data_dir, job):
     text = plan_text(job(spark, f"{data_dir}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
+    for line in text.splitlines():
+        if line.lstrip(" :+-").startswith("Window ["):
+            assert "], [], [" not in line, line
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_top_k_is_a_bounded_take(spark, data_dir):
