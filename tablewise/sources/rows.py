@@ -13,6 +13,6 @@ def from_rows(
 ) -> DataFrame:
     """A DataFrame of the given rows under ``schema`` (a StructType or DDL string).
 
-    Meant for small lookup and reference tables that are written in code.
+    Meant for small lookup tables that are written in code.
     """
     return spark.createDataFrame(list(rows), schema)
