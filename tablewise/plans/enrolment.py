@@ -60,18 +60,38 @@ def course_counts(
     """Per course: sign-ups, distinct existing students, and sign-ups naming no student.
 
     Sign-ups are matched to the student ids with one left join on the key alone;
-    only ``student_id`` is read from ``students``.  A course should carry one name;
-    if its rows disagree, the smallest name is reported.
+    only ``student_id`` is read from ``students``.  Rows are then counted per
+    (course, student) and per course with hash aggregation only; the course name
+    comes from the small set of distinct (course, name) pairs.  A course should
+    carry one name; if its rows disagree, the smallest name is reported.
     """
     known = students.select("student_id", F.lit(True).alias("_known"))
     tagged = join_splitting_hot_keys(
-        electives, known, "student_id", "left", hot_side="left", min_rows=hot_key_rows
+        electives.select("course_id", "student_id"),
+        known,
+        "student_id",
+        "left",
+        hot_side="left",
+        min_rows=hot_key_rows,
+    )
+    pairs = tagged.groupBy("course_id", "student_id", "_known").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    counts = pairs.groupBy("course_id").agg(
+        F.sum("_rows").alias("signups"),
+        F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("enrolled_students"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_rows")).otherwise(F.lit(0))).alias(
+            "unmatched_rows"
+        ),
+    )
+    names = (
+        electives.select("course_id", "course_name")
+        .distinct()
+        .groupBy("course_id")
+        .agg(F.min("course_name").alias("course_name"))
     )
-    return tagged.groupBy("course_id").agg(
-        F.min("course_name").alias("course_name"),
-        F.count(F.lit(1)).alias("signups"),
-        F.count_distinct(F.when(F.col("_known"), F.col("student_id"))).alias("enrolled_students"),
-        F.count_if(F.col("_known").isNull()).alias("unmatched_rows"),
+    return counts.join(names, "course_id").select(
+        "course_id", "course_name", "signups", "enrolled_students", "unmatched_rows"
     )
 
 
