@@ -66,17 +66,29 @@ def attach_group_aggregates(
     return join_back(df, df.groupBy(*by).agg(*aggs), by, "left")
 
 
-def keep_group_max(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def keep_group_max(
+    df: DataFrame, by: Sequence[str], value: str, few_groups: bool = False
+) -> DataFrame:
     """Keep every row whose ``value`` equals the largest ``value`` of its group.
 
-    Ties all survive.  Rows with a null ``value`` never win.  Planned as
+    Ties all survive.  Rows with a null ``value`` never win.  By default planned as
     ``rank() == 1``, which Spark turns into a per-task group limit before the
-    shuffle, so each task sends only its own leaders.
+    shuffle, so each task sends only its own leaders; suited to inputs that are
+    already aggregated.  With ``few_groups`` (raw rows, few groups, possibly many
+    ties at the top) the per-group maxima are aggregated and joined back with
+    :func:`join_back`, and every row is filtered where it lies.
     """
+    rows = df.filter(F.col(value).isNotNull())
+    if few_groups:
+        best = rows.groupBy(*by).agg(F.max(value).alias("_group_max"))
+        return (
+            join_back(rows, best, by, "inner")
+            .filter(F.col(value) == F.col("_group_max"))
+            .drop("_group_max")
+        )
     w = Window.partitionBy(*by).orderBy(F.col(value).desc())
     return (
-        df.filter(F.col(value).isNotNull())
-        .withColumn("_group_rank", F.rank().over(w))
+        rows.withColumn("_group_rank", F.rank().over(w))
         .filter(F.col("_group_rank") == 1)
         .drop("_group_rank")
     )

@@ -82,8 +82,12 @@ def salary_analytics(df: DataFrame) -> DataFrame:
 
 
 def sector_top_earners(df: DataFrame) -> DataFrame:
-    """Per sector, every employee with the sector's highest salary; ties kept."""
-    return keep_group_max(df, ["sector"], "salary").select(*EMPLOYEE_COLUMNS)
+    """Per sector, every employee with the sector's highest salary; ties kept.
+
+    Sectors are few, so the sector maxima are broadcast and the rows filtered in
+    place rather than gathered per sector.
+    """
+    return keep_group_max(df, ["sector"], "salary", few_groups=True).select(*EMPLOYEE_COLUMNS)
 
 
 def preview_by_name(df: DataFrame, n: int = 20) -> DataFrame:

@@ -121,12 +121,14 @@ def test_rank_by_value_equals_brute_force(spark, seed, buckets):
 def test_group_winners_equal_brute_force(spark, seed):
     rows = _random_groups(seed, 50)
     df = spark.createDataFrame(rows, "g STRING, v INT, id INT")
-    got = sorted(r.id for r in keep_group_max(df, ["g"], "v").collect())
     best = {}
     for g, v, _ in rows:
         if v is not None:
             best[g] = max(best.get(g, v), v)
-    assert got == sorted(i for g, v, i in rows if v is not None and v == best[g])
+    expected = sorted(i for g, v, i in rows if v is not None and v == best[g])
+    for few_groups in (False, True):
+        got = sorted(r.id for r in keep_group_max(df, ["g"], "v", few_groups).collect())
+        assert got == expected
     one = {r.g: r.id for r in keep_group_first(df, ["g"], "v", "id").collect()}
     for g in {r[0] for r in rows}:
         members = [(v, i) for h, v, i in rows if h == g]
