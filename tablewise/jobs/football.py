@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.jobs.concurrent import run_concurrently
+from tablewise.operators.partitioning import spread
 from tablewise.plans import football as plan
 from tablewise.session import job_folder
 from tablewise.sources.sinks import Run, write_table, written_counts
@@ -15,12 +16,19 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return validate_schema(read_table(spark, folder, "match_lines"), "match_lines")
 
 
+def _matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed matches; the header is looked up on the scan, parsing runs spread out."""
+    lines = _lines(spark, folder)
+    return plan.parse_matches(spread(lines), plan.header_text(lines))
+
+
 def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
     return plan.drop_header_lines(_lines(spark, folder))
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.reject_lines(_lines(spark, folder))
+    lines = _lines(spark, folder)
+    return plan.reject_lines(spread(lines), plan.header_text(lines))
 
 
 def parsed_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,14 +36,14 @@ def parsed_matches(spark: SparkSession, folder: str) -> DataFrame:
     lines = _lines(spark, folder)
     header = plan.header_text(lines)
     run = Run(spark, job_folder(spark, "match_lines_parse", folder))
-    write_table(plan.reject_lines(lines, header), run.path("rejected_lines"))
-    matches = write_table(plan.parse_matches(lines, header), run.path("matches"))
+    write_table(plan.reject_lines(spread(lines), header), run.path("rejected_lines"))
+    matches = write_table(plan.parse_matches(spread(lines), header), run.path("matches"))
     run.commit()
     return matches
 
 
 def top_scoring_teams(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return plan.top_scoring_teams(plan.parse_matches(_lines(spark, folder)), k)
+    return plan.top_scoring_teams(_matches(spark, folder), k)
 
 
 def tournament_year_stats(
@@ -45,23 +53,23 @@ def tournament_year_stats(
 
 
 def team_year_goals(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.team_year_goals(plan.parse_matches(_lines(spark, folder)))
+    return plan.team_year_goals(_matches(spark, folder))
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.head_to_head(plan.parse_matches(_lines(spark, folder)))
+    return plan.head_to_head(_matches(spark, folder))
 
 
 def tournament_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.tournament_leaders(plan.parse_matches(_lines(spark, folder)))
+    return plan.tournament_leaders(_matches(spark, folder))
 
 
 def year_team_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.year_team_rank(plan.team_year_goals(plan.parse_matches(_lines(spark, folder))))
+    return plan.year_team_rank(plan.team_year_goals(_matches(spark, folder)))
 
 
 def team_records(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.team_records(plan.parse_matches(_lines(spark, folder)))
+    return plan.team_records(_matches(spark, folder))
 
 
 class BadHeader(ValueError):
@@ -93,11 +101,11 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
         )
     }
     def matches() -> None:
-        parsed = write_table(plan.parse_matches(lines, found), paths["matches_parsed"])
+        parsed = write_table(plan.parse_matches(spread(lines), found), paths["matches_parsed"])
         write_table(plan.top_scoring_teams(parsed, 10), paths["top_scoring_teams"])
 
     def rejects() -> None:
-        write_table(plan.reject_lines(lines, found), paths["lines_rejected"])
+        write_table(plan.reject_lines(spread(lines), found), paths["lines_rejected"])
 
     def world_cup() -> None:
         write_table(

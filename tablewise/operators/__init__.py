@@ -15,6 +15,7 @@ from tablewise.operators.groups import (
 from tablewise.operators.joins import hot_keys, join_on, join_splitting_hot_keys
 from tablewise.operators.lines import drop_header, first_value, header_value, parse_delimited
 from tablewise.operators.ordering import first_and_last, preview, top_k
+from tablewise.operators.partitioning import spread
 from tablewise.operators.reshape import unpivot_pairs
 
 __all__ = [
@@ -36,6 +37,7 @@ __all__ = [
     "parse_delimited",
     "preview",
     "rank_by_value",
+    "spread",
     "top_k",
     "unpivot_pairs",
     "value_steps",

@@ -1,0 +1,21 @@
+"""Spreading inputs that arrive in too few partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over ``min_partitions`` tasks if the scan yields fewer.
+
+    A table stored as one unsplittable file (one Parquet row group, one compressed
+    text file) is read by a single task; costly per-row work such as parsing then
+    runs on one core.  Below the session's default parallelism the rows are
+    redistributed first; an input already split into enough partitions -- any large
+    table -- is returned unchanged, with no shuffle.  Checking the partition count
+    plans the scan but runs no job.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

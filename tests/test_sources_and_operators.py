@@ -212,3 +212,12 @@ def test_space_tokens_follow_java_split(spark):
     df = spark.createDataFrame([(t,) for t in samples], "v STRING")
     got = [r[0] for r in df.select(space_tokens("v")).collect()]
     assert got == [_java_space_split(t) for t in samples]
+
+
+def test_spread_only_redistributes_small_partition_counts(spark):
+    from tablewise.operators import spread
+
+    one = spark.range(100).coalesce(1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert spread(many, 4) is many
