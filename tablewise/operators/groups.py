@@ -124,32 +124,114 @@ def keep_group_first(
     )
 
 
+def _value_ranges(
+    hist: DataFrame, by: Sequence[str], value: str, buckets: int, null_bucket: int
+) -> DataFrame:
+    """Add ``_b``: the value range of each ``(by, value)`` row, ascending with value.
+
+    Each group's non-null values are cut at approximate quantiles into ``buckets``
+    ranges; ``_b`` counts the cut points below the value, so equal values always
+    share a range.  Null values get ``null_bucket``.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = hist.filter(F.col(value).isNotNull()).groupBy(*by).agg(
+        F.percentile_approx(value, probs, 1000).alias("_splits")
+    )
+    below = F.size(F.filter("_splits", lambda s: s < F.col(value)))
+    return (
+        join_null_safe(hist, splits, by, "left")
+        .withColumn(
+            "_b",
+            F.when(F.col(value).isNull(), F.lit(null_bucket))
+            .when(F.col("_splits").isNull(), F.lit(0))
+            .otherwise(below),
+        )
+        .drop("_splits")
+    )
+
+
+def _ranks_from_histogram(
+    hist: DataFrame, by: Sequence[str], value: str, name: str, descending: bool, buckets: int
+) -> DataFrame:
+    """``(by, value, name)``: 1 + rows (``_n``) of the group with a better value."""
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    upto = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not buckets or buckets <= 1:
+        return hist.select(
+            *by,
+            value,
+            (F.sum("_n").over(upto.partitionBy(*by).orderBy(order)) - F.col("_n") + 1)
+            .cast("int")
+            .alias(name),
+        )
+    # Nulls rank last: below every range when descending, above when ascending.
+    ranged = _value_ranges(hist, by, value, buckets, -1 if descending else buckets)
+    per_range = ranged.groupBy(*by, "_b").agg(F.sum("_n").alias("_bn"))
+    range_order = F.col("_b").desc() if descending else F.col("_b").asc()
+    offsets = per_range.select(
+        *by,
+        "_b",
+        (F.sum("_bn").over(upto.partitionBy(*by).orderBy(range_order)) - F.col("_bn")).alias(
+            "_off"
+        ),
+    )
+    local = ranged.select(
+        *by,
+        value,
+        "_b",
+        (F.sum("_n").over(upto.partitionBy(*by, "_b").orderBy(order)) - F.col("_n")).alias(
+            "_before"
+        ),
+    )
+    return join_null_safe(local, offsets, [*by, "_b"], "inner").select(
+        *by, value, (F.col("_off") + F.col("_before") + 1).cast("int").alias(name)
+    )
+
+
+def _next_values(hist: DataFrame, by: Sequence[str], value: str, buckets: int) -> DataFrame:
+    """``(by, value, _next)``: the next larger value of the group (nulls first)."""
+    up = Window.orderBy(F.col(value).asc())
+    if not buckets or buckets <= 1:
+        return hist.select(*by, value, F.lead(value).over(up.partitionBy(*by)).alias("_next"))
+    ranged = _value_ranges(hist, by, value, buckets, -1)
+    firsts = ranged.groupBy(*by, "_b").agg(F.min(value).alias("_first"))
+    following = firsts.select(
+        *by, "_b", F.lead("_first").over(Window.partitionBy(*by).orderBy("_b")).alias("_after")
+    )
+    local = ranged.select(
+        *by, value, "_b", F.lead(value).over(up.partitionBy(*by, "_b")).alias("_local_next")
+    )
+    return join_null_safe(local, following, [*by, "_b"], "inner").select(
+        *by, value, F.coalesce("_local_next", "_after").alias("_next")
+    )
+
+
 def value_steps(
-    df: DataFrame, by: Sequence[str], value: str, tiebreak: Sequence[str]
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    tiebreak: Sequence[str],
+    buckets: int = 0,
 ) -> DataFrame:
     """One row per distinct ``(by, value)``: the neighbours a row of that value needs.
 
     Columns: ``by``, ``value``, ``_n`` (rows), ``_last`` (the largest ``tiebreak``
     struct, i.e. the last row of the tie in ``(value, *tiebreak)`` order), ``_next``
     (the next larger value of the group) and ``_rank_desc`` (1 + rows of the group
-    with a larger value).  The windows run over distinct values, not raw rows.
+    with a larger value).  The windows run over distinct values, not raw rows; with
+    ``buckets`` > 1 each group's values are also cut into that many value ranges
+    handled by separate tasks (next values cross ranges through each range's
+    smallest value), for groups with very many distinct values.  Exact either way.
     """
-    per_value = df.groupBy(*by, value).agg(
+    hist = df.groupBy(*by, value).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.struct(*tiebreak)).alias("_last"),
     )
-    up = Window.partitionBy(*by).orderBy(F.col(value).asc())
-    down = Window.partitionBy(*by).orderBy(F.col(value).desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return per_value.select(
-        *by,
-        value,
-        "_n",
-        "_last",
-        F.lead(value).over(up).alias("_next"),
-        (F.sum("_n").over(down) - F.col("_n") + 1).cast("int").alias("_rank_desc"),
-    )
+    ranks = _ranks_from_histogram(hist, by, value, "_rank_desc", True, buckets)
+    nexts = _next_values(hist, by, value, buckets)
+    out = join_null_safe(hist, ranks, [*by, value], "inner")
+    out = join_null_safe(out, nexts, [*by, value], "inner")
+    return out.select(*by, value, "_n", "_last", "_next", "_rank_desc")
 
 
 def gap_expression(value: str, tiebreak: Sequence[str], default: float = 0.0) -> Column:
@@ -171,15 +253,17 @@ def with_gap_to_next(
     tiebreak: Sequence[str],
     name: str = "gap",
     default: float = 0.0,
+    buckets: int = 0,
 ) -> DataFrame:
     """Add ``name`` = value of the next row in ``(value, *tiebreak)`` order within the
     group, minus this row's value; ``default`` for the last row of the group.
 
     Equivalent to ``lead(value)`` over a window ordered by value and tiebreak, but
     computed from :func:`value_steps` and joined back, so a large group is never
-    sorted in one task.  ``tiebreak`` must make the order total.
+    sorted in one task.  ``tiebreak`` must make the order total; ``buckets`` as in
+    :func:`value_steps`.
     """
-    steps = value_steps(df, by, value, tiebreak).drop("_n", "_rank_desc")
+    steps = value_steps(df, by, value, tiebreak, buckets).drop("_n", "_rank_desc")
     return join_back(df, steps, [*by, value], "left").select(
         *df.columns, gap_expression(value, tiebreak, default).alias(name)
     )
@@ -200,52 +284,12 @@ def rank_by_value(
     Null group keys form groups of their own.
 
     Ranks are computed on the histogram of distinct ``(group, value)`` pairs, not on
-    raw rows, and joined back with :func:`join_back` (broadcast when small).  With ``buckets`` > 1 each group's values are further
-    cut into that many ranges at approximate quantiles, so a group with very many
-    distinct values is ranked by several tasks: a range's rank offset is the count of
-    all better ranges, and ties never straddle ranges.  The result is exact whatever
-    the quantiles are.
+    raw rows, and joined back with :func:`join_back` (broadcast when small).  With
+    ``buckets`` > 1 each group's values are further cut into that many ranges at
+    approximate quantiles, so a group with very many distinct values is ranked by
+    several tasks: a range's rank offset is the count of all better ranges, and ties
+    never straddle ranges.  The result is exact whatever the quantiles are.
     """
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if buckets and buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        splits = hist.filter(F.col(value).isNotNull()).groupBy(*by).agg(
-            F.percentile_approx(value, probs, 1000).alias("_splits")
-        )
-        if descending:
-            pos = F.size(F.filter("_splits", lambda s: s > F.col(value)))
-        else:
-            pos = F.size(F.filter("_splits", lambda s: s < F.col(value)))
-        hist = join_null_safe(hist, splits, by, "left").withColumn(
-            "_b",
-            F.when(F.col(value).isNull() | F.col("_splits").isNull(), F.lit(buckets)).otherwise(pos),
-        ).drop("_splits")
-        per_bucket = hist.groupBy(*by, "_b").agg(F.sum("_n").alias("_bn"))
-        offsets = per_bucket.select(
-            *by,
-            "_b",
-            (F.sum("_bn").over(Window.partitionBy(*by).orderBy("_b").rowsBetween(
-                Window.unboundedPreceding, Window.currentRow)) - F.col("_bn")).alias("_off"),
-        )
-        local = hist.select(
-            *by,
-            value,
-            "_b",
-            (F.sum("_n").over(upto.partitionBy(*by, "_b").orderBy(order)) - F.col("_n")).alias(
-                "_before"
-            ),
-        )
-        ranks = join_null_safe(local, offsets, [*by, "_b"], "inner").select(
-            *by, value, (F.col("_off") + F.col("_before") + 1).cast("int").alias(name)
-        )
-    else:
-        ranks = hist.select(
-            *by,
-            value,
-            (F.sum("_n").over(upto.partitionBy(*by).orderBy(order)) - F.col("_n") + 1)
-            .cast("int")
-            .alias(name),
-        )
+    ranks = _ranks_from_histogram(hist, by, value, name, descending, buckets)
     return join_back(df, ranks, [*by, value], "left")

@@ -25,10 +25,16 @@ from tablewise.operators.ordering import preview
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "birth_year", "school", "sector", "salary"]
 
+# Salary ranges per sector for the rank and gap windows: a sector with very many
+# distinct salaries is then handled by this many tasks (results stay exact).
+SALARY_RANGES = 16
+
 
 def salary_rank(df: DataFrame) -> DataFrame:
     """``salary_rank``: 1 + staff of the same sector with a strictly higher salary."""
-    return rank_by_value(df, ["sector"], "salary", name="salary_rank").select(
+    return rank_by_value(
+        df, ["sector"], "salary", name="salary_rank", buckets=SALARY_RANGES
+    ).select(
         *EMPLOYEE_COLUMNS, "salary_rank"
     )
 
@@ -55,7 +61,7 @@ def gap_to_next_salary(df: DataFrame) -> DataFrame:
     the next higher salary, so only one row per (sector, salary) needs a neighbour.
     """
     return with_gap_to_next(
-        df, ["sector"], "salary", _TIEBREAK, name="salary_gap"
+        df, ["sector"], "salary", _TIEBREAK, name="salary_gap", buckets=SALARY_RANGES
     ).select(*EMPLOYEE_COLUMNS, "salary_gap")
 
 
@@ -64,7 +70,7 @@ _TIEBREAK = ["name", "employee_id"]
 
 def salary_analytics(df: DataFrame) -> DataFrame:
     """All four added columns in one table; rank and gap share one aggregate."""
-    steps = value_steps(df, ["sector"], "salary", _TIEBREAK).withColumnRenamed(
+    steps = value_steps(df, ["sector"], "salary", _TIEBREAK, SALARY_RANGES).withColumnRenamed(
         "_rank_desc", "salary_rank"
     ).drop("_n")
     out = join_back(df, steps, ["sector", "salary"], "left")

@@ -221,3 +221,35 @@ def test_spread_only_redistributes_small_partition_counts(spark):
     assert spread(one, 4).rdd.getNumPartitions() == 4
     many = spark.range(100).repartition(6)
     assert spread(many, 4) is many
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_value_steps_equal_plain_windows(spark, seed, buckets):
+    from pyspark.sql import Window
+
+    from tablewise.operators import value_steps
+
+    rnd = random.Random(seed)
+    # made-up rows: one dense group with many distinct values, one small, nulls included
+    rows = [("dense", float(rnd.randint(0, 200)), i) for i in range(150)]
+    rows += [("small", rnd.choice([None, 1.0, 2.0]), 1000 + i) for i in range(8)]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE, id INT")
+    steps = {
+        (r.g, r.v): (r._n, r._last.id, r._next, r._rank_desc)
+        for r in value_steps(df, ["g"], "v", ["id"], buckets=buckets).collect()
+    }
+    distinct = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last"))
+    up = Window.partitionBy("g").orderBy(F.col("v").asc())
+    down = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    expected = {
+        (r.g, r.v): (r.n, r.last, r.nxt, r.rk)
+        for r in distinct.select(
+            "g", "v", "n", "last",
+            F.lead("v").over(up).alias("nxt"),
+            (F.sum("n").over(down) - F.col("n") + 1).cast("int").alias("rk"),
+        ).collect()
+    }
+    assert steps == expected
