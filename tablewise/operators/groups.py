@@ -124,6 +124,25 @@ def keep_group_first(
     )
 
 
+# Distinct values of one group that a single task ranks or orders; wider groups are
+# cut into value ranges.
+VALUES_PER_TASK = 1_000_000
+
+
+def _choose_ranges(hist: DataFrame, by: Sequence[str], buckets: int | None) -> tuple[DataFrame, int]:
+    """Settle the number of value ranges for a histogram of distinct (group, value).
+
+    ``None`` measures: the histogram is checkpointed (it is read by several branches)
+    and the widest group's count of distinct values decides -- no ranges while it
+    fits one task, else enough ranges of about ``VALUES_PER_TASK`` values each.
+    """
+    if buckets is not None:
+        return hist, buckets
+    hist = hist.checkpoint(eager=True)
+    widest = hist.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
+    return hist, 0 if widest <= VALUES_PER_TASK else -(-widest // VALUES_PER_TASK)
+
+
 def _value_ranges(
     hist: DataFrame, by: Sequence[str], value: str, buckets: int, null_bucket: int
 ) -> DataFrame:
@@ -211,7 +230,7 @@ def value_steps(
     by: Sequence[str],
     value: str,
     tiebreak: Sequence[str],
-    buckets: int = 0,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per distinct ``(by, value)``: the neighbours a row of that value needs.
 
@@ -221,12 +240,14 @@ def value_steps(
     with a larger value).  The windows run over distinct values, not raw rows; with
     ``buckets`` > 1 each group's values are also cut into that many value ranges
     handled by separate tasks (next values cross ranges through each range's
-    smallest value), for groups with very many distinct values.  Exact either way.
+    smallest value).  ``None`` chooses from the measured widest group (see
+    ``VALUES_PER_TASK``); 0 never cuts.  Exact either way.
     """
     hist = df.groupBy(*by, value).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.struct(*tiebreak)).alias("_last"),
     )
+    hist, buckets = _choose_ranges(hist, by, buckets)
     ranks = _ranks_from_histogram(hist, by, value, "_rank_desc", True, buckets)
     nexts = _next_values(hist, by, value, buckets)
     out = join_null_safe(hist, ranks, [*by, value], "inner")
@@ -253,7 +274,7 @@ def with_gap_to_next(
     tiebreak: Sequence[str],
     name: str = "gap",
     default: float = 0.0,
-    buckets: int = 0,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = value of the next row in ``(value, *tiebreak)`` order within the
     group, minus this row's value; ``default`` for the last row of the group.
@@ -275,7 +296,7 @@ def rank_by_value(
     value: str,
     name: str = "rank",
     descending: bool = True,
-    buckets: int = 0,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1 + the number of rows of the same group with a better ``value``.
 
@@ -289,7 +310,10 @@ def rank_by_value(
     approximate quantiles, so a group with very many distinct values is ranked by
     several tasks: a range's rank offset is the count of all better ranges, and ties
     never straddle ranges.  The result is exact whatever the quantiles are.
+    ``None`` chooses the number of ranges from the measured widest group; 0 never
+    cuts.
     """
     hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    hist, buckets = _choose_ranges(hist, by, buckets)
     ranks = _ranks_from_histogram(hist, by, value, name, descending, buckets)
     return join_back(df, ranks, [*by, value], "left")

@@ -259,14 +259,15 @@ def single_share_by_city(df: DataFrame, marital_status: int = 0) -> DataFrame:
     )
 
 
-def user_spend_rank(df: DataFrame, buckets: int = 64) -> DataFrame:
+def user_spend_rank(df: DataFrame, buckets: int | None = None) -> DataFrame:
     """Total spend per buyer and city category, ranked within the city category.
 
-    There are few city categories and many buyers, so the ranking cuts each
-    category's totals into ``buckets`` value ranges ranked in parallel (see
-    :func:`tablewise.operators.groups.rank_by_value`); ranks stay exact.  The totals
-    are read by several branches of that plan, so they are checkpointed first (written
-    once to the session's checkpoint folder) and the purchases are scanned once.
+    There are few city categories and possibly very many buyers, so the ranking
+    cuts a category with more distinct totals than one task should sort into value
+    ranges ranked in parallel (see :func:`tablewise.operators.groups.rank_by_value`;
+    ``buckets`` fixes their number); ranks stay exact.  The totals are read by
+    several branches of that plan, so they are checkpointed first (written once to
+    the session's checkpoint folder) and the purchases are scanned once.
     """
     totals = (
         df.groupBy("city_category", "user_id")

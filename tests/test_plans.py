@@ -108,7 +108,7 @@ def test_staff_ranks_do_not_window_raw_rows(spark, data_dir):
     employees = read_table(spark, f"{data_dir}/sf0.001", "employees")
     from tablewise.operators.groups import value_steps
 
-    steps = value_steps(employees, ["sector"], "salary", ["name", "employee_id"])
+    steps = value_steps(employees, ["sector"], "salary", ["name", "employee_id"], buckets=0)
     opt = steps._jdf.queryExecution().optimizedPlan().toString()
     # the windows run over the per-(sector, salary) aggregate
     assert "Aggregate" in opt.split("Window")[-1]

@@ -253,3 +253,16 @@ def test_value_steps_equal_plain_windows(spark, seed, buckets):
         ).collect()
     }
     assert steps == expected
+
+
+def test_value_ranges_are_chosen_from_the_widest_group(spark, monkeypatch):
+    from tablewise.operators import groups
+
+    rows = [("g", float(i % 37), i) for i in range(300)] + [("h", 1.0, 999)]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE, id INT")
+    plain = sorted(map(tuple, groups.rank_by_value(df, ["g"], "v", buckets=0).collect()))
+    monkeypatch.setattr(groups, "VALUES_PER_TASK", 10)  # 37 distinct values: 4 ranges
+    hist = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_n"))
+    assert groups._choose_ranges(hist, ["g"], None)[1] == 4
+    cut = sorted(map(tuple, groups.rank_by_value(df, ["g"], "v").collect()))
+    assert cut == plain
