@@ -2,7 +2,8 @@
 
 The source is the ``match_lines`` table of a folder, read as a stream of Parquet
 files.  The header is the line with the smallest ``line_id`` of the table when the
-job starts (one value, looked up once); every copy of it is dropped from the stream.
+job starts (one value, looked up once; the standard header while the table is still
+empty); every copy of it is dropped from the stream.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from tablewise.operators.lines import header_value
 from tablewise.operators.ordering import top_k
 from tablewise.operators.reshape import unpivot_pairs
-from tablewise.plans.football import PARSED_COLUMNS, classify_lines
+from tablewise.plans.football import MATCH_HEADER, PARSED_COLUMNS, classify_lines
 from tablewise.session import job_folder
-from tablewise.sources.tables import read_table, stream_table
+from tablewise.sources.tables import SCHEMAS, stream_table, table_path
 from tablewise.streaming.common import (
     append_files,
     current_totals,
@@ -32,10 +33,12 @@ PARSED_SCHEMA = (
 def _classified_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None
 ) -> DataFrame:
-    header = header_value(read_table(spark, folder, "match_lines"))
+    existing = spark.read.schema(SCHEMAS["match_lines"]).parquet(table_path(folder, "match_lines"))
+    # Before the first file arrives there is no first line yet; match-result files
+    # start with the standard header, so that is the header until then.
+    header = header_value(existing) or MATCH_HEADER
     lines = stream_table(spark, folder, "match_lines", max_files_per_trigger)
-    if header is not None:
-        lines = lines.filter(~F.col("value").eqNullSafe(F.lit(header)))
+    lines = lines.filter(~F.col("value").eqNullSafe(F.lit(header)))
     return classify_lines(lines)
 
 

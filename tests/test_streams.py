@@ -109,3 +109,16 @@ def test_totals_reader_compacts_many_batches(spark, scratch):
     ).write.parquet(f"{path}/batch-{6:012d}-test")
     again = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT", compact_after=3).collect()))
     assert again == [("a", 5), ("b", 7)]
+
+
+def test_ingest_started_before_any_file_arrives(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001"
+    files = _split_table(spark, src, "match_lines", f"{scratch}/all", 2)
+    live = f"{scratch}/live"
+    out = f"{scratch}/out"
+    os.makedirs(f"{live}/match_lines.parquet")
+    assert ingest_matches(spark, live, out).count() == 0
+    _stage(f"{scratch}/all/match_lines.parquet", files, f"{live}/match_lines.parquet")
+    final = ingest_matches(spark, live, out)
+    expected = football.parse_matches(read_table(spark, src, "match_lines"))
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
