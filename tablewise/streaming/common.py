@@ -45,8 +45,16 @@ def append_files(
     )
 
 
+# State store providers that a stateful stream can be started with.
+STATE_STORES = {
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "memory": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+}
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def publish_updates(
-    totals: DataFrame, path: str, checkpoint: str, name: str
+    totals: DataFrame, path: str, checkpoint: str, name: str, state_store: str | None = None
 ) -> StreamingQuery:
     """Keep running aggregates in the checkpointed state store and publish, after
     every micro-batch, the rows whose totals changed.
@@ -69,14 +77,21 @@ def publish_updates(
             "errorifexists"
         ).parquet(folder)
 
-    return (
+    writer = (
         totals.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
         .outputMode("update")
         .foreachBatch(write)
         .trigger(availableNow=True)
-        .start()
     )
+    if state_store is None:
+        return writer.start()
+    before = spark.conf.get(_PROVIDER_CONF)
+    spark.conf.set(_PROVIDER_CONF, STATE_STORES[state_store])
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_PROVIDER_CONF, before)
 
 
 def published_batches(spark: SparkSession, path: str, prefix: str = "batch") -> dict[int, str]:

@@ -73,6 +73,7 @@ def stream_top_scoring_teams(
     k: int = 10,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_store: str | None = None,
 ) -> DataFrame:
     """Running goal totals per team over streamed match lines; returns the top ``k``.
 
@@ -93,7 +94,9 @@ def stream_top_scoring_teams(
         .agg(F.sum("goals").cast("bigint").alias("total_goals"))
     )
     path = f"{out}/team_totals"
-    run_until_caught_up(publish_updates(totals, path, f"{out}/_checkpoints/totals", "team_totals"))
+    run_until_caught_up(
+        publish_updates(totals, path, f"{out}/_checkpoints/totals", "team_totals", state_store)
+    )
     current = current_totals(
         spark, path, ["team"], ["total_goals"], "team STRING, total_goals BIGINT"
     )

@@ -16,6 +16,7 @@ def stream_word_counts(
     folder: str,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_store: str | None = None,
 ) -> DataFrame:
     """Running token counts over streamed note lines; returns ``word, n``.
 
@@ -31,5 +32,7 @@ def stream_word_counts(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     path = f"{out}/word_counts"
-    run_until_caught_up(publish_updates(counts, path, f"{out}/_checkpoints/words", "word_counts"))
+    run_until_caught_up(
+        publish_updates(counts, path, f"{out}/_checkpoints/words", "word_counts", state_store)
+    )
     return current_totals(spark, path, ["word"], ["n"], "word STRING, n BIGINT")

@@ -122,3 +122,11 @@ def test_ingest_started_before_any_file_arrives(spark, data_dir, scratch):
     final = ingest_matches(spark, live, out)
     expected = football.parse_matches(read_table(spark, src, "match_lines"))
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
+def test_word_counts_stream_on_rocksdb_state(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001"
+    got = stream_word_counts(spark, src, out=f"{scratch}/out", state_store="rocksdb")
+    expected = notes.word_counts(read_table(spark, src, "note_lines"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
