@@ -16,13 +16,15 @@ def stream_word_counts(
     folder: str,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
-    state_store: str | None = None,
+    state_store: str | None = "rocksdb",
 ) -> DataFrame:
     """Running token counts over streamed note lines; returns ``word, n``.
 
     Tokens are those of :func:`tablewise.functions.strings.space_tokens`.  Counts
     live in the checkpointed state store and each micro-batch publishes the changed
-    counts below ``<out>/word_counts``.
+    counts below ``<out>/word_counts``.  The vocabulary grows with the text (junk and
+    rare tokens included), so the state lives in RocksDB by default rather than on
+    the executors' heap.
     """
     out = out or job_folder(spark, "text_word_counts_stream", folder)
     lines = stream_table(spark, folder, "note_lines", max_files_per_trigger)
