@@ -109,3 +109,15 @@ def test_command_line_runner_writes_a_result(spark, data_dir, scratch):
 
     assert main(["football-top-scorers", f"{data_dir}/sf0.001", "--out", f"{scratch}/top"]) == 0
     assert spark.read.parquet(f"{scratch}/top").count() == 10
+
+
+def test_concurrent_steps_return_in_order_and_raise_failures():
+    from tablewise.jobs.concurrent import run_concurrently
+
+    assert run_concurrently(lambda: 1, lambda: 2, lambda: 3) == [1, 2, 3]
+
+    def fail():
+        raise ValueError("step failed")
+
+    with pytest.raises(ValueError, match="step failed"):
+        run_concurrently(lambda: 1, fail)
