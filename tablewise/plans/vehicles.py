@@ -7,6 +7,8 @@ of their own.  Repeated rows are counted each time unless deduplicated first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,21 @@ def raw_line(columns: list[str] = REGISTRATION_COLUMNS) -> Column:
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
 
+def line_contains(needle: str, columns: list[str] = REGISTRATION_COLUMNS) -> Column:
+    """Whether the row's raw line (see :func:`raw_line`) contains ``needle``.
+
+    Without a comma in the needle, an occurrence lies inside one field, so each
+    field is tested on its own and the line is never built; a needle with a comma
+    may span fields and is tested against the rendered line.
+    """
+    if "," in needle:
+        return raw_line(columns).contains(needle)
+    return reduce(
+        lambda a, b: a | b,
+        [F.coalesce(F.col(c).cast("string"), F.lit("")).contains(needle) for c in columns],
+    )
+
+
 def top_cities_by_substring(df: DataFrame, needle: str = "BMW", k: int = 5) -> DataFrame:
     """The ``k`` cities with most rows whose raw line contains ``needle`` anywhere.
 
@@ -31,7 +48,7 @@ def top_cities_by_substring(df: DataFrame, needle: str = "BMW", k: int = 5) -> D
     as the empty string.  Ties by city name.
     """
     counts = (
-        df.filter(raw_line().contains(needle))
+        df.filter(line_contains(needle))
         .groupBy(F.coalesce(F.col("city"), F.lit("")).alias("city"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

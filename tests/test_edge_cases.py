@@ -304,3 +304,11 @@ def test_hot_key_joins_equal_plain_joins(spark, data_dir):
     a = enrolment.course_counts(students, skewed)
     b = enrolment.course_counts(students, skewed, hot_key_rows=2)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_substring_may_span_fields_of_the_raw_line(spark):
+    df = _vehicles(spark, [{"city": "X", "county": "AB"}, {"city": "Y", "county": "A"}])
+    # the raw line is "V0,AB,X,WA,..." so "B,X" spans the county and city fields
+    assert [tuple(r) for r in vehicles.top_cities_by_substring(df, "B,X").collect()] == [("X", 1)]
+    per_field = [tuple(r) for r in vehicles.top_cities_by_substring(df, "A").collect()]
+    assert per_field == [("X", 1), ("Y", 1)]
