@@ -12,6 +12,7 @@ The package is layered:
 * ``jobs``      -- entry points that take ``(spark, folder)``, load the tables from that
   folder, run a plan and, for the ``*_run`` jobs, write their outputs.
 * ``streaming`` -- Structured Streaming versions of the ingestion and running totals.
+* ``cli``       -- ``python -m tablewise JOB FOLDER``: run a job from the command line.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "jobs", "streaming"]
