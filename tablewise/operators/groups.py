@@ -243,10 +243,21 @@ def value_steps(
     smallest value).  ``None`` chooses from the measured widest group (see
     ``VALUES_PER_TASK``); 0 never cuts.  Exact either way.
     """
-    hist = df.groupBy(*by, value).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct(*tiebreak)).alias("_last"),
-    )
+    if len(tiebreak) > 1:
+        # Raw rows go through hash aggregation only: the largest last tiebreak per
+        # (group, value, other tiebreaks), then the struct maximum over those rows.
+        *first, last = tiebreak
+        pre = df.groupBy(*by, value, *first).agg(
+            F.count(F.lit(1)).alias("_k"), F.max(last).alias(last)
+        )
+        hist = pre.groupBy(*by, value).agg(
+            F.sum("_k").alias("_n"), F.max(F.struct(*tiebreak)).alias("_last")
+        )
+    else:
+        hist = df.groupBy(*by, value).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max(F.struct(*tiebreak)).alias("_last"),
+        )
     hist, buckets = _choose_ranges(hist, by, buckets)
     ranks = _ranks_from_histogram(hist, by, value, "_rank_desc", True, buckets)
     nexts = _next_values(hist, by, value, buckets)

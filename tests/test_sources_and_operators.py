@@ -266,3 +266,16 @@ def test_value_ranges_are_chosen_from_the_widest_group(spark, monkeypatch):
     assert groups._choose_ranges(hist, ["g"], None)[1] == 4
     cut = sorted(map(tuple, groups.rank_by_value(df, ["g"], "v").collect()))
     assert cut == plain
+
+
+def test_value_steps_with_two_tiebreaks(spark):
+    from tablewise.operators import value_steps
+
+    # made-up rows: ties on the value and on the first tiebreak
+    rows = [("g", 10.0, "b", 1), ("g", 10.0, "b", 7), ("g", 10.0, "a", 9), ("g", 20.0, "a", 2)]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE, name STRING, id INT")
+    got = {
+        r.v: (r._n, tuple(r._last), r._next, r._rank_desc)
+        for r in value_steps(df, ["g"], "v", ["name", "id"]).collect()
+    }
+    assert got == {10.0: (3, ("b", 7), 20.0, 2), 20.0: (1, ("a", 2), None, 1)}
