@@ -58,11 +58,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the written table.
 
     The path must not exist (fresh run folders guarantee that).  The returned
-    DataFrame reads the written files, so later steps start from storage instead of
-    recomputing the plan's lineage.
+    DataFrame reads the written files with the known schema (no footer inference),
+    so later steps start from storage instead of recomputing the plan's lineage.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def written_counts(
