@@ -121,3 +121,17 @@ def test_concurrent_steps_return_in_order_and_raise_failures():
 
     with pytest.raises(ValueError, match="step failed"):
         run_concurrently(lambda: 1, fail)
+
+
+def test_approximate_results_have_their_declared_types(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    buyers = retail.distinct_buyers_approx(spark, folder)
+    medians = retail.purchase_median_approx(spark, folder)
+    assert [(f.name, f.dataType.simpleString()) for f in buyers.schema.fields] == [
+        ("product_category", "int"),
+        ("approx_buyers", "bigint"),
+    ]
+    assert [(f.name, f.dataType.simpleString()) for f in medians.schema.fields] == [
+        ("age", "string"),
+        ("median_purchase", "int"),
+    ]
