@@ -99,3 +99,14 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> str:
+    """Write one file at a new ``path`` on any file system Spark can reach."""
+    hpath, fs = _filesystem(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(data)
+    finally:
+        out.close()
+    return path
