@@ -36,6 +36,11 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def drop(self, name: str) -> None:
+        """Delete a table that this run wrote and no longer needs."""
+        hpath, fs = _filesystem(self.spark, self.path(name))
+        fs.delete(hpath, True)
+
     def commit(self) -> None:
         """Record the run as complete; call after every table is written."""
         self.spark.createDataFrame([(self.run_id,)], "value STRING").coalesce(1).write.text(
