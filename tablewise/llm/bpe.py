@@ -367,12 +367,14 @@ def tokenized_documents(
     return token_digests(read_table(spark, folder, "documents"), Codec(spark, tokenizer))
 
 
-def token_digests(docs: DataFrame, codec: Codec) -> DataFrame:
-    """``doc_id`` with the token count and the digests of ids and decoded text."""
+def token_digests(docs: DataFrame, codec: Codec, keep_ids: bool = False) -> DataFrame:
+    """``doc_id`` with the token count and the digests of ids and decoded text, and with
+    ``keep_ids`` the ids themselves."""
     encoded = codec.encode(docs.select("doc_id", "text")).select("doc_id", "ids")
     return codec.decode(encoded).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         sha256(F.col("text")).alias("decoded_sha256"),
+        *(["ids"] if keep_ids else []),
     )
