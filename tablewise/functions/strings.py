@@ -67,7 +67,7 @@ def space_tokens(c: ColumnOrName) -> Column:
     text = _col(c)
     return (
         F.when(text == "", F.array(F.lit("")))
-        .when(text.rlike("^ +$"), F.array().cast("array<string>"))
+        .when(F.rtrim(text) == "", F.array().cast("array<string>"))
         .otherwise(F.split(F.rtrim(text), " ", -1))
     )
 
@@ -75,8 +75,8 @@ def space_tokens(c: ColumnOrName) -> Column:
 def csv_fields(c: ColumnOrName, names: list[str]) -> Column:
     """Parse one CSV line into a struct of string fields named ``names``.
 
-    Double-quoted fields are honoured (a quoted comma stays inside its field), missing
-    trailing fields are null and extra fields are ignored.
+    Double-quoted fields are honoured (a quoted comma stays inside its field, a doubled
+    quote is one quote), missing trailing fields are null and extra fields are ignored.
     """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_csv(_col(c), ddl, {"mode": "PERMISSIVE"})
+    return F.from_csv(_col(c), ddl, {"mode": "PERMISSIVE", "escape": '"'})

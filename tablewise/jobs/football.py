@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.jobs.concurrent import run_concurrently
-from tablewise.operators.partitioning import spread
 from tablewise.plans import football as plan
 from tablewise.session import job_folder
 from tablewise.sources.sinks import Run, write_table, written_counts
@@ -17,9 +16,15 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed matches; the header is looked up on the scan, parsing runs spread out."""
     lines = _lines(spark, folder)
-    return plan.parse_matches(spread(lines), plan.header_text(lines))
+    return plan.parse_matches(lines, plan.header_text(lines))
+
+
+def _parsed_once(lines: DataFrame, header: str | None, run: Run) -> tuple[DataFrame, DataFrame]:
+    """Matches and rejected lines, both read from one written table of parsed lines."""
+    classified = plan.classify_lines(plan.drop_header_lines(lines, header))
+    table = write_table(classified, run.path("work_classified_lines"))
+    return plan.kept_matches(table), plan.rejected(table)
 
 
 def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +33,7 @@ def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = _lines(spark, folder)
-    return plan.reject_lines(spread(lines), plan.header_text(lines))
+    return plan.reject_lines(lines, plan.header_text(lines))
 
 
 def parsed_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +41,9 @@ def parsed_matches(spark: SparkSession, folder: str) -> DataFrame:
     lines = _lines(spark, folder)
     header = plan.header_text(lines)
     run = Run(spark, job_folder(spark, "match_lines_parse", folder))
-    write_table(plan.reject_lines(spread(lines), header), run.path("rejected_lines"))
-    matches = write_table(plan.parse_matches(spread(lines), header), run.path("matches"))
+    parsed, rejected = _parsed_once(lines, header, run)
+    write_table(rejected, run.path("rejected_lines"))
+    matches = write_table(parsed, run.path("matches"))
     run.commit()
     return matches
 
@@ -100,18 +106,18 @@ def results_run(spark: SparkSession, folder: str) -> DataFrame:
             "world_cup_year_stats",
         )
     }
+
     def matches() -> None:
-        parsed = write_table(plan.parse_matches(spread(lines), found), paths["matches_parsed"])
+        kept, rejected = _parsed_once(lines, found, run)
+        write_table(rejected, paths["lines_rejected"])
+        parsed = write_table(kept, paths["matches_parsed"])
         write_table(plan.top_scoring_teams(parsed, 10), paths["top_scoring_teams"])
 
-    def rejects() -> None:
-        write_table(plan.reject_lines(spread(lines), found), paths["lines_rejected"])
-
     def world_cup() -> None:
         write_table(
             plan.tournament_year_stats(lines, header=found), paths["world_cup_year_stats"]
         )
 
-    run_concurrently(matches, rejects, world_cup)
+    run_concurrently(matches, world_cup)
     run.commit()
     return written_counts(spark, paths)

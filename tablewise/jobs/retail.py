@@ -138,7 +138,8 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
     def products() -> None:
         counts = write_table(plan.occupation_product_counts(df), paths["occupation_product_counts"])
         top_product = write_table(plan.top_product_from_counts(counts), paths["top_product"])
-        write_table(plan.relabel_gender(top_product), paths["top_product_labelled"])
+        ordered = top_product.orderBy("occupation", "gender", "product_id")
+        write_table(plan.relabel_gender(ordered), paths["top_product_labelled"])
         top_category = write_table(plan.top_category(df), paths["top_category"])
         write_table(
             plan.pair_category_and_product(top_category, top_product),

@@ -12,10 +12,9 @@ from tablewise.operators.groups import (
     value_steps,
     with_gap_to_next,
 )
-from tablewise.operators.joins import hot_keys, join_on, join_splitting_hot_keys
+from tablewise.operators.joins import join_many_to_one_side, join_on
 from tablewise.operators.lines import drop_header, first_value, header_value, parse_delimited
 from tablewise.operators.ordering import first_and_last, preview, top_k
-from tablewise.operators.partitioning import spread
 from tablewise.operators.reshape import unpivot_pairs
 
 __all__ = [
@@ -27,17 +26,15 @@ __all__ = [
     "first_value",
     "gap_expression",
     "header_value",
-    "hot_keys",
     "join_back",
     "join_on",
     "join_null_safe",
-    "join_splitting_hot_keys",
+    "join_many_to_one_side",
     "keep_group_first",
     "keep_group_max",
     "parse_delimited",
     "preview",
     "rank_by_value",
-    "spread",
     "top_k",
     "unpivot_pairs",
     "value_steps",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.sources.sinks import stored
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,28 +32,14 @@ def join_null_safe(
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-# Largest aggregate (in rows) that join_back broadcasts; beyond it, a shuffle join.
-BROADCAST_ROWS = 1_000_000
-
-
-def join_back(
-    df: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def join_back(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join an aggregate of ``df`` back to ``df`` on ``keys`` (null-safe).
 
-    The aggregate is checkpointed first (written once to the session's checkpoint
-    folder) and its rows counted.  Up to ``broadcast_rows`` it is broadcast, so the
-    large side is neither shuffled nor gathered by a hot key; above that it is an
-    ordinary shuffle join, where adaptive execution splits skewed partitions.
+    The aggregate is written to the shared folder and read back, so Spark knows its bytes:
+    it broadcasts a small one, which leaves the large side where it is, and shuffles a
+    large one, splitting skewed partitions.
     """
-    small = small.checkpoint(eager=True)
-    if small.count() <= broadcast_rows:
-        small = F.broadcast(small)
-    return join_null_safe(df, small, keys, how)
+    return join_null_safe(df, stored(small, "aggregate"), keys, how)
 
 
 def attach_group_aggregates(
@@ -124,124 +111,52 @@ def keep_group_first(
     )
 
 
-# Distinct values of one group that a single task ranks or orders; wider groups are
-# cut into value ranges.
-VALUES_PER_TASK = 1_000_000
-
+def _neighbours(hist: DataFrame, by: Sequence[str], value: str, descending: bool) -> DataFrame:
+    """Add ``_before`` and ``_previous`` to a table of distinct ``(by, value)`` with counts
+    ``_n``: the rows of the group that come earlier in value order, nulls last, and the value
+    that comes right before.
 
-def _choose_ranges(hist: DataFrame, by: Sequence[str], buckets: int | None) -> tuple[DataFrame, int]:
-    """Settle the number of value ranges for a histogram of distinct (group, value).
-
-    ``None`` measures: the histogram is checkpointed (it is read by several branches)
-    and the widest group's count of distinct values decides -- no ranges while it
-    fits one task, else enough ranges of about ``VALUES_PER_TASK`` values each.
+    The table is range-partitioned by group and value and stored with its partition
+    numbers.  Each part is then counted by itself, and what the group's earlier parts hold is
+    added, so a group of any width is spread over as many tasks as it needs.
     """
-    if buckets is not None:
-        return hist, buckets
-    hist = hist.checkpoint(eager=True)
-    widest = hist.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
-    return hist, 0 if widest <= VALUES_PER_TASK else -(-widest // VALUES_PER_TASK)
-
-
-def _value_ranges(
-    hist: DataFrame, by: Sequence[str], value: str, buckets: int, null_bucket: int
-) -> DataFrame:
-    """Add ``_b``: the value range of each ``(by, value)`` row, ascending with value.
-
-    Each group's non-null values are cut at approximate quantiles into ``buckets``
-    ranges; ``_b`` counts the cut points below the value, so equal values always
-    share a range.  Null values get ``null_bucket``.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = hist.filter(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.percentile_approx(value, probs, 1000).alias("_splits")
-    )
-    below = F.size(F.filter("_splits", lambda s: s < F.col(value)))
-    return (
-        join_null_safe(hist, splits, by, "left")
-        .withColumn(
-            "_b",
-            F.when(F.col(value).isNull(), F.lit(null_bucket))
-            .when(F.col("_splits").isNull(), F.lit(0))
-            .otherwise(below),
-        )
-        .drop("_splits")
-    )
-
-
-def _ranks_from_histogram(
-    hist: DataFrame, by: Sequence[str], value: str, name: str, descending: bool, buckets: int
-) -> DataFrame:
-    """``(by, value, name)``: 1 + rows (``_n``) of the group with a better value."""
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    upto = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if not buckets or buckets <= 1:
-        return hist.select(
-            *by,
-            value,
-            (F.sum("_n").over(upto.partitionBy(*by).orderBy(order)) - F.col("_n") + 1)
-            .cast("int")
-            .alias(name),
-        )
-    # Nulls rank last: below every range when descending, above when ascending.
-    ranged = _value_ranges(hist, by, value, buckets, -1 if descending else buckets)
-    per_range = ranged.groupBy(*by, "_b").agg(F.sum("_n").alias("_bn"))
-    range_order = F.col("_b").desc() if descending else F.col("_b").asc()
-    offsets = per_range.select(
-        *by,
-        "_b",
-        (F.sum("_bn").over(upto.partitionBy(*by).orderBy(range_order)) - F.col("_bn")).alias(
-            "_off"
+    parts = stored(
+        hist.repartitionByRange(*[F.col(k).asc() for k in by], order).withColumn(
+            "_part", F.spark_partition_id()
         ),
+        "histogram",
     )
-    local = ranged.select(
+    last = F.min(value) if descending else F.max(value)
+    per_part = parts.groupBy(*by, "_part").agg(F.sum("_n").alias("_rows"), last.alias("_last_value"))
+    earlier = Window.partitionBy(*by).orderBy("_part")
+    offsets = per_part.select(
         *by,
-        value,
-        "_b",
-        (F.sum("_n").over(upto.partitionBy(*by, "_b").orderBy(order)) - F.col("_n")).alias(
-            "_before"
-        ),
+        "_part",
+        (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_offset"),
+        F.lag("_last_value").over(earlier).alias("_last_value"),
     )
-    return join_null_safe(local, offsets, [*by, "_b"], "inner").select(
-        *by, value, (F.col("_off") + F.col("_before") + 1).cast("int").alias(name)
+    inside = Window.partitionBy(*by, "_part").orderBy(order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parts.withColumn("_local", F.sum("_n").over(upto) - F.col("_n")).withColumn(
+        "_lag", F.lag(value).over(inside)
     )
-
-
-def _next_values(hist: DataFrame, by: Sequence[str], value: str, buckets: int) -> DataFrame:
-    """``(by, value, _next)``: the next larger value of the group (nulls first)."""
-    up = Window.orderBy(F.col(value).asc())
-    if not buckets or buckets <= 1:
-        return hist.select(*by, value, F.lead(value).over(up.partitionBy(*by)).alias("_next"))
-    ranged = _value_ranges(hist, by, value, buckets, -1)
-    firsts = ranged.groupBy(*by, "_b").agg(F.min(value).alias("_first"))
-    following = firsts.select(
-        *by, "_b", F.lead("_first").over(Window.partitionBy(*by).orderBy("_b")).alias("_after")
-    )
-    local = ranged.select(
-        *by, value, "_b", F.lead(value).over(up.partitionBy(*by, "_b")).alias("_local_next")
-    )
-    return join_null_safe(local, following, [*by, "_b"], "inner").select(
-        *by, value, F.coalesce("_local_next", "_after").alias("_next")
+    return join_null_safe(local, offsets, [*by, "_part"]).select(
+        *hist.columns,
+        (F.col("_offset") + F.col("_local")).alias("_before"),
+        F.coalesce("_lag", "_last_value").alias("_previous"),
     )
 
 
 def value_steps(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    tiebreak: Sequence[str],
-    buckets: int | None = None,
+    df: DataFrame, by: Sequence[str], value: str, tiebreak: Sequence[str]
 ) -> DataFrame:
     """One row per distinct ``(by, value)``: the neighbours a row of that value needs.
 
     Columns: ``by``, ``value``, ``_n`` (rows), ``_last`` (the largest ``tiebreak``
     struct, i.e. the last row of the tie in ``(value, *tiebreak)`` order), ``_next``
     (the next larger value of the group) and ``_rank_desc`` (1 + rows of the group
-    with a larger value).  The windows run over distinct values, not raw rows; with
-    ``buckets`` > 1 each group's values are also cut into that many value ranges
-    handled by separate tasks (next values cross ranges through each range's
-    smallest value).  ``None`` chooses from the measured widest group (see
-    ``VALUES_PER_TASK``); 0 never cuts.  Exact either way.
+    with a larger value).  Computed over distinct values, not raw rows.
     """
     if len(tiebreak) > 1:
         # Raw rows go through hash aggregation only: the largest last tiebreak per
@@ -258,12 +173,14 @@ def value_steps(
             F.count(F.lit(1)).alias("_n"),
             F.max(F.struct(*tiebreak)).alias("_last"),
         )
-    hist, buckets = _choose_ranges(hist, by, buckets)
-    ranks = _ranks_from_histogram(hist, by, value, "_rank_desc", True, buckets)
-    nexts = _next_values(hist, by, value, buckets)
-    out = join_null_safe(hist, ranks, [*by, value], "inner")
-    out = join_null_safe(out, nexts, [*by, value], "inner")
-    return out.select(*by, value, "_n", "_last", "_next", "_rank_desc")
+    return _neighbours(hist, by, value, True).select(
+        *by,
+        value,
+        "_n",
+        "_last",
+        F.col("_previous").alias("_next"),
+        (F.col("_before") + 1).cast("int").alias("_rank_desc"),
+    )
 
 
 def gap_expression(value: str, tiebreak: Sequence[str], default: float = 0.0) -> Column:
@@ -285,29 +202,22 @@ def with_gap_to_next(
     tiebreak: Sequence[str],
     name: str = "gap",
     default: float = 0.0,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = value of the next row in ``(value, *tiebreak)`` order within the
     group, minus this row's value; ``default`` for the last row of the group.
 
     Equivalent to ``lead(value)`` over a window ordered by value and tiebreak, but
     computed from :func:`value_steps` and joined back, so a large group is never
-    sorted in one task.  ``tiebreak`` must make the order total; ``buckets`` as in
-    :func:`value_steps`.
+    sorted in one task.  ``tiebreak`` must make the order total.
     """
-    steps = value_steps(df, by, value, tiebreak, buckets).drop("_n", "_rank_desc")
+    steps = value_steps(df, by, value, tiebreak).drop("_n", "_rank_desc")
     return join_back(df, steps, [*by, value], "left").select(
         *df.columns, gap_expression(value, tiebreak, default).alias(name)
     )
 
 
 def rank_by_value(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    name: str = "rank",
-    descending: bool = True,
-    buckets: int | None = None,
+    df: DataFrame, by: Sequence[str], value: str, name: str = "rank", descending: bool = True
 ) -> DataFrame:
     """Add ``name`` = 1 + the number of rows of the same group with a better ``value``.
 
@@ -316,15 +226,10 @@ def rank_by_value(
     Null group keys form groups of their own.
 
     Ranks are computed on the histogram of distinct ``(group, value)`` pairs, not on
-    raw rows, and joined back with :func:`join_back` (broadcast when small).  With
-    ``buckets`` > 1 each group's values are further cut into that many ranges at
-    approximate quantiles, so a group with very many distinct values is ranked by
-    several tasks: a range's rank offset is the count of all better ranges, and ties
-    never straddle ranges.  The result is exact whatever the quantiles are.
-    ``None`` chooses the number of ranges from the measured widest group; 0 never
-    cuts.
+    raw rows, in parallel ranges of values, and joined back with :func:`join_back`.
     """
     hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    hist, buckets = _choose_ranges(hist, by, buckets)
-    ranks = _ranks_from_histogram(hist, by, value, name, descending, buckets)
+    ranks = _neighbours(hist, by, value, descending).select(
+        *by, value, (F.col("_before") + 1).cast("int").alias(name)
+    )
     return join_back(df, ranks, [*by, value], "left")

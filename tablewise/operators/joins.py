@@ -1,11 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Hash-partitioned joins send every row of a key to one task.  Adaptive execution can
-split a skewed partition for inner joins and for the preserved side of an outer join,
-but not for the other side.  :func:`join_splitting_hot_keys` handles any join type:
-it finds the keys with very many rows on one side, spreads those rows over several
-salt buckets, and copies only the other side's rows of the same keys into every
-bucket.
+Adaptive execution splits a skewed partition for inner joins and for the preserved side of
+an outer join, but not for the other side.  :func:`join_many_to_one_side` therefore never
+preserves the side with few rows in the same join that the skewed side takes part in.
 """
 
 from __future__ import annotations
@@ -21,66 +18,17 @@ def join_on(
     return left.join(right, left[left_key] == right[right_key], how)
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
-    """Keys of ``df`` with at least ``min_rows`` rows, the largest ``max_keys`` of them.
+def join_many_to_one_side(one: DataFrame, many: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``one.join(many, key, how)`` where a key may have very many rows in ``many``.
 
-    One grouped count (combined in the map tasks), then a bounded top-k; at most
-    ``max_keys`` values reach the driver.  Null keys are never hot: they never match.
+    ``how`` is inner, left, right or full.  The rows of ``one`` that match nothing come from
+    an anti join with the distinct keys of ``many``, which are combined before any shuffle.
     """
-    rows = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= min_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_keys)
-        .collect()
+    if how in ("inner", "right"):
+        return one.join(many, key, how)
+    alone = one.join(many.select(key).distinct(), key, "left_anti").select(
+        *one.columns,
+        *[F.lit(None).cast(many.schema[c].dataType).alias(c) for c in many.columns if c != key],
     )
-    return [r[key] for r in rows]
-
-
-def join_splitting_hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot_side: str = "right",
-    buckets: int = 32,
-    min_rows: int = 1_000_000,
-    max_keys: int = 10_000,
-    hot: list | None = None,
-) -> DataFrame:
-    """``left.join(right, key, how)`` with the hot keys of ``hot_side`` split.
-
-    Rows of a hot key on ``hot_side`` get a salt in ``[0, buckets)`` from a hash of
-    their row id; rows of that key on the other side are copied once per salt.  Every
-    hot-side row meets each other-side row of its key exactly once.  A copy that met
-    nothing in its bucket is dropped: the key is hot, so the original row matched in
-    some bucket.  The result equals the plain join for inner, left, right and full
-    joins.  Without hot keys it is the plain join.  Keys below ``min_rows`` are left
-    to the plain shuffle (and to adaptive skew handling).  ``hot`` passes a key list
-    found earlier (by :func:`hot_keys`) when several joins share the same side.
-    """
-    many, one = (right, left) if hot_side == "right" else (left, right)
-    if hot is None:
-        hot = hot_keys(many, key, min_rows, max_keys)
-    if not hot:
-        return left.join(right, key, how)
-    is_hot = F.col(key).isin(hot)
-    many_salted = many.withColumn(
-        "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
-        .otherwise(F.lit(0))
-        .cast("long"),
-    ).withColumn("_hot_side_row", F.lit(True))
-    one_salted = one.withColumn(
-        "_salt",
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-            .otherwise(F.array(F.lit(0).cast("long")))
-        ),
-    )
-    pair = (one_salted, many_salted) if hot_side == "right" else (many_salted, one_salted)
-    joined = pair[0].join(pair[1], [key, "_salt"], how)
-    spare_copy = F.col(key).isin(hot) & F.col("_hot_side_row").isNull()
-    return joined.filter(~F.coalesce(spare_copy, F.lit(False))).drop("_salt", "_hot_side_row")
+    matched = one.join(many, key, "inner" if how == "left" else "right")
+    return matched.unionByName(alone)

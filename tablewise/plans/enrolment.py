@@ -10,40 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import hot_keys, join_on, join_splitting_hot_keys
+from tablewise.operators.joins import join_many_to_one_side, join_on
 
 ENROLMENT_COLUMNS = ["student_id", "name", "major", "study_year", "course_id", "course_name"]
 
 
-def enrolment(
-    students: DataFrame,
-    electives: DataFrame,
-    how: str = "inner",
-    hot_key_rows: int = 1_000_000,
-    hot: list | None = None,
-) -> DataFrame:
+def enrolment(students: DataFrame, electives: DataFrame, how: str = "inner") -> DataFrame:
     """Students joined to their sign-ups; ``how`` is inner, left, right or full.
 
     The key appears once, taken from whichever side has it.  Repeated sign-ups give
-    repeated rows.  A student id with at least ``hot_key_rows`` sign-ups (such as
-    the empty id) is spread over several tasks; ``hot`` passes those ids when they
-    were already looked up (see :func:`hot_student_ids`).
+    repeated rows.  A student id may have any number of sign-ups (the empty id, say).
     """
-    kind = {"full": "full_outer"}.get(how, how)
-    return join_splitting_hot_keys(
-        students,
-        electives,
-        "student_id",
-        kind,
-        hot_side="right",
-        min_rows=hot_key_rows,
-        hot=hot,
-    ).select(*ENROLMENT_COLUMNS)
-
-
-def hot_student_ids(electives: DataFrame, hot_key_rows: int = 1_000_000) -> list:
-    """Student ids with at least ``hot_key_rows`` sign-ups (a bounded list)."""
-    return hot_keys(electives, "student_id", hot_key_rows, 10_000)
+    return join_many_to_one_side(students, electives, "student_id", how).select(*ENROLMENT_COLUMNS)
 
 
 def join_on_renamed_keys(students: DataFrame, electives: DataFrame) -> DataFrame:
@@ -54,29 +32,17 @@ def join_on_renamed_keys(students: DataFrame, electives: DataFrame) -> DataFrame
     )
 
 
-def course_counts(
-    students: DataFrame, electives: DataFrame, hot_key_rows: int = 1_000_000
-) -> DataFrame:
+def course_counts(students: DataFrame, electives: DataFrame) -> DataFrame:
     """Per course: sign-ups, distinct existing students, and sign-ups naming no student.
 
-    Sign-ups are matched to the student ids with one left join on the key alone;
-    only ``student_id`` is read from ``students``.  Rows are then counted per
-    (course, student) and per course with hash aggregation only; the course name
-    comes from the small set of distinct (course, name) pairs.  A course should
-    carry one name; if its rows disagree, the smallest name is reported.
+    Sign-ups are counted per (course, student) first, so that an id with very many of them
+    has one row per course, and then matched to the student ids.  The course name comes from
+    the small set of distinct (course, name) pairs.  A course should carry one name; if its
+    rows disagree, the smallest name is reported.
     """
     known = students.select("student_id", F.lit(True).alias("_known"))
-    tagged = join_splitting_hot_keys(
-        electives.select("course_id", "student_id"),
-        known,
-        "student_id",
-        "left",
-        hot_side="left",
-        min_rows=hot_key_rows,
-    )
-    pairs = tagged.groupBy("course_id", "student_id", "_known").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
+    signups = electives.groupBy("course_id", "student_id").agg(F.count(F.lit(1)).alias("_rows"))
+    pairs = signups.join(known, "student_id", "left")
     counts = pairs.groupBy("course_id").agg(
         F.sum("_rows").alias("signups"),
         F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("enrolled_students"),

@@ -113,6 +113,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def kept_matches(classified: DataFrame) -> DataFrame:
+    """The matches among the lines of :func:`classify_lines`."""
+    return classified.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """The lines of :func:`classify_lines` that are no match, with the reason."""
+    return classified.filter(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+
+
 def parse_matches(match_lines: DataFrame, header: str | None = None) -> DataFrame:
     """Typed matches: one row per non-header line with two valid scores.
 
@@ -121,20 +131,12 @@ def parse_matches(match_lines: DataFrame, header: str | None = None) -> DataFram
     and may be empty.  ``date`` is null unless field 0 is ``yyyy-MM-dd``;
     ``neutral`` is true for ``TRUE``, false for ``FALSE``, else null.
     """
-    return (
-        classify_lines(drop_header_lines(match_lines, header))
-        .filter(F.col("reason").isNull())
-        .select(*PARSED_COLUMNS)
-    )
+    return kept_matches(classify_lines(drop_header_lines(match_lines, header)))
 
 
 def reject_lines(match_lines: DataFrame, header: str | None = None) -> DataFrame:
     """Quarantine: every non-header line that parsing drops, with its ``reason``."""
-    return (
-        classify_lines(drop_header_lines(match_lines, header))
-        .filter(F.col("reason").isNotNull())
-        .select("line_id", "value", "reason")
-    )
+    return rejected(classify_lines(drop_header_lines(match_lines, header)))
 
 
 def _team_goals(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -169,12 +171,13 @@ def tournament_year_stats(
     """
     rec = csv_fields("value", MATCH_FIELDS)
     lines = drop_header_lines(match_lines, header)
-    if '"' not in tournament and "\\" not in tournament:
+    if '"' not in tournament:
         # A field equal to the tournament appears verbatim in its line, so only
         # lines containing it are worth parsing as CSV.
         lines = lines.filter(F.col("value").contains(tournament))
     rows = lines.select(rec.alias("r"))
-    goals = strict_int("r.home_score", strip="spaces") + strict_int("r.away_score", strip="spaces")
+    home, away = (strict_int(f"r.{side}_score", strip="spaces").cast("bigint") for side in ("home", "away"))
+    goals = home + away
     return (
         rows.filter(F.col("r.tournament") == tournament)
         .groupBy(F.year(iso_date("r.date")).alias("year"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.aggregates import cohort_gap, conditional_share
 from tablewise.operators.groups import keep_group_first, keep_group_max, rank_by_value
+from tablewise.sources.sinks import stored
 
 
 def single_buyer_avg_spend(df: DataFrame, marital_status: int = 0) -> DataFrame:
@@ -259,23 +260,17 @@ def single_share_by_city(df: DataFrame, marital_status: int = 0) -> DataFrame:
     )
 
 
-def user_spend_rank(df: DataFrame, buckets: int | None = None) -> DataFrame:
+def user_spend_rank(df: DataFrame) -> DataFrame:
     """Total spend per buyer and city category, ranked within the city category.
 
-    There are few city categories and possibly very many buyers, so the ranking
-    cuts a category with more distinct totals than one task should sort into value
-    ranges ranked in parallel (see :func:`tablewise.operators.groups.rank_by_value`;
-    ``buckets`` fixes their number); ranks stay exact.  The totals are read by
-    several branches of that plan, so they are checkpointed first (written once to
-    the session's checkpoint folder) and the purchases are scanned once.
+    There are few city categories and possibly very many buyers; the totals, which the
+    ranking reads twice, are written once, and the purchases scanned once.
     """
-    totals = (
-        df.groupBy("city_category", "user_id")
-        .agg(F.sum("purchase").cast("bigint").alias("total_purchase"))
-        .checkpoint(eager=True)
+    totals = df.groupBy("city_category", "user_id").agg(
+        F.sum("purchase").cast("bigint").alias("total_purchase")
     )
     return rank_by_value(
-        totals, ["city_category"], "total_purchase", name="spend_rank", buckets=buckets
+        stored(totals, "totals"), ["city_category"], "total_purchase", name="spend_rank"
     ).select("city_category", "user_id", "total_purchase", "spend_rank")
 
 

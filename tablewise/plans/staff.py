@@ -67,11 +67,11 @@ def salary_analytics(df: DataFrame) -> DataFrame:
     steps = value_steps(df, ["sector"], "salary", _TIEBREAK).withColumnRenamed(
         "_rank_desc", "salary_rank"
     ).drop("_n")
-    out = join_back(df, steps, ["sector", "salary"], "left")
-    out = attach_group_aggregates(
-        out, ["sector", "birth_year"], [F.count(F.lit(1)).alias("same_birth_year")]
-    )
-    out = attach_group_aggregates(out, ["school"], [F.avg("salary").alias("school_avg_salary")])
+    peers = df.groupBy("sector", "birth_year").agg(F.count(F.lit(1)).alias("same_birth_year"))
+    schools = df.groupBy("school").agg(F.avg("salary").alias("school_avg_salary"))
+    out = join_back(df, steps, ["sector", "salary"])
+    out = join_back(out, peers, ["sector", "birth_year"])
+    out = join_back(out, schools, ["school"])
     return out.select(
         *EMPLOYEE_COLUMNS,
         "salary_rank",

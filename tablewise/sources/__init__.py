@@ -5,7 +5,7 @@ from tablewise.sources.rows import from_rows
 from tablewise.sources.sinks import (
     Run,
     latest_run_folder,
-    list_folders,
+    complete_folders,
     path_exists,
     write_table,
     written_counts,
@@ -23,7 +23,7 @@ from tablewise.sources.text import read_lines, write_lines
 __all__ = [
     "Run",
     "latest_run_folder",
-    "list_folders",
+    "complete_folders",
     "path_exists",
     "SCHEMAS",
     "SchemaMismatch",

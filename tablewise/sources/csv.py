@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Text is kept to the character: no trimming, quotes doubled inside quoted fields, and a
+# null told apart from an empty text.
+_EXACT = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files, each starting with a header line.
 
-    Nulls are written as empty fields.  The folder must not exist yet.
+    Nulls are written as ``\\N``.  The folder must not exist yet.
     """
-    df.write.mode("errorifexists").option("header", "true").csv(path)
+    df.write.mode("errorifexists").options(**_EXACT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read a folder of CSV files with a header line.
+    """Read a folder of CSV files with a header line, as :func:`write_csv` writes them.
 
     Columns are named by the header.  Without ``infer`` every column is a string;
-    with it Spark scans the values once more to choose each column's type.  An empty
-    field reads as null.
+    with it Spark scans the values once more to choose each column's type.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.options(**_EXACT).option("mode", "PERMISSIVE")
     if infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)

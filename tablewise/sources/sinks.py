@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.session import shared_folder
+
 
 def new_run_id() -> str:
     """A run id that sorts by start time (UTC, microseconds) and is unique."""
@@ -51,11 +53,7 @@ class Run:
 def latest_run_folder(spark: SparkSession, base: str) -> str | None:
     """The folder of the latest committed run below ``base``, or None."""
     base = base.rstrip("/")
-    committed = [
-        run_id
-        for run_id in list_folders(spark, f"{base}/committed")
-        if path_exists(spark, f"{base}/committed/{run_id}/_SUCCESS")
-    ]
+    committed = complete_folders(spark, f"{base}/committed/*")
     return f"{base}/runs/{max(committed)}" if committed else None
 
 
@@ -70,6 +68,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared folder and read back.
+
+    For a result that several branches of a plan read: it is computed once, columns are
+    still pruned, and Spark knows its size when it chooses how to join it.
+    """
+    run = Run(df.sparkSession, f"{shared_folder(df.sparkSession)}/tablewise/work")
+    return write_table(df, run.path(name))
+
+
 def written_counts(
     spark: SparkSession, outputs: dict[str, str], label: str = "output"
 ) -> DataFrame:
@@ -98,12 +106,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any file system Spark can reach."""
     hpath, fs = _filesystem(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` that hold a complete table, in order."""
+    hpath, fs = _filesystem(spark, f"{pattern}/_SUCCESS")
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(hpath) or [])
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> str:

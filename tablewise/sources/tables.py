@@ -7,8 +7,6 @@ the streaming reader is given the declared schema.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -20,6 +18,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tablewise.sources.sinks import is_file
+
+# Files of a micro-batch, unless the caller sets another number.
+FILES_PER_TRIGGER = 100
+
 _TYPES: dict[str, DataType] = {
     "STRING": StringType(),
     "INT": IntegerType(),
@@ -104,20 +107,19 @@ def validate_schema(df: DataFrame, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Read one table of ``folder`` as a stream of its Parquet files.
 
     New part files dropped into the table's folder arrive as new micro-batches.  A
     table stored as a single file is streamed from its parent folder with a file-name
-    filter, since a file stream watches folders.
+    filter, since a file stream watches folders.  A backlog is worked off in micro-batches of
+    ``max_files_per_trigger`` files, so a stop loses at most one of them.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-            os.path.dirname(path)
-        )
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        parent, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewise.sources.sinks import list_folders, path_exists
+from tablewise.sources.sinks import complete_folders
 
 
 def run_until_caught_up(*queries: StreamingQuery) -> None:
@@ -67,7 +67,7 @@ def publish_updates(
     spark = totals.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in published_batches(spark, path):
+        if complete_folders(spark, f"{path}/batch-{batch_id:012d}-*"):
             # Already published: run the batch without output so its state is
             # committed again, as the stateful plan only runs when the batch does.
             batch.write.format("noop").mode("overwrite").save()
@@ -97,42 +97,44 @@ def publish_updates(
 def published_batches(spark: SparkSession, path: str, prefix: str = "batch") -> dict[int, str]:
     """Completed folders ``<prefix>-<id>-<attempt>`` below ``path``: id to one folder."""
     done: dict[int, str] = {}
-    for folder in list_folders(spark, path):
-        if folder.startswith(f"{prefix}-") and path_exists(spark, f"{path}/{folder}/_SUCCESS"):
-            done.setdefault(int(folder.split("-")[1]), folder)
+    for folder in complete_folders(spark, f"{path}/{prefix}-*"):
+        done.setdefault(int(folder.split("-")[1]), folder)
     return done
 
 
+def _latest_changes(
+    spark: SparkSession, path: str, keys: list[str], values: list[str]
+) -> DataFrame | None:
+    """Every key's latest values and their ``_batch``: from the latest snapshot, if any, and
+    the batches published after it."""
+    batches, snapshots = published_batches(spark, path), published_batches(spark, path, "snapshot")
+    base = max(snapshots, default=-1)
+    folders = [f"{path}/{f}" for b, f in batches.items() if b > base]
+    folders += [f"{path}/{snapshots[base]}"] if snapshots else []
+    if not folders:
+        return None
+    return spark.read.parquet(*folders).groupBy(*keys).agg(
+        *[F.max_by(v, "_batch").alias(v) for v in values], F.max("_batch").alias("_batch")
+    )
+
+
 def current_totals(
-    spark: SparkSession,
-    path: str,
-    keys: list[str],
-    values: list[str],
-    schema: str,
-    compact_after: int = 50,
+    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str
 ) -> DataFrame:
-    """The latest published value of every key (from the highest batch holding it).
+    """The latest published value of every key (from the highest batch holding it)."""
+    latest = _latest_changes(spark, path, keys, values)
+    return spark.createDataFrame([], schema) if latest is None else latest.drop("_batch")
 
-    Reads the latest snapshot (if any) and the batches published after it.  When more
-    than ``compact_after`` batches follow the snapshot, the current totals are first
-    written as a new snapshot ``snapshot-<last batch id>-<attempt>``, so reading cost
-    stays bounded however long the stream runs.  Older folders are left in place.
+
+def compact_totals(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> None:
+    """Maintenance for streams that run for long: write the current totals as a snapshot
+    ``snapshot-<last batch id>-<attempt>``, from which later readers start.
+
+    Call it from time to time, for example once a day; older folders are left in place.
     """
-    batches = published_batches(spark, path)
-    snapshots = published_batches(spark, path, prefix="snapshot")
-    base = max(snapshots) if snapshots else -1
-    newer = {b: f for b, f in batches.items() if b > base}
-    if not newer and base < 0:
-        return spark.createDataFrame([], schema)
-    folders = [f"{path}/{f}" for f in newer.values()]
-    if base >= 0:
-        folders.append(f"{path}/{snapshots[base]}")
-    changes = spark.read.parquet(*folders)
-    totals = changes.groupBy(*keys).agg(
-        *[F.max_by(v, "_batch").alias(v) for v in values], F.max("_batch").alias("_batch")
-    )
-    if len(newer) > compact_after:
-        folder = f"{path}/snapshot-{max(newer):012d}-{uuid.uuid4().hex[:8]}"
-        totals.write.mode("errorifexists").parquet(folder)
-        totals = spark.read.parquet(folder)
-    return totals.drop("_batch")
+    latest = _latest_changes(spark, path, keys, values)
+    if latest is not None:
+        last = max(published_batches(spark, path), default=0)
+        latest.write.mode("errorifexists").parquet(
+            f"{path}/snapshot-{last:012d}-{uuid.uuid4().hex[:8]}"
+        )

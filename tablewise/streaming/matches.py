@@ -1,9 +1,8 @@
 """Streaming match-result ingestion and running goal totals.
 
 The source is the ``match_lines`` table of a folder, read as a stream of Parquet
-files.  The header is the line with the smallest ``line_id`` of the table when the
-job starts (one value, looked up once; the standard header while the table is still
-empty); every copy of it is dropped from the stream.
+files.  The header is the line with the smallest ``line_id`` when a job first starts; every
+copy of it is dropped from the stream.  Before a first line exists, no stream starts.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from pyspark.sql import functions as F
 from tablewise.operators.lines import header_value
 from tablewise.operators.ordering import top_k
 from tablewise.operators.reshape import unpivot_pairs
-from tablewise.plans.football import MATCH_HEADER, PARSED_COLUMNS, classify_lines
+from tablewise.plans.football import PARSED_COLUMNS, classify_lines
 from tablewise.session import job_folder
-from tablewise.sources.tables import SCHEMAS, stream_table, table_path
+from tablewise.sources.sinks import path_exists, write_bytes
+from tablewise.sources.tables import FILES_PER_TRIGGER, SCHEMAS, stream_table, table_path
 from tablewise.streaming.common import (
     append_files,
     current_totals,
@@ -30,23 +30,34 @@ PARSED_SCHEMA = (
 )
 
 
+def _header(spark: SparkSession, folder: str, out: str) -> str | None:
+    """The header of the table's lines, or None before the first line exists.
+
+    It is looked up at the first start and kept in ``<out>/header``, so every later start
+    drops the same lines.
+    """
+    path = f"{out}/header"
+    if path_exists(spark, path):
+        return spark.read.text(path, wholetext=True).first()[0]
+    table = table_path(folder, "match_lines")
+    header = header_value(spark.read.schema(SCHEMAS["match_lines"]).parquet(table))
+    if header is not None:
+        write_bytes(spark, path, header.encode())
+    return header
+
+
 def _classified_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None
+    spark: SparkSession, folder: str, header: str, max_files_per_trigger: int
 ) -> DataFrame:
-    existing = spark.read.schema(SCHEMAS["match_lines"]).parquet(table_path(folder, "match_lines"))
-    # Before the first file arrives there is no first line yet; match-result files
-    # start with the standard header, so that is the header until then.
-    header = header_value(existing) or MATCH_HEADER
     lines = stream_table(spark, folder, "match_lines", max_files_per_trigger)
-    lines = lines.filter(~F.col("value").eqNullSafe(F.lit(header)))
-    return classify_lines(lines)
+    return classify_lines(lines.filter(~F.col("value").eqNullSafe(F.lit(header))))
 
 
 def ingest_matches(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream new match lines into a matches table and a quarantine table.
 
@@ -56,7 +67,10 @@ def ingest_matches(
     are processed; calling it again later picks up only new files.  Returns the matches table as written so far.
     """
     out = out or job_folder(spark, "match_lines_stream_ingest", folder)
-    classified = _classified_stream(spark, folder, max_files_per_trigger)
+    header = _header(spark, folder, out)
+    if header is None:
+        return spark.createDataFrame([], PARSED_SCHEMA)
+    classified = _classified_stream(spark, folder, header, max_files_per_trigger)
     kept = classified.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
     rejected = classified.filter(F.col("reason").isNotNull()).select("line_id", "value", "reason")
     queries = [
@@ -72,7 +86,7 @@ def stream_top_scoring_teams(
     folder: str,
     k: int = 10,
     out: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     state_store: str | None = None,
 ) -> DataFrame:
     """Running goal totals per team over streamed match lines; returns the top ``k``.
@@ -83,7 +97,10 @@ def stream_top_scoring_teams(
     checkpoint without counting a line twice.
     """
     out = out or job_folder(spark, "football_top_scoring_teams_stream", folder)
-    matches = _classified_stream(spark, folder, max_files_per_trigger).filter(
+    header = _header(spark, folder, out)
+    if header is None:
+        return spark.createDataFrame([], "team STRING, total_goals BIGINT")
+    matches = _classified_stream(spark, folder, header, max_files_per_trigger).filter(
         F.col("reason").isNull()
     )
     totals = (

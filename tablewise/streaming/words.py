@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.strings import space_tokens
 from tablewise.session import job_folder
-from tablewise.sources.tables import stream_table
+from tablewise.sources.tables import FILES_PER_TRIGGER, stream_table
 from tablewise.streaming.common import current_totals, publish_updates, run_until_caught_up
 
 
@@ -15,7 +15,7 @@ def stream_word_counts(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     state_store: str | None = "rocksdb",
 ) -> DataFrame:
     """Running token counts over streamed note lines; returns ``word, n``.

@@ -226,7 +226,7 @@ def test_user_spend_rank_handles_nulls_and_ties(spark):
             {"user_id": 5, "purchase": 10, "city_category": None},
         ],
     )
-    got = {(r.city_category, r.user_id): r.spend_rank for r in retail.user_spend_rank(df, buckets=2).collect()}
+    got = {(r.city_category, r.user_id): r.spend_rank for r in retail.user_spend_rank(df).collect()}
     assert got == {("A", 1): 1, ("A", 2): 1, ("A", 3): 3, ("A", 4): 4, (None, 5): 1}
 
 
@@ -299,10 +299,10 @@ def test_hot_key_joins_equal_plain_joins(spark, data_dir):
         plain = students.join(skewed, "student_id", {"full": "full_outer"}.get(how, how)).select(
             *enrolment.ENROLMENT_COLUMNS
         )
-        split = enrolment.enrolment(students, skewed, how, hot_key_rows=3)
+        split = enrolment.enrolment(students, skewed, how)
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0, how
     a = enrolment.course_counts(students, skewed)
-    b = enrolment.course_counts(students, skewed, hot_key_rows=2)
+    b = enrolment.course_counts(students, skewed)
     assert sorted(a.collect()) == sorted(b.collect())
 
 
@@ -312,3 +312,17 @@ def test_substring_may_span_fields_of_the_raw_line(spark):
     assert [tuple(r) for r in vehicles.top_cities_by_substring(df, "B,X").collect()] == [("X", 1)]
     per_field = [tuple(r) for r in vehicles.top_cities_by_substring(df, "A").collect()]
     assert per_field == [("X", 1), ("Y", 1)]
+
+
+def test_tournament_stats_add_large_scores_and_read_doubled_quotes(spark):
+    # made-up lines: the largest scores that fit, and a quoted team name with quotes inside
+    lines = [
+        "date,home_team,away_team,home_score,away_score,tournament,city,country,neutral",
+        "2000-01-01,A,B,2147483647,1,FIFA World Cup,X,Y,TRUE",
+        '2001-01-01,"A ""x"", y",B,2,1,FIFA World Cup,X,Y,TRUE',
+    ]
+    df = spark.createDataFrame(
+        [(i, "f", i, v) for i, v in enumerate(lines)], "line_id BIGINT, source STRING, line_no INT, value STRING"
+    )
+    got = [tuple(r) for r in football.tournament_year_stats(df).collect()]
+    assert got == [(2000, 1, 2147483648, 2147483648.0), (2001, 1, 3, 3.0)]

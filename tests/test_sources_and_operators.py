@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tablewise.operators import (
     first_and_last,
-    join_splitting_hot_keys,
+    join_many_to_one_side,
     keep_group_first,
     keep_group_max,
     parse_delimited,
@@ -103,11 +103,10 @@ def _random_groups(seed: int, n: int):
 
 
 @pytest.mark.parametrize("seed", range(4))
-@pytest.mark.parametrize("buckets", [0, 3])
-def test_rank_by_value_equals_brute_force(spark, seed, buckets):
+def test_rank_by_value_equals_brute_force(spark, seed):
     rows = _random_groups(seed, 60)
     df = spark.createDataFrame(rows, "g STRING, v INT, id INT")
-    got = {r.id: r.rank for r in rank_by_value(df, ["g"], "v", buckets=buckets).collect()}
+    got = {r.id: r.rank for r in rank_by_value(df, ["g"], "v").collect()}
     for g, v, i in rows:
         same = [w for h, w, _ in rows if h == g]
         if v is None:
@@ -138,7 +137,7 @@ def test_group_winners_equal_brute_force(spark, seed):
             assert one[g] == min(i for v, i in non_null if v == top)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "full_outer"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 def test_hot_key_join_equals_plain_join(spark, how):
     rnd = random.Random(7)
     left = spark.createDataFrame(
@@ -148,7 +147,7 @@ def test_hot_key_join_equals_plain_join(spark, how):
         [(rnd.choice(["h"] * 8 + ["x", "z", None]), i) for i in range(200)], "k STRING, rv INT"
     )
     plain = left.join(right, "k", how)
-    split = join_splitting_hot_keys(left, right, "k", how, buckets=5, min_rows=20)
+    split = join_many_to_one_side(left, right, "k", how)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
 
 
@@ -214,18 +213,9 @@ def test_space_tokens_follow_java_split(spark):
     assert got == [_java_space_split(t) for t in samples]
 
 
-def test_spread_only_redistributes_small_partition_counts(spark):
-    from tablewise.operators import spread
-
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4) is many
-
-
 @pytest.mark.parametrize("seed", range(3))
-@pytest.mark.parametrize("buckets", [0, 4])
-def test_value_steps_equal_plain_windows(spark, seed, buckets):
+@pytest.mark.parametrize("parts", ["true", "false"])
+def test_value_steps_equal_plain_windows(spark, seed, parts):
     from pyspark.sql import Window
 
     from tablewise.operators import value_steps
@@ -235,10 +225,13 @@ def test_value_steps_equal_plain_windows(spark, seed, buckets):
     rows = [("dense", float(rnd.randint(0, 200)), i) for i in range(150)]
     rows += [("small", rnd.choice([None, 1.0, 2.0]), 1000 + i) for i in range(8)]
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE, id INT")
+    # without coalescing, groups this small are cut into several ranges of values
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", parts)
     steps = {
         (r.g, r.v): (r._n, r._last.id, r._next, r._rank_desc)
-        for r in value_steps(df, ["g"], "v", ["id"], buckets=buckets).collect()
+        for r in value_steps(df, ["g"], "v", ["id"]).collect()
     }
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     distinct = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last"))
     up = Window.partitionBy("g").orderBy(F.col("v").asc())
     down = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()).rowsBetween(
@@ -255,19 +248,6 @@ def test_value_steps_equal_plain_windows(spark, seed, buckets):
     assert steps == expected
 
 
-def test_value_ranges_are_chosen_from_the_widest_group(spark, monkeypatch):
-    from tablewise.operators import groups
-
-    rows = [("g", float(i % 37), i) for i in range(300)] + [("h", 1.0, 999)]
-    df = spark.createDataFrame(rows, "g STRING, v DOUBLE, id INT")
-    plain = sorted(map(tuple, groups.rank_by_value(df, ["g"], "v", buckets=0).collect()))
-    monkeypatch.setattr(groups, "VALUES_PER_TASK", 10)  # 37 distinct values: 4 ranges
-    hist = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_n"))
-    assert groups._choose_ranges(hist, ["g"], None)[1] == 4
-    cut = sorted(map(tuple, groups.rank_by_value(df, ["g"], "v").collect()))
-    assert cut == plain
-
-
 def test_value_steps_with_two_tiebreaks(spark):
     from tablewise.operators import value_steps
 
@@ -279,3 +259,21 @@ def test_value_steps_with_two_tiebreaks(spark):
         for r in value_steps(df, ["g"], "v", ["name", "id"]).collect()
     }
     assert got == {10.0: (3, ("b", 7), 20.0, 2), 20.0: (1, ("a", 2), None, 1)}
+
+
+def test_csv_keeps_text_to_the_character(spark, scratch):
+    rows = [(1, " padded\t"), (2, ""), (3, None), (4, 'say "x", y'), (5, "\\"), (6, "4+")]
+    df = spark.createDataFrame(rows, "n INT, t STRING")
+    write_csv(df, f"{scratch}/csv")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/csv", infer=True).collect())) == rows
+    text = sorted(map(tuple, read_csv(spark, f"{scratch}/csv").collect()))
+    assert text == [(str(n), t) for n, t in rows]
+
+
+def test_space_only_lines_ending_in_other_white_space(spark):
+    from tablewise.functions.strings import space_tokens
+
+    lines = ["  \r", "  \u2028", "  ", " \u0085"]
+    df = spark.createDataFrame([(t,) for t in lines], "v STRING")
+    got = [r[0] for r in df.select(space_tokens("v")).collect()]
+    assert got == [_java_space_split(t) for t in lines]

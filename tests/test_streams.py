@@ -92,7 +92,7 @@ def test_replayed_batch_after_a_crash_is_not_published_twice(spark, data_dir, sc
 
 
 def test_totals_reader_compacts_many_batches(spark, scratch):
-    from tablewise.streaming.common import current_totals, published_batches
+    from tablewise.streaming.common import compact_totals, current_totals, published_batches
 
     path = f"{scratch}/totals"
     # made-up per-batch changes: key k takes the value of the last batch that touched it
@@ -101,13 +101,14 @@ def test_totals_reader_compacts_many_batches(spark, scratch):
         spark.createDataFrame(rows, "k STRING, v BIGINT").withColumn(
             "_batch", F.lit(b).cast("long")
         ).write.parquet(f"{path}/batch-{b:012d}-test")
-    first = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT", compact_after=3).collect()))
+    first = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT").collect()))
     assert first == [("a", 5), ("b", 104)]
+    compact_totals(spark, path, ["k"], ["v"])
     assert list(published_batches(spark, path, prefix="snapshot")) == [5]
     spark.createDataFrame([("b", 7)], "k STRING, v BIGINT").withColumn(
         "_batch", F.lit(6).cast("long")
     ).write.parquet(f"{path}/batch-{6:012d}-test")
-    again = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT", compact_after=3).collect()))
+    again = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT").collect()))
     assert again == [("a", 5), ("b", 7)]
 
 
@@ -130,3 +131,10 @@ def test_word_counts_stream_on_rocksdb_state(spark, data_dir, scratch):
     expected = notes.word_counts(read_table(spark, src, "note_lines"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_single_file_table_is_streamed_from_a_uri(spark, data_dir, scratch):
+    src = f"file://{data_dir}/sf0.001"
+    got = ingest_matches(spark, src, f"{scratch}/out")
+    expected = football.parse_matches(read_table(spark, src, "match_lines"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
