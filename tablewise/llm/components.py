@@ -27,17 +27,15 @@ def connected(links: DataFrame, run: Run) -> DataFrame:
     and shrinks to one for each node; the steps needed grow with the logarithm of the
     number of nodes.  Each round is written to the shared folder, which cuts the lineage.
     """
-    before, n = None, 0
+    links = write_table(links.filter("a <> b").distinct(), run.path("links-0"))
+    before, n = None, 1
     while True:
-        if before is None:
-            links = links.filter("a <> b")
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = _smallest(large.distinct())
         linked = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         links = write_table(linked.filter("a <> b").distinct(), run.path(f"links-{n}"))
-        if n:
-            run.drop(f"links-{n - 1}")
+        run.drop(f"links-{n - 1}")
         state = links.agg(F.count("a"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
