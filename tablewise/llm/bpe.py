@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,8 @@ from tablewise.sources.tables import read_table
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# Characters of text, and of token bytes, worked on at a time.
-CHUNK = 1 << 21
+# Characters of text worked on at a time, and words whose ids are kept for later texts.
+CHUNK, KEPT_WORDS = 1 << 21, 1 << 19
 NEVER = np.iinfo(np.int32).max
 
 
@@ -234,6 +237,27 @@ class Tables:
         return np.concatenate([self.ids, merged])[_spread(begins, sizes)], sizes
 
 
+def _latin_words() -> re.Pattern:
+    """``WORDS`` for texts below U+0250, with the characters of each class spelled out, which
+    the standard library matches in half the time."""
+    kinds = {kind: "" for kind in "LN"}
+    for char in map(chr, range(0x250)):
+        if (kind := unicodedata.category(char)[0]) in kinds:
+            kinds[kind] += re.escape(char)
+    letter, number, space = kinds["L"], kinds["N"], r"\t-\r \x85\xa0"
+    return re.compile(
+        rf"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        rf"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+LATIN_WORDS, BEYOND_LATIN = _latin_words(), re.compile("[^\0-\u024f]")
+
+
+def split_words(text: str) -> list[str]:
+    return (WORDS if BEYOND_LATIN.search(text) else LATIN_WORDS).findall(text)
+
+
 class _Numbers(dict):
     """Numbers the words in the order they are met."""
 
@@ -252,25 +276,45 @@ def _chunks(sizes: list[int]) -> Iterator[tuple[int, int]]:
             start, total = end, 0
 
 
-def encode_texts(tables: Tables, texts: list[str], special: dict[str, int]) -> list[np.ndarray]:
-    """Token ids of every text.  ``special`` strings become their own ids."""
-    cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-    numbers, rows = _Numbers(), []
-    for token in special:
-        numbers[token + "\0special"]
-    for text in texts:
-        if cut and any(token in text for token in special):
-            words = []
-            for part in cut.split(text):
-                words += [part + "\0special"] if part in special else WORDS.findall(part)
-        else:
-            words = WORDS.findall(text)
-        rows.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-    flat, sizes = tables.encode_words([w.encode("utf-8", "replace") for w in numbers][len(special) :])
-    flat = np.concatenate([np.fromiter(special.values(), np.int32, len(special)), flat])
-    sizes = np.concatenate([np.ones(len(special), np.int64), sizes])
-    starts = np.cumsum(sizes) - sizes
-    return [flat[_spread(starts[row], sizes[row])] for row in rows]
+class Encoder:
+    """Encodes texts and remembers the ids of the words it has met.
+
+    ``special`` strings become their own ids wherever they stand in a text.
+    """
+
+    def __init__(self, tables: Tables, special: dict[str, int]) -> None:
+        self.tables, self.special = tables, special
+        self.cut = re.compile("(" + ("|".join(map(re.escape, special)) or r"\Z") + ")")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Numbers()
+        for token in self.special:
+            self.numbers[token + "\0special"]
+        self.flat = np.fromiter(self.special.values(), np.int32, len(self.special))
+        self.sizes = np.ones(len(self.special), np.int64)
+
+    def _words(self, text: str) -> list[str]:
+        if not any(token in text for token in self.special):
+            return split_words(text)
+        words = []
+        for part in self.cut.split(text):
+            words += [part + "\0special"] if part in self.special else split_words(part)
+        return words
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of every text."""
+        if len(self.numbers) > KEPT_WORDS:
+            self._forget()
+        rows = []
+        for text in texts:
+            words = self._words(text)
+            rows.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+        new = list(islice(self.numbers, len(self.sizes), None))
+        flat, sizes = self.tables.encode_words([w.encode("utf-8", "replace") for w in new])
+        self.flat, self.sizes = np.append(self.flat, flat), np.append(self.sizes, sizes)
+        starts = np.cumsum(self.sizes) - self.sizes
+        return [self.flat[_spread(starts[row], self.sizes[row])] for row in rows]
 
 
 def decode_ids(tables: Tables, ids: np.ndarray) -> str:
@@ -315,11 +359,11 @@ class Codec:
         A null text has no ids.  An input column named like ``ids`` is replaced.
         """
 
-        def run(column: pa.Array, tables: Tables) -> pa.Array:
+        def run(column: pa.Array, encoder: Encoder) -> pa.Array:
             texts = [t or "" for t in column.to_pylist()]
             rows = []
             for start, end in _chunks([len(t) for t in texts]):
-                rows += encode_texts(tables, texts[start:end], self.special)
+                rows += encoder.encode(texts[start:end])
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             return pa.ListArray.from_arrays(
                 pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]))
@@ -333,12 +377,12 @@ class Codec:
         Null ids give an empty text; an id outside the vocabulary is an error.
         """
 
-        def run(column: pa.Array, tables: Tables) -> pa.Array:
+        def run(column: pa.Array, encoder: Encoder) -> pa.Array:
             rows = (
                 np.zeros(0, np.int32) if not row.is_valid else row.values.to_numpy(zero_copy_only=False)
                 for row in column
             )
-            return pa.array([decode_ids(tables, row) for row in rows], pa.string())
+            return pa.array([decode_ids(encoder.tables, row) for row in rows], pa.string())
 
         return self._mapped(docs, ids, text, StringType(), run)
 
@@ -347,11 +391,11 @@ class Codec:
         schema = StructType([rows.schema["row"], StructField("value", kind)])
 
         def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = self.tables()
+            encoder = Encoder(self.tables(), self.special)
             for batch in batches:
                 row = batch.column("row")
                 yield pa.RecordBatch.from_arrays(
-                    [row, run(row.field(source), tables)], ["row", "value"]
+                    [row, run(row.field(source), encoder)], ["row", "value"]
                 )
 
         return unpacked(

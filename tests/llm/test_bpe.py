@@ -6,7 +6,15 @@ import hashlib
 
 from tokenizers import Tokenizer
 
-from tablewise.llm.bpe import Codec, Tables, encode_texts, tokenized_documents, tokenizer_file
+from tablewise.llm.bpe import (
+    LATIN_WORDS,
+    WORDS,
+    Codec,
+    Encoder,
+    Tables,
+    tokenized_documents,
+    tokenizer_file,
+)
 from tablewise.sources.tables import read_table
 
 # Made-up texts with white space runs, repeated letters, emoji and a special token.
@@ -52,4 +60,9 @@ def test_compiled_words_change_no_ids():
     text = " unbelievably transduced words, unbelievably"
     tables = Tables(Tables.load(tokenizer_file(), [" unbelievably", " transduced"]))
     assert (tables.look_up([b" unbelievably", b" transduced"]) >= 0).all()
-    assert encode_texts(tables, [text], {})[0].tolist() == library.encode(text).ids
+    assert Encoder(tables, {}).encode([text])[0].tolist() == library.encode(text).ids
+
+
+def test_both_word_patterns_agree():
+    text = "".join(map(chr, range(0x250))) * 2 + " a\x1c\x1d \x1f b  \x85\xa0 we'll 've"
+    assert LATIN_WORDS.findall(text) == WORDS.findall(text)
