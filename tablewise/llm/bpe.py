@@ -316,6 +316,18 @@ class Encoder:
         starts = np.cumsum(self.sizes) - self.sizes
         return [self.flat[_spread(starts[row], self.sizes[row])] for row in rows]
 
+    def encode_column(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of a column of texts; none for null."""
+        texts = [t or "" for t in column.to_pylist()]
+        for start, end in _chunks([len(t) for t in texts]):
+            yield from self.encode(texts[start:end])
+
+
+def token_ids(column: pa.Array) -> Iterator[np.ndarray]:
+    """The rows of a column of token ids; none for null."""
+    for row in column:
+        yield row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, np.int32)
+
 
 def decode_ids(tables: Tables, ids: np.ndarray) -> str:
     """The text of a sequence of token ids; incomplete characters become U+FFFD."""
@@ -353,6 +365,10 @@ class Codec:
         data = np.memmap(SparkFiles.get(self.file), "<i4", "r")
         return Tables({name: data[a:b] for name, (a, b) in self.parts.items()})
 
+    def encoder(self) -> Encoder:
+        """An encoder for use inside a task."""
+        return Encoder(self.tables(), self.special)
+
     def encode(self, docs: DataFrame, text: str = "text", ids: str = "ids") -> DataFrame:
         """Add column ``ids`` (array of int) with the token ids of column ``text``.
 
@@ -360,10 +376,7 @@ class Codec:
         """
 
         def run(column: pa.Array, encoder: Encoder) -> pa.Array:
-            texts = [t or "" for t in column.to_pylist()]
-            rows = []
-            for start, end in _chunks([len(t) for t in texts]):
-                rows += encoder.encode(texts[start:end])
+            rows = list(encoder.encode_column(column))
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             return pa.ListArray.from_arrays(
                 pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]))
@@ -378,11 +391,7 @@ class Codec:
         """
 
         def run(column: pa.Array, encoder: Encoder) -> pa.Array:
-            rows = (
-                np.zeros(0, np.int32) if not row.is_valid else row.values.to_numpy(zero_copy_only=False)
-                for row in column
-            )
-            return pa.array([decode_ids(encoder.tables, row) for row in rows], pa.string())
+            return pa.array([decode_ids(encoder.tables, row) for row in token_ids(column)], pa.string())
 
         return self._mapped(docs, ids, text, StringType(), run)
 
@@ -391,7 +400,7 @@ class Codec:
         schema = StructType([rows.schema["row"], StructField("value", kind)])
 
         def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = Encoder(self.tables(), self.special)
+            encoder = self.encoder()
             for batch in batches:
                 row = batch.column("row")
                 yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.bpe import Codec
+from tablewise.llm.bpe import Codec, token_ids
 from tablewise.sources.tables import read_table
 
 # Tokens packed together; more fill rows better and take more memory.
@@ -94,9 +94,13 @@ def _pack(docs: list[tuple[int | None, np.ndarray]], length: int, pad: int, firs
     )
 
 
-def pack_tokens(docs: DataFrame, length: int = 2048, pad: int = 0) -> DataFrame:
+def pack_tokens(
+    docs: DataFrame, length: int = 2048, pad: int = 0, codec: Codec | None = None
+) -> DataFrame:
     """Pack the token ``ids`` of documents into rows of ``length`` tokens.
 
+    With a ``codec``, the ids are those of column ``text``, encoded in the same pass.
+
     A document longer than a row is split into pieces, none of which loses a token.  Each
     packed row has ``input_ids`` and ``position_ids`` (little-endian unsigned integers of 2
     bytes, or 4 if an id or the row length needs them; positions restart with every piece),
@@ -109,10 +113,11 @@ def pack_tokens(docs: DataFrame, length: int = 2048, pad: int = 0) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, held, size = TaskContext.get().partitionId() << 33, [], 0
+        read = codec.encoder().encode_column if codec else token_ids
         for batch in batches:
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
-                if ids.is_valid and len(ids):
-                    held.append((doc, ids.values.to_numpy(zero_copy_only=False)))
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), read(batch.column("ids")), strict=True):
+                if len(ids):
+                    held.append((doc, ids))
                     size += len(ids)
                 if size >= CHUNK:
                     packed = _pack(held, length, pad, first)
@@ -121,11 +126,12 @@ def pack_tokens(docs: DataFrame, length: int = 2048, pad: int = 0) -> DataFrame:
         if held:
             yield _pack(held, length, pad, first)
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("ids").cast("array<int>").alias("ids"))
+    ids = F.col("text") if codec else F.col("ids").cast("array<int>")
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ids.alias("ids"))
     return columns.mapInArrow(run, _PACKED)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """The documents of the folder as packed rows of 2,048 token ids."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pack_tokens(Codec(spark, tokenizer).encode(docs).select("doc_id", "ids"))
+    return pack_tokens(docs, codec=Codec(spark, tokenizer))
