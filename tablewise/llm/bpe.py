@@ -33,7 +33,7 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # Characters of text worked on at a time, and words whose ids are kept for later texts.
-CHUNK, KEPT_WORDS = 1 << 21, 1 << 19
+CHUNK, KEPT_WORDS = 1 << 21, 1 << 18
 NEVER = np.iinfo(np.int32).max
 
 

@@ -88,7 +88,7 @@ def close_pairs(prints: np.ndarray, parts: np.ndarray, same: bool, limit: int):
     until = np.searchsorted(table[:, 0], table[:, 0] + limit, "right")
     start = 0
     while start < len(prints) - 1:
-        end = min(len(prints), start + max(1, (1 << 20) // len(prints)))
+        end = min(len(prints), start + max(1, (1 << 17) // len(prints)))
         sizes = until[start:end] - np.arange(start, end) - 1
         i = np.repeat(np.arange(start, end), sizes)
         j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
