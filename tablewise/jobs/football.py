@@ -78,6 +78,20 @@ def team_records(spark: SparkSession, folder: str) -> DataFrame:
     return plan.team_records(_matches(spark, folder))
 
 
+def _goals(spark: SparkSession, folder: str) -> DataFrame:
+    return validate_schema(read_table(spark, folder, "goal_scorers"), "goal_scorers")
+
+
+def goal_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.goal_scorers(_goals(spark, folder))
+
+
+def tournament_top_scorers(
+    spark: SparkSession, folder: str, tournament: str = "FIFA World Cup"
+) -> DataFrame:
+    return plan.tournament_top_scorers(_goals(spark, folder), _lines(spark, folder), tournament)
+
+
 class BadHeader(ValueError):
     """The first line of the match-result input is not the expected header."""
 

@@ -68,6 +68,10 @@ def single_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return plan.single_share_by_city(_purchases(spark, folder))
 
 
+def smallest_gap_of_women(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.smallest_gap_of_women(_purchases(spark, folder))
+
+
 def user_spend_rank(spark: SparkSession, folder: str) -> DataFrame:
     return plan.user_spend_rank(_purchases(spark, folder))
 

@@ -25,6 +25,11 @@ def city_counts_for_make(spark: SparkSession, folder: str, make: str = "BMW") ->
     return plan.city_counts_for_make(_registrations(spark, folder), make)
 
 
+def utility_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    table = read_table(spark, folder, "registrations")
+    return plan.utility_vehicles(validate_schema(table, "registrations"))
+
+
 def county_avg_model_year(spark: SparkSession, folder: str) -> DataFrame:
     return plan.county_avg_model_year(_registrations(spark, folder))
 

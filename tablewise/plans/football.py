@@ -190,6 +190,47 @@ def tournament_year_stats(
     )
 
 
+def goal_scorers(goals: DataFrame) -> DataFrame:
+    """Per scorer: goals, penalties among them, and own goals.
+
+    A goal whose ``own_goal`` is null counts as a goal.  Scorers are told apart by their
+    exact text; goals without a scorer form a group of their own.
+    """
+    own = F.coalesce("own_goal", F.lit(False))
+    return goals.groupBy("scorer").agg(
+        F.count_if(~own).alias("goals"),
+        F.count_if(~own & F.coalesce("penalty", F.lit(False))).alias("penalties"),
+        F.count_if(own).alias("own_goals"),
+    )
+
+
+def tournament_top_scorers(
+    goals: DataFrame, match_lines: DataFrame, tournament: str = "FIFA World Cup"
+) -> DataFrame:
+    """Per year of one tournament, the player or players with most goals in it; ties kept.
+
+    A goal belongs to the tournament if a match line of it has the same date and teams,
+    however many lines do.  Own goals and goals without a scorer don't count.
+    """
+    record = match_lines.select(csv_fields("value", MATCH_FIELDS).alias("r"))
+    matches = record.filter(F.col("r.tournament") == tournament).select(
+        iso_date("r.date").alias("date"),
+        strip_control("r.home_team").alias("home"),
+        strip_control("r.away_team").alias("away"),
+    )
+    counted = goals.filter(~F.coalesce("own_goal", F.lit(False)) & F.col("scorer").isNotNull())
+    in_matches = counted.select(
+        "date",
+        strip_control("home_team").alias("home"),
+        strip_control("away_team").alias("away"),
+        "scorer",
+    ).join(matches, ["date", "home", "away"], "left_semi")
+    totals = in_matches.groupBy(F.year("date").alias("year"), "scorer").agg(
+        F.count(F.lit(1)).alias("goals")
+    )
+    return keep_group_max(totals, ["year"], "goals")
+
+
 def team_year_goals(matches: DataFrame) -> DataFrame:
     """Per team and calendar year: appearances, goals scored and goals conceded."""
     apps = unpivot_pairs(

@@ -260,6 +260,28 @@ def single_share_by_city(df: DataFrame, marital_status: int = 0) -> DataFrame:
     )
 
 
+def smallest_gap_of_women(df: DataFrame, marital_status: int = 0) -> DataFrame:
+    """The age band and city category where women out-spend men by the smallest margin.
+
+    Compares mean purchases of one marital status; segments that share the smallest margin
+    are all kept.
+    """
+    means = (
+        df.filter(F.col("marital_status") == marital_status)
+        .groupBy("age", "city_category")
+        .agg(
+            F.avg(F.when(F.col("gender") == "M", F.col("purchase"))).alias("male_avg"),
+            F.avg(F.when(F.col("gender") == "F", F.col("purchase"))).alias("female_avg"),
+        )
+        .withColumn("margin", F.col("female_avg") - F.col("male_avg"))
+        .filter("margin > 0")
+    )
+    smallest = means.agg(F.min("margin").alias("margin"))
+    return means.join(smallest, "margin").select(
+        "age", "city_category", "male_avg", "female_avg", "margin"
+    )
+
+
 def user_spend_rank(df: DataFrame) -> DataFrame:
     """Total spend per buyer and city category, ranked within the city category.
 

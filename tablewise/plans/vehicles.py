@@ -65,6 +65,23 @@ def city_counts_for_make(df: DataFrame, make: str = "BMW") -> DataFrame:
     )
 
 
+def utility_vehicles(df: DataFrame) -> DataFrame:
+    """Per electric utility: the vehicles it supplies, and the battery-only ones among them.
+
+    A registration may name several utilities, joined by ``||``; the vehicle counts in full
+    for each.  Repeated rows of a vehicle count once.
+    """
+    named = df.select(
+        "vehicle_id",
+        (F.col("vehicle_type") == "Battery Electric Vehicle (BEV)").alias("battery"),
+        F.explode(F.split("utility", r"\|\|", -1)).alias("utility"),
+    ).filter("utility <> ''")
+    vehicles = named.groupBy("utility", "vehicle_id").agg(F.max("battery").alias("battery"))
+    return vehicles.groupBy("utility").agg(
+        F.count("vehicle_id").alias("vehicles"), F.count_if("battery").alias("battery_vehicles")
+    )
+
+
 def county_avg_model_year(df: DataFrame, ordered: bool = True) -> DataFrame:
     """Mean model year per county, newest first (nulls last), ties by county."""
     out = df.groupBy("county").agg(F.avg("model_year").alias("avg_model_year"))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -28,6 +30,8 @@ _TYPES: dict[str, DataType] = {
     "INT": IntegerType(),
     "BIGINT": LongType(),
     "DOUBLE": DoubleType(),
+    "DATE": DateType(),
+    "BOOLEAN": BooleanType(),
 }
 
 
@@ -44,6 +48,10 @@ SCHEMAS: dict[str, StructType] = {
     "match_lines": _schema(
         "line_id BIGINT, source STRING, line_no INT, value STRING"
     ),
+    "goal_scorers": _schema(
+        "date DATE, home_team STRING, away_team STRING, team STRING, scorer STRING, "
+        "minute INT, own_goal BOOLEAN, penalty BOOLEAN"
+    ),
     "note_lines": _schema(
         "line_id BIGINT, source STRING, line_no INT, value STRING"
     ),
