@@ -168,7 +168,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     their cosine is at least ``min_cosine``.  Adds ``n_links``, ``component_id`` (the smallest
     ``vec_id`` reachable over links) and ``kept`` (whether the vector is that smallest one);
     input columns of those names are replaced.  No link below the threshold is reported; of
-    the links at 0.95 or above, filters miss fewer than one in a thousand in tests.
+    the links at 0.95 or above, tests find over 99 in a hundred.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers, and vectors of
     different length, link with nothing.  Equal vectors are compared once.  Rows that share a
