@@ -33,6 +33,13 @@ EXPECTED, LEAST = 24, 32
 STRIPE = 256
 
 
+def _largest_sums(front: np.ndarray, back: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` largest sums of a number of ``front`` and one of ``back``, which only the
+    ``n`` largest numbers of either can form."""
+    sums = np.partition(front, -n)[-n:, None] + np.partition(back, -n)[-n:]
+    return np.partition(sums.ravel(), -n)[-n:].copy()
+
+
 class CapFilters:
     """The random product code for vectors of ``size`` dimensions.
 
@@ -47,9 +54,8 @@ class CapFilters:
         codes = rng.normal(size=(2, CODES, half))
         self.codes = codes / np.linalg.norm(codes, axis=2, keepdims=True)
         probes = rng.normal(size=(200, size))
-        most = 8 * EXPECTED
         best = [
-            np.partition((front[:, None] + back).ravel(), -most)[-most:]
+            _largest_sums(front, back, 8 * EXPECTED)
             for front, back in self._scores(probes / np.linalg.norm(probes, axis=1, keepdims=True))
         ]
         least = len(probes) * EXPECTED
@@ -68,8 +74,7 @@ class CapFilters:
         """
         found = []
         for front, back in self._scores(vectors):
-            best = np.partition(front, -LEAST)[-LEAST:, None] + np.partition(back, -LEAST)[-LEAST:]
-            threshold = min(self.threshold, np.partition(best.ravel(), -LEAST)[-LEAST] - 1e-12)
+            threshold = min(self.threshold, _largest_sums(front, back, LEAST).min() - 1e-12)
             first = np.flatnonzero(front >= threshold - back.max())
             last = np.flatnonzero(back >= threshold - front.max())
             i, j = np.nonzero(front[first, None] + back[last] >= threshold)
