@@ -5,7 +5,7 @@ one on the others.  A document's score is the difference of its losses under the
 word: below zero, the target model predicts it better.
 
 The models keep every word and word pair of the corpus, so they outgrow any single machine.
-Documents are therefore cut into chunks of about two million words.  A chunk asks for the
+Documents are therefore cut into chunks of about a million words.  A chunk asks for the
 counts of its distinct words and pairs, each once, however common they are; the counts are
 added up where they meet, and go back to the chunks, which then score their documents.
 """
@@ -90,9 +90,9 @@ def _chunks(words_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _repeats(group: np.ndarray, value: np.ndarray) -> np.ndarray:
     """How often each value occurs in its group."""
-    both = group * (value.max(initial=0) + 1) + value
+    both = group * (np.int64(value.max(initial=0)) + 1) + value
     _, at, counts = np.unique(both, return_inverse=True, return_counts=True)
-    return counts[at]
+    return counts.astype(np.int32)[at]
 
 
 class Chunk:
@@ -101,17 +101,17 @@ class Chunk:
     def __init__(self, table: pa.Table | pa.RecordBatch) -> None:
         row = table.select(["chunk", "vocabulary", "words", "sizes", "listed"]).to_pylist()[0]
         self.number, vocabulary = row["chunk"], _whole(row["vocabulary"], 6)
-        self.words, self.sizes = _whole(row["words"], 4).astype(np.int64), np.array(row["sizes"])
-        kinds = np.full(len(self.sizes), REST)
+        self.words, self.sizes = _whole(row["words"], 4).astype(np.int32), np.array(row["sizes"])
+        kinds = np.full(len(self.sizes), REST, np.int8)
         for doc in row["listed"] or []:
             kinds[doc["at"]] = {True: TARGET, False: REST, None: NEITHER}[doc["target"]]
-        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.doc = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         self.kind = kinds[self.doc]
         # Places of the words that follow another one of their document.
         self.second = np.flatnonzero(np.diff(self.doc) == 0) + 1
-        pairs = self.words[self.second - 1] * len(vocabulary) + self.words[self.second]
+        pairs = self.words[self.second - 1] * np.int64(len(vocabulary)) + self.words[self.second]
         distinct, at = np.unique(pairs, return_inverse=True)
-        self.pairs = at + len(vocabulary)
+        self.pairs = (at + len(vocabulary)).astype(np.int32)
         first, second = np.divmod(distinct, max(1, len(vocabulary)))
         mixed = (vocabulary[first] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + vocabulary[second]
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(16)
@@ -174,7 +174,7 @@ def _counted(chunks: DataFrame) -> DataFrame:
     return asked.groupBy("group").applyInArrow(add, _SUMS)
 
 
-def score(docs: DataFrame, targets: DataFrame, words_per_chunk: int = 2_000_000) -> DataFrame:
+def score(docs: DataFrame, targets: DataFrame, words_per_chunk: int = 1_250_000) -> DataFrame:
     """How much every document reads like the target documents rather than like the others.
 
     ``targets`` has ``doc_id`` and ``target``: the target model is counted on the documents
