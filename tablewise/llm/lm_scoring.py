@@ -98,7 +98,7 @@ def _repeats(group: np.ndarray, value: np.ndarray) -> np.ndarray:
 class Chunk:
     """The words and word pairs of some documents, as places in one array of ``keys``."""
 
-    def __init__(self, table: pa.Table | pa.RecordBatch) -> None:
+    def __init__(self, table: pa.Table) -> None:
         row = table.select(["chunk", "vocabulary", "words", "sizes", "listed"]).to_pylist()[0]
         self.number, vocabulary = row["chunk"], _whole(row["vocabulary"], 6)
         self.words, self.sizes = _whole(row["words"], 4).astype(np.int32), np.array(row["sizes"])
@@ -145,20 +145,17 @@ def _counted(chunks: DataFrame) -> DataFrame:
     target documents and in all others."""
     groups = 2 * int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(batch.num_rows):
-                chunk = Chunk(batch.slice(n, 1))
-                keys = chunk.keys[chunk.order]
-                group = ((keys >> np.uint64(16)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-                edges = np.flatnonzero(np.diff(group, prepend=-1))
-                parts = [(keys, 6), *((chunk.counts(k)[chunk.order], 4) for k in (TARGET, REST))]
-                packs = [[_planes(p, size) for p in np.split(v, edges[1:])] for v, size in parts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[edges]), pa.array(np.full(len(edges), chunk.number)),
-                     *(pa.array(p[: len(edges)], pa.binary()) for p in packs)],
-                    ["group", "chunk", "keys", "target", "rest"],
-                )
+    def ask(table: pa.Table) -> pa.Table:
+        chunk = Chunk(table)
+        keys = chunk.keys[chunk.order]
+        group = ((keys >> np.uint64(16)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        edges = np.flatnonzero(np.diff(group, prepend=-1))
+        parts = [(keys, 6), *((chunk.counts(k)[chunk.order], 4) for k in (TARGET, REST))]
+        packs = [[_planes(p, size) for p in np.split(v, edges[1:])] for v, size in parts]
+        return pa.table(
+            [group[edges], np.full(len(edges), chunk.number), *(pa.array(p[: len(edges)], pa.binary()) for p in packs)],
+            ["group", "chunk", "keys", "target", "rest"],
+        )
 
     def add(table: pa.Table) -> pa.Table:
         keys = [_whole(p, 6) for p in table.column("keys").to_pylist()]
@@ -170,7 +167,9 @@ def _counted(chunks: DataFrame) -> DataFrame:
             sums.append(pa.array([_planes(p, 6) for p in np.split(total, ends)], pa.binary()))
         return pa.table([table.column("chunk"), table.column("group"), *sums], ["chunk", "group", "target", "rest"])
 
-    asked = chunks.mapInArrow(ask, "group BIGINT, chunk BIGINT, keys BINARY, target BINARY, rest BINARY")
+    asked = chunks.groupBy("chunk").applyInArrow(
+        ask, "group BIGINT, chunk BIGINT, keys BINARY, target BINARY, rest BINARY"
+    )
     return asked.groupBy("group").applyInArrow(add, _SUMS)
 
 
