@@ -143,7 +143,7 @@ class Chunk:
 def _counted(chunks: DataFrame) -> DataFrame:
     """For every chunk and range of keys, how often the chunk's keys in that range occur in all
     target documents and in all others."""
-    groups = 2 * int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = 6 * int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(table: pa.Table) -> pa.Table:
         chunk = Chunk(table)
@@ -173,7 +173,7 @@ def _counted(chunks: DataFrame) -> DataFrame:
     return asked.groupBy("group").applyInArrow(add, _SUMS)
 
 
-def score(docs: DataFrame, targets: DataFrame, words_per_chunk: int = 1_250_000) -> DataFrame:
+def score(docs: DataFrame, targets: DataFrame, words_per_chunk: int = 1_000_000) -> DataFrame:
     """How much every document reads like the target documents rather than like the others.
 
     ``targets`` has ``doc_id`` and ``target``: the target model is counted on the documents
