@@ -25,7 +25,9 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>",
     re.S,
 )
-_ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+# Names such as "has-sidebar" tell what an element stands beside or holds, not what it is.
+_BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
@@ -50,14 +52,24 @@ JUNK_WORDS = frozenset(
     "notice pager pagination popup promo promoted related replies respond share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Never around a whole page.
+PARTS = (JUNK_TAGS | {"header"}) - {"form"}
 JUNK_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 
 
 class Page:
-    """The elements and text blocks of one page, read in a single pass."""
+    """The elements and text blocks of one page, read in a single pass.
 
-    def __init__(self, source: str) -> None:
+    Elements numbered in ``wrappers`` are kept whatever their tag and attributes say.
+    """
+
+    def __init__(self, source: str, wrappers: frozenset[int] = frozenset()) -> None:
         self.parents, self.labels, self.tags, self.junk = [-1], [""], [""], [False]
+        self._wrappers = wrappers
+        self._marked: list[int] = []  # elements that are junk themselves
+        self._hidden: set[int] = set()
+        # By element: characters left out, those in links counted against the others.
+        self._dropped: Counter[int] = Counter()
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._open = [0]
         self._count: Counter[str] = Counter()  # open elements by tag
@@ -80,7 +92,12 @@ class Page:
         self._flush()
 
     def _add(self, text: str) -> None:
-        if text and not self.junk[self._open[-1]]:
+        if not text:
+            return
+        if self.junk[self._open[-1]]:
+            size = len(text.strip())
+            self._dropped[self._open[-1]] += -size if self._links else size
+        else:
             self._text.append(text)
             self._linked += len(text) if self._links else 0
 
@@ -107,19 +124,25 @@ class Page:
                 if self.tags[above] in ("ul", "ol", "dl", "table", "select"):
                     break
         parent = self._open[-1]
-        found = {k: (v or "").strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
+        found: dict[str, str] = {}
+        for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
+            found.setdefault(name.lower(), value.strip("\"'").lower())
         names = found.get("class", "").split()
-        words = re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}")
+        words = re.findall(r"[a-z]+", _BESIDE.sub("", f"{found.get('class', '')} {found.get('id', '')}"))
         inside = self._count["article"] + self._count["main"]
-        self.junk.append(
-            self.junk[parent]
-            or tag in JUNK_TAGS
+        hidden = "hidden" in found or found.get("aria-hidden") == "true"
+        marked = len(self.tags) not in self._wrappers and (
+            tag in JUNK_TAGS
             or (tag == "header" and not inside)
             or (tag not in ("html", "body", "article", "main") and not JUNK_WORDS.isdisjoint(words))
             or found.get("role") in JUNK_ROLES
-            or "hidden" in found
-            or found.get("aria-hidden") == "true"
+            or hidden
         )
+        if marked:
+            self._marked.append(len(self.tags))
+            if hidden:
+                self._hidden.add(len(self.tags))
+        self.junk.append(self.junk[parent] or marked)
         # Digits number single pages or sections, and classes of the whole page tell what
         # kind of page it is, so the path leaves both out.
         names = {re.sub(r"\d+", "", n) for n in names if tag not in ("html", "body")} - {""}
@@ -142,6 +165,42 @@ class Page:
             if closed == tag:
                 break
 
+    def wrappers(self) -> frozenset[int]:
+        """Elements left out as junk that in truth hold the page.
+
+        Without such an element the page has no text outside links, or it has less than the
+        element, which also holds the page's main part or first heading.
+        """
+        kept = sum(len(text) - linked for _, text, linked in self.blocks)
+        if sum(size for size in self._dropped.values() if size > 0) <= kept:
+            return frozenset()
+        # The innermost marked element around every element, and what each holds itself.
+        marked, around, heads = set(self._marked), [0] * len(self.tags), set()
+        own: Counter[int] = Counter()
+        for element in range(1, len(self.tags)):
+            around[element] = element if element in marked else around[self.parents[element]]
+            own[around[element]] += self._dropped[element]
+            if self.tags[element] in ("main", "h1"):
+                heads.add(around[element])
+        inner: dict[int, list[int]] = {}
+        total: dict[int, int] = {}
+        for element in reversed(self._marked):
+            if self.tags[element] in PARTS:
+                continue
+            below = inner.get(element, ())
+            total[element] = max(0, own[element]) + sum(total[e] for e in below)
+            if not heads.isdisjoint(below):
+                heads.add(element)
+            inner.setdefault(around[self.parents[element]], []).append(element)
+        found, at = set(), 0
+        while around_page := [
+            e for e in inner.get(at, ()) if total[e] > kept and (not kept or (e in heads and e not in self._hidden))
+        ]:
+            at = max(around_page, key=lambda e: (e in heads, total[e], -e))
+            found.add(at)
+            kept += max(0, own[at])
+        return frozenset(found)
+
     def path(self, element: int) -> str:
         """The last eight tags and classes down to ``element``."""
         labels = []
@@ -178,6 +237,13 @@ class Page:
         return "\n".join(text for element, text, _ in self.blocks if inside[element])
 
 
+def read_page(source: str) -> Page:
+    """The page, with what wraps it as a whole kept."""
+    page = Page(source)
+    wrappers = page.wrappers()
+    return Page(source, wrappers) if wrappers else page
+
+
 def host_of(url: Column) -> Column:
     """The host of a web address in lower case, empty where there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
@@ -199,11 +265,11 @@ def _mapped(rows: DataFrame, read, keep: list[str]) -> DataFrame:
 
 
 def _vote(source: str, _: str | None) -> str | None:
-    return Page(source).best_path()
+    return read_page(source).best_path()
 
 
 def _extract(source: str, path: str | None) -> str:
-    page = Page(source)
+    page = read_page(source)
     return (path is not None and page.text(path)) or page.text(page.best_path())
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import html
 import re
 
-from tablewise.llm.html_text import extract_text, page_texts
+import pytest
+
+from tablewise.llm.html_text import extract_text, page_texts, read_page
 from tablewise.sources.tables import read_table
 
 # A made-up page with everything that is no article text around it.
@@ -39,6 +41,35 @@ def test_made_up_pages(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+ARTICLE = "<h1>Title</h1><p>A made-up article that goes on for a while.</p>"
+ARTICLE_TEXT = "Title\nA made-up article that goes on for a while."
+
+
+def own_text(source):
+    page = read_page(source)
+    return page.text(page.best_path())
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<body style="overflow:hidden"><article>{}</article>',
+        '<body><div data-hidden="false" title="role=menu">{}</div>',
+        '<body><div class="has-sidebar"><div>{}</div><div class="sidebar">Side</div></div><p>Bye</p>',
+        '<body><form><nav><a href="/">Home</a></nav><div>{}</div><div class="comments">' + "I agree. " * 20 + "</div></form>",
+        '<body aria-hidden="true"><form><div class="widget">{}</div></form>',
+        '<body><p>Loading</p><div class="sidebar-right"><main>{}</main><div class="sidebar">Side</div></div>',
+    ],
+)
+def test_wrappers_of_the_whole_page_are_no_junk(around):
+    assert own_text(around.replace("{}", ARTICLE)) == ARTICLE_TEXT
+
+
+def test_junk_stays_out_of_pages_without_text():
+    assert own_text('<body><div class="menu"><a href="/">Home</a> | <a href="/b">B</a></div><footer>Me</footer>') == ""
+    assert own_text(f"<body><div CLASS=x HIDDEN>{ARTICLE}</div><p>Seen</p>") == "Seen"
+
+
 def test_generated_pages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     want = {}
