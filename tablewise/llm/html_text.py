@@ -1,8 +1,8 @@
 """Main text of web pages, found where most pages of the same host keep theirs.
 
 Pages of one host share a template.  Every page's containers are scored by the text they
-hold outside links; the best container votes for its path of tags and classes, and the
-path that wins a host's vote says where to read the text of all its pages.
+hold outside links; the article around the best container votes for its path of tags and
+classes, and the path that wins a host's vote says where to read the text of all its pages.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ JUNK_WORDS = frozenset(
     "notice pager pagination popup promo promoted related replies respond share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Tags, classes and ids of what stands around the content of every page of a site.
+FRAME = frozenset("footer header masthead menu nav navbar navigation".split())
 # Never around a whole page.
 PARTS = (JUNK_TAGS | {"header"}) - {"form"}
 JUNK_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
@@ -68,6 +70,7 @@ class Page:
         self._wrappers = wrappers
         self._marked: list[int] = []  # elements that are junk themselves
         self._hidden: set[int] = set()
+        self._frames: list[int] = []  # the site's headers, menus and footers
         # By element: characters left out, those in links counted against the others.
         self._dropped: Counter[int] = Counter()
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
@@ -130,6 +133,8 @@ class Page:
         names = found.get("class", "").split()
         words = re.findall(r"[a-z]+", _BESIDE.sub("", f"{found.get('class', '')} {found.get('id', '')}"))
         inside = self._count["article"] + self._count["main"]
+        if inside:  # an article's own header has its title
+            words = [w for w in words if w != "header"]
         hidden = "hidden" in found or found.get("aria-hidden") == "true"
         marked = len(self.tags) not in self._wrappers and (
             tag in JUNK_TAGS
@@ -142,6 +147,8 @@ class Page:
             self._marked.append(len(self.tags))
             if hidden:
                 self._hidden.add(len(self.tags))
+            if tag in FRAME or not FRAME.isdisjoint([*names, found.get("id", "")]):
+                self._frames.append(len(self.tags))
         self.junk.append(self.junk[parent] or marked)
         # Digits number single pages or sections, and classes of the whole page tell what
         # kind of page it is, so the path leaves both out.
@@ -215,8 +222,8 @@ class Page:
         return element
 
     def best_path(self) -> str | None:
-        """The path of the container with most text outside links; what it holds only
-        through another container counts half."""
+        """The path of the article around the container with most text outside links; what
+        a container holds only through another one counts half."""
         scores: dict[int, float] = {}
         for element, text, linked in self.blocks:
             own = self._container(element)
@@ -224,7 +231,47 @@ class Page:
             if own > 0:
                 above = self._container(self.parents[own])
                 scores[above] = scores.get(above, 0) + (len(text) - linked) / 2
-        return self.path(max(scores, key=lambda e: (scores[e], -e))) if scores else None
+        return self.path(self._article(max(scores, key=lambda e: (scores[e], -e)))) if scores else None
+
+    def _article(self, best: int) -> int:
+        """The outermost element around container ``best`` that belongs to the same text.
+
+        That is every ``article``, and any other container whose further text is mostly
+        outside links.  One that also holds the site's header, menu or footer is the frame
+        of the page: it must hold such text itself, not only in other containers.  Nothing
+        outside ``main`` belongs to the text.
+        """
+        above, element = [], best
+        while element > 0 and self.tags[element] != "main":
+            element = self.parents[element]
+            above.append(element)
+        if not above:
+            return best
+        # Where every element meets the line of ancestors.
+        line, meets = {best, *above}, [0] * len(self.tags)
+        for element in range(1, len(self.tags)):
+            meets[element] = element if element in line else meets[self.parents[element]]
+        further: dict[int, list[int]] = {}  # characters outside links, in links, held itself
+        for element, text, linked in self.blocks:
+            if meets[element] != best:
+                sums = further.setdefault(meets[element], [0, 0, 0])
+                sums[0] += len(text) - linked
+                sums[1] += linked
+                sums[2] += len(text) - linked if self._container(element) in line else 0
+        frames = {meets[self.parents[e]] for e in self._frames}
+        free = links = own = 0
+        framed = False
+        for element in above:
+            sums = further.get(element, (0, 0, 0))
+            free, links, own = free + sums[0], links + sums[1], own + sums[2]
+            framed = framed or element in frames
+            if self.tags[element] == "article" or (
+                free > links
+                and (own or not framed)
+                and (element == 0 or self.tags[element] in CONTAINERS)
+            ):
+                best, free, links, own = element, 0, 0, 0
+        return best
 
     def text(self, path: str | None) -> str:
         """The blocks inside the containers at ``path``, joined by line breaks."""

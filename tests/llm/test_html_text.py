@@ -55,7 +55,7 @@ def own_text(source):
     [
         '<body style="overflow:hidden"><article>{}</article>',
         '<body><div data-hidden="false" title="role=menu">{}</div>',
-        '<body><div class="has-sidebar"><div>{}</div><div class="sidebar">Side</div></div><p>Bye</p>',
+        '<body><div class="has-sidebar"><div>{}</div><div class="sidebar">Side</div></div><div>Bye</div><footer>Me</footer>',
         '<body><form><nav><a href="/">Home</a></nav><div>{}</div><div class="comments">' + "I agree. " * 20 + "</div></form>",
         '<body aria-hidden="true"><form><div class="widget">{}</div></form>',
         '<body><p>Loading</p><div class="sidebar-right"><main>{}</main><div class="sidebar">Side</div></div>',
@@ -70,6 +70,25 @@ def test_junk_stays_out_of_pages_without_text():
     assert own_text(f"<body><div CLASS=x HIDDEN>{ARTICLE}</div><p>Seen</p>") == "Seen"
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        '<article><h1>Title</h1><p>Intro</p><div class="body">{}</div></article>',
+        '<main><h1>Title</h1><article><p>Intro</p><div><div class="body">{}</div></div></article></main>',
+        '<main><article><header class="entry-header"><h1>Title</h1></header><p>Intro</p><div>{}</div></article>{links}</main>',
+        '<div class="page"><div class="post"><h1>Title</h1><div>Intro</div><div>{}</div></div>{links}</div><div>Motto</div>',
+        '<h1>Title</h1><p>Intro</p><div class="body">{}</div>',
+    ],
+)
+def test_title_and_intro_around_the_longest_part(spark, article):
+    long = "A made-up text that is far longer than what stands above it. " * 3
+    links = "<div>" + '<a href="/x">Another page of this site</a> ' * 9 + "</div>"
+    page = f"<body><header>Site</header><nav>Menu</nav>{article}<footer>Me</footer></body>"
+    page = page.replace("{}", long).replace("{links}", links)
+    pages = spark.createDataFrame([(f"http://a.example/{i}", page) for i in range(3)], "url STRING, html STRING")
+    assert {r.text for r in extract_text(pages).collect()} == {f"Title\nIntro\n{long.strip()}"}
+
+
 def test_generated_pages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     want = {}
