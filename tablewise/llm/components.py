@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.sources.sinks import Run, write_table
@@ -18,6 +18,29 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.join(low, "a")
 
 
+def with_own_nodes(nodes: DataFrame, path: str) -> tuple[DataFrame, int | None]:
+    """``nodes`` with a number of its own for every row whose ``node`` is null.
+
+    These numbers follow the largest one given, so that they never name a component which
+    another node is in.  Also returns that largest one, or none if no ``node`` is null.
+    ``nodes`` is a written table; the result is written to ``path`` if it differs.
+    """
+    last, unnamed = nodes.agg(F.max("node"), F.count_if(F.col("node").isNull())).first()
+    if not unnamed:
+        return nodes, None
+    last, at = -1 if last is None else last, nodes.columns.index("node")
+    numbered = nodes.filter("node IS NULL").rdd.zipWithIndex().map(
+        lambda found: (*found[0][:at], last + 1 + found[1], *found[0][at + 1 :])
+    )
+    own = nodes.sparkSession.createDataFrame(numbered, nodes.schema)
+    return write_table(nodes.filter("node IS NOT NULL").union(own), path), last
+
+
+def named(component: Column, last: int | None) -> Column:
+    """``component``, or null where it is a number that :func:`with_own_nodes` gave."""
+    return component if last is None else F.when(component <= last, component)
+
+
 def connected(links: DataFrame, run: Run) -> DataFrame:
     """``(id, component)`` for every node of ``links`` (``a``, ``b``, both bigint) except the
     smallest of its component; ``component`` is that smallest node.

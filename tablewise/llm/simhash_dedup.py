@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewise.llm.common import packed, unpacked, workspace
-from tablewise.llm.components import connected
-from tablewise.llm.line_dedup import LAST_ID
+from tablewise.llm.components import connected, named, with_own_nodes
 from tablewise.llm.pairs import forest, groups, in_cells
 from tablewise.sources.sinks import write_table
 from tablewise.sources.tables import read_table
@@ -129,52 +128,65 @@ def _linked(nodes: DataFrame, max_distance: int) -> DataFrame:
     return in_cells(rows, ["mask", "bits"], "fingerprint").mapInArrow(run, "a BIGINT, b BIGINT")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """Add to every document its ``fingerprint`` (bigint) and ``component_id``.
-
-    Documents whose fingerprints differ in at most ``max_distance`` bits are linked;
-    ``component_id`` is the smallest ``doc_id`` reachable over links.  Fingerprints, not
-    documents, are compared, so copies of one text cost no more than one.  Input columns of
-    the added names are replaced.
-
-    Texts without words, null ones included, share fingerprint 0 and are linked like any
-    other.  Rows that share a ``doc_id`` are one document with the links of all of them;
-    rows without an id come after all others, and their component has no id if they are
-    alone in it.
-    """
+def _with_components(docs: DataFrame, shingle: int, max_distance: int) -> tuple[DataFrame, int | None]:
+    """``docs`` packed as ``row``, with ``fingerprint`` and ``component``; in a component
+    above the number returned, if any, no document has an id."""
     run = workspace(docs.sparkSession, "simhash")
     rows = write_table(with_fingerprints(docs, shingle), run.path("fingerprints"))
-    key = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(LAST_ID))
-    ids = rows.select(key.alias("id"), "fingerprint").distinct()
-    nodes = write_table(
-        ids.groupBy("fingerprint").agg(F.min("id").alias("node")), run.path("nodes")
+    ids = rows.select(F.col("row.doc_id").cast("long").alias("id"), "fingerprint").distinct()
+    nodes, last = with_own_nodes(
+        write_table(ids.groupBy("fingerprint").agg(F.min("id").alias("node")), run.path("nodes")),
+        run.path("numbered"),
     )
     # Rows of one document may differ in text: its fingerprints then belong together.
     several = ids.join(nodes, "fingerprint").filter("id <> node").select(
         F.col("id").alias("a"), F.col("node").alias("b")
     )
-    repeated = ids.groupBy("id").count().filter("count > 1").select(F.col("id").alias("a"))
+    repeated = ids.filter("id IS NOT NULL").groupBy("id").count().filter("count > 1").select(F.col("id").alias("a"))
     links = _linked(nodes, max_distance).union(several.join(repeated, "a", "left_semi"))
     components = connected(links, run).withColumnRenamed("id", "node")
     found = nodes.join(components, "node", "left").select(
-        "fingerprint", F.nullif(F.coalesce("component", "node"), F.lit(LAST_ID)).alias("component")
+        "fingerprint", F.coalesce("component", "node").alias("component")
     )
+    return rows.join(found, "fingerprint"), last
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
+    """Add to every document its ``fingerprint`` (bigint) and ``component_id``.
+
+    Documents whose fingerprints differ in at most ``max_distance`` bits are linked;
+    ``component_id`` is the smallest ``doc_id`` reachable over links.  Fingerprints, not
+    documents, are compared, so copies of one text cost no more than one.  Input columns of
+    the added names are replaced.
+
+    Texts without words, null ones included, share fingerprint 0 and are linked like any
+    other.  Rows that share a ``doc_id`` are one document with the links of all of them.
+    Rows without an id are linked by their texts only; a component in which no row has an
+    id has none either.
+    """
+    rows, last = _with_components(docs, shingle, max_distance)
     return unpacked(
-        rows.join(found, "fingerprint"),
+        rows,
         "row",
         docs.columns,
         fingerprint=F.col("fingerprint"),
-        component_id=F.col("component"),
+        component_id=named(F.col("component"), last),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep of each group of near-duplicates the document with the smallest ``doc_id``.
+    """Keep of each group of near-duplicates the document with the smallest ``doc_id``, or
+    any one row if none has an id.
 
     Returns the columns of ``docs``; see :func:`near_duplicates` for what is linked.
     """
-    found = near_duplicates(docs.select("doc_id", packed(docs).alias("row"), "text"), shingle, max_distance)
-    return unpacked(found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))), "row", docs.columns)
+    texts = docs.select("doc_id", packed(docs).alias("row"), "text")
+    rows, last = _with_components(texts, shingle, max_distance)
+    kept = rows.filter(F.col("row.doc_id").cast("long") == F.col("component")).select("row.row")
+    if last is not None:
+        without = rows.filter(F.col("component") > last).groupBy("component")
+        kept = kept.union(without.agg(F.first("row.row").alias("row")).select("row"))
+    return unpacked(kept, "row", docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

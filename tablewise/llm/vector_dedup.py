@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tablewise.llm.common import packed, unpacked, workspace
-from tablewise.llm.components import connected
-from tablewise.llm.line_dedup import LAST_ID
+from tablewise.llm.components import connected, named, with_own_nodes
 from tablewise.llm.pairs import forest, groups, in_cells
 from tablewise.sources.sinks import write_table
 from tablewise.sources.tables import read_table
@@ -177,7 +176,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
 
     Vectors that are null, empty, zero or hold null or non-finite numbers, and vectors of
     different length, link with nothing.  Equal vectors are compared once.  Rows that share a
-    ``vec_id`` have one component; rows without an id come after all others.
+    ``vec_id`` have one component.  Rows without an id are linked by their vectors only; a
+    component in which no row has an id has none either, and one vector of it is kept, with
+    its exact copies.
     """
     run = workspace(vectors.sparkSession, "vectors")
     values = F.col("embedding")
@@ -185,17 +186,17 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     usable = F.coalesce(finite & F.exists(values, lambda x: x != 0), F.lit(False))
     rows = vectors.select(
         packed(vectors).alias("row"),
-        F.coalesce(F.col("vec_id").cast("long"), F.lit(LAST_ID)).alias("id"),
+        F.col("vec_id").cast("long").alias("id"),
         F.when(usable, F.xxhash64("embedding")).alias("h1"),
         F.when(usable, F.xxhash64(F.lit(1), "embedding")).alias("h2"),
     )
-    nodes = write_table(
+    nodes, last = with_own_nodes(write_table(
         rows.filter("h1 IS NOT NULL")
         .groupBy("h1", "h2")
-        .agg(F.min("id").alias("node"), F.count("id").alias("copies"), F.first("row.embedding").alias("vector"))
+        .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("row.embedding").alias("vector"))
         .withColumn("size", F.size("vector")),
         run.path("nodes"),
-    )
+    ), run.path("numbered"))
     links = write_table(
         _links(nodes.select("node", "copies", "vector", "size"), min_cosine), run.path("links")
     )
@@ -205,18 +206,19 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
         nodes.select("h1", "h2", "node", "copies")
         .join(more, "node", "left")
         .join(components.withColumnRenamed("id", "node"), "node", "left")
-        .select("h1", "h2", F.coalesce("component", "node").alias("component"),
+        .select("h1", "h2", "node", F.coalesce("component", "node").alias("component"),
                 (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"))
     )
     joined = rows.join(found, ["h1", "h2"], "left")
     component = F.coalesce("component", "id")
+    own = F.coalesce("id", "node")
     return unpacked(
         joined,
         "row",
         vectors.columns,
         n_links=F.coalesce("n", F.lit(0)).cast("long"),
-        component_id=F.nullif(component, F.lit(LAST_ID)),
-        kept=F.col("id") == component,
+        component_id=named(component, last),
+        kept=F.coalesce(own == component, F.lit(True)),
     )
 
 

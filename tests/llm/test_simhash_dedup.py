@@ -76,11 +76,23 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id INT, text STRING, component_id STRING")
     out = near_duplicates(docs)
     assert out.columns == ["doc_id", "text", "component_id", "fingerprint"]
-    got = sorted((str(r.doc_id), r.component_id) for r in out.collect())
+    got = sorted(((str(r.doc_id), r.component_id) for r in out.collect()), key=str)
     assert got == sorted(
-        [("5", 3), ("3", 3), ("9", 3), ("4", 2), ("2", 2), ("7", 7), ("7", 7), ("None", 3), ("None", 3), ("8", 8), ("8", 8)]
+        [("5", 3), ("3", 3), ("9", 3), ("4", 2), ("2", 2), ("7", 7), ("7", 7), ("None", None), ("None", 3), ("8", 8), ("8", 8)],
+        key=str,
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 7, 7, 8, 8]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "3", "7", "7", "8", "8", "None"]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_link_by_text_only(spark):
+    # Made-up texts: copies without an id of two documents, and a text of their own, twice.
+    first, second, third = (" ".join(f"{w}{i}" for i in range(50)) for w in ("a", "b", "c"))
+    rows = [(5, first), (7, second), (None, first), (None, second), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    got = [(r.text[0], r.component_id) for r in near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == [("a", 5), ("a", 5), ("b", 7), ("b", 7), ("c", None), ("c", None)]
+    kept = [(r.doc_id, r.text[0]) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(5, "a"), (7, "b"), (None, "c")]

@@ -54,3 +54,13 @@ def test_odd_vectors(spark):
     assert got[7] == (3, 7, True) and got[8] == got[9] == (3, 7, False)
     assert got[12] == (1, 12, True) and got[None] == (1, 12, False)
     assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_without_id_link_by_value_only(spark):
+    rows = [(5, [1.0, 0.0]), (7, [0.0, 1.0]), (None, [1.0, 0.01]), (None, [0.01, 1.0]), (None, [-1.0, 0.0]),
+            (None, [-1.0, 0.01]), (None, None)]
+    out = near_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")).collect()
+    got = {str(r.embedding): (r.n_links, r.component_id) for r in out}
+    assert [got[str(v)] for _, v in rows] == [(1, 5), (1, 7), (1, 5), (1, 7), (1, None), (1, None), (0, None)]
+    assert [r.kept for r in out if r.component_id].count(True) == 2
+    assert [r.kept for r in out if r.component_id is None].count(True) == 2
