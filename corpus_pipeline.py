@@ -39,8 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no more than traces of benchmark items."""
-    return decontaminate(docs, read_table(spark, folder, "benchmark"))
+    """The documents that hold no more than traces of benchmark items, without those
+    passages; ``n_chars`` follows."""
+    kept = decontaminate(docs, read_table(spark, folder, "benchmark"), cut=True)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_benchmark_texts, run
 
 
 def test_stages_keep_the_columns(spark, data_dir):
@@ -18,3 +18,15 @@ def test_stages_keep_the_columns(spark, data_dir):
     tokens = run(spark, folder)
     assert tokens.count() == sizes[-1]
     assert tokens.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
+
+
+def test_benchmark_passages_leave_the_kept_documents(spark, scratch):
+    # Made-up texts: a long document quotes a whole benchmark item.
+    item = " ".join(f"item{i}" for i in range(59))
+    spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, f"{'word ' * 2000}{item} end", "en", "x", 0), (2, "clean text", "en", "x", 10), (3, item, "en", "x", 0)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
+    out = drop_benchmark_texts(spark, docs, scratch)
+    assert out.schema == docs.schema
+    got = {r.doc_id: (r.text, r.n_chars) for r in out.collect()}
+    assert got == {1: ("word " * 2000 + " end", 10_004), 2: ("clean text", 10)}
