@@ -12,7 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tablewise.jobs import enrolment, football, notes, retail, staff, vehicles
+from tablewise.jobs import enrolment, files, football, notes, retail, staff, vehicles
 from tablewise.streaming import matches as match_streams
 from tablewise.streaming import words as word_streams
 
@@ -23,14 +23,21 @@ JOBS = {
     "football-world-cup-years": football.tournament_year_stats,
     "football-team-records": football.team_records,
     "football-head-to-head": football.head_to_head,
+    "football-team-strength": football.team_strength,
+    "football-longest-unbeaten": football.longest_unbeaten,
+    "football-goal-scorers": football.goal_scorers_run,
     "football-ingest-stream": match_streams.ingest_matches,
     "football-top-scorers-stream": match_streams.stream_top_scoring_teams,
     "registrations": vehicles.registrations_run,
     "registrations-dedupe": vehicles.deduplicated,
     "purchases": retail.purchases_run,
     "purchases-spend-rank": retail.user_spend_rank,
+    "purchases-bought-together": retail.bought_together,
+    "purchases-forecast": retail.purchase_forecast,
+    "load-source-files": files.load_source_files,
     "notes": notes.notes_run,
     "notes-word-counts": notes.word_counts,
+    "notes-word-scores": notes.file_word_scores,
     "notes-word-counts-stream": word_streams.stream_word_counts,
     "staff-analytics": staff.salary_analytics,
     "enrolment": enrolment.enrolment_run,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import football as plan
+from tablewise.plans import league
 from tablewise.session import job_folder
 from tablewise.sources.sinks import Run, write_table, written_counts
 from tablewise.sources.tables import read_table, validate_schema
@@ -78,6 +79,14 @@ def team_records(spark: SparkSession, folder: str) -> DataFrame:
     return plan.team_records(_matches(spark, folder))
 
 
+def team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return league.team_strength(_matches(spark, folder))
+
+
+def longest_unbeaten(spark: SparkSession, folder: str) -> DataFrame:
+    return league.longest_unbeaten(_matches(spark, folder))
+
+
 def _goals(spark: SparkSession, folder: str) -> DataFrame:
     return validate_schema(read_table(spark, folder, "goal_scorers"), "goal_scorers")
 
@@ -92,6 +101,30 @@ def tournament_top_scorers(
     return plan.tournament_top_scorers(_goals(spark, folder), _lines(spark, folder), tournament)
 
 
+def goal_scorers_run(
+    spark: SparkSession, folder: str, tournament: str = "FIFA World Cup"
+) -> DataFrame:
+    """The goal-scorer job: check the schema of the goals, then write three tables.
+
+    Writes every scorer's totals, the tournament's top scorers per year, and the goals that
+    belong to no known match, for someone to look into.  The three become current together
+    once all are complete; returns ``output, n_rows``.
+    """
+    goals, lines = _goals(spark, folder), _lines(spark, folder)
+    run = Run(spark, job_folder(spark, "goal_scorers_run", folder))
+    outputs = {
+        "scorer_goals": plan.goal_scorers(goals),
+        "tournament_top_scorers": plan.tournament_top_scorers(goals, lines, tournament),
+        "goals_without_match": plan.goals_without_match(goals, lines),
+    }
+    paths = {name: run.path(name) for name in outputs}
+    run_concurrently(
+        *[lambda df=df, path=paths[name]: write_table(df, path) for name, df in outputs.items()]
+    )
+    run.commit()
+    return written_counts(spark, paths)
+
+
 class BadHeader(ValueError):
     """The first line of the match-result input is not the expected header."""
 

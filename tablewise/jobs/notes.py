@@ -43,6 +43,10 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return plan.word_counts(_lines(spark, folder))
 
 
+def file_word_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.file_word_scores(_lines(spark, folder))
+
+
 def word_lookup(spark: SparkSession, folder: str, word: str = "Java") -> DataFrame:
     return plan.word_lookup(_lines(spark, folder), word)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.jobs.concurrent import run_concurrently
+from tablewise.plans import baskets
 from tablewise.plans import retail as plan
 from tablewise.session import job_folder
 from tablewise.sources.csv import read_csv, write_csv
@@ -88,6 +89,14 @@ def purchase_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return plan.purchase_median_approx(_purchases(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str, min_percent: int = 5) -> DataFrame:
+    return baskets.bought_together(_purchases(spark, folder), min_percent)
+
+
+def purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.purchase_forecast(_purchases(spark, folder))
+
+
 def csv_roundtrip_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Export purchases as a CSV folder with a header; read it back as text columns."""
     run = Run(spark, job_folder(spark, "purchases_csv", folder))
@@ -142,7 +151,7 @@ def purchases_run(spark: SparkSession, folder: str) -> DataFrame:
     def products() -> None:
         counts = write_table(plan.occupation_product_counts(df), paths["occupation_product_counts"])
         top_product = write_table(plan.top_product_from_counts(counts), paths["top_product"])
-        ordered = top_product.orderBy("occupation", "gender", "product_id")
+        ordered = top_product.orderBy("occupation", "product_id", "gender")
         write_table(plan.relabel_gender(ordered), paths["top_product_labelled"])
         top_category = write_table(plan.top_category(df), paths["top_category"])
         write_table(

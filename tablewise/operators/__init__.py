@@ -16,6 +16,7 @@ from tablewise.operators.joins import join_many_to_one_side, join_on
 from tablewise.operators.lines import drop_header, first_value, header_value, parse_delimited
 from tablewise.operators.ordering import first_and_last, preview, top_k
 from tablewise.operators.reshape import unpivot_pairs
+from tablewise.operators.running import running_sum
 
 __all__ = [
     "attach_group_aggregates",
@@ -35,6 +36,7 @@ __all__ = [
     "parse_delimited",
     "preview",
     "rank_by_value",
+    "running_sum",
     "top_k",
     "unpivot_pairs",
     "value_steps",

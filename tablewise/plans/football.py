@@ -204,6 +204,30 @@ def goal_scorers(goals: DataFrame) -> DataFrame:
     )
 
 
+def _match_keys(match_lines: DataFrame, tournament: str | None = None) -> DataFrame:
+    """Date and teams of the match lines, read as CSV, of one tournament or of all."""
+    record = match_lines.select(csv_fields("value", MATCH_FIELDS).alias("r"))
+    if tournament is not None:
+        record = record.filter(F.col("r.tournament") == tournament)
+    return record.select(
+        iso_date("r.date").alias("_date"),
+        strip_control("r.home_team").alias("_home"),
+        strip_control("r.away_team").alias("_away"),
+    )
+
+
+def _of_matches(goals: DataFrame, matches: DataFrame, how: str) -> DataFrame:
+    """The goals that belong to one of ``matches`` (``how`` left_semi) or to none (left_anti):
+    the dates are equal, and the teams, but for white space around them."""
+    return goals.join(
+        matches,
+        (F.col("date") == F.col("_date"))
+        & (strip_control("home_team") == F.col("_home"))
+        & (strip_control("away_team") == F.col("_away")),
+        how,
+    )
+
+
 def tournament_top_scorers(
     goals: DataFrame, match_lines: DataFrame, tournament: str = "FIFA World Cup"
 ) -> DataFrame:
@@ -212,25 +236,19 @@ def tournament_top_scorers(
     A goal belongs to the tournament if a match line of it has the same date and teams,
     however many lines do.  Own goals and goals without a scorer don't count.
     """
-    record = match_lines.select(csv_fields("value", MATCH_FIELDS).alias("r"))
-    matches = record.filter(F.col("r.tournament") == tournament).select(
-        iso_date("r.date").alias("date"),
-        strip_control("r.home_team").alias("home"),
-        strip_control("r.away_team").alias("away"),
-    )
     counted = goals.filter(~F.coalesce("own_goal", F.lit(False)) & F.col("scorer").isNotNull())
-    in_matches = counted.select(
-        "date",
-        strip_control("home_team").alias("home"),
-        strip_control("away_team").alias("away"),
-        "scorer",
-    ).join(matches, ["date", "home", "away"], "left_semi")
+    in_matches = _of_matches(counted, _match_keys(match_lines, tournament), "left_semi")
     totals = in_matches.groupBy(F.year("date").alias("year"), "scorer").agg(
         F.count(F.lit(1)).alias("goals")
     )
     return keep_group_max(totals, ["year"], "goals")
 
 
+def goals_without_match(goals: DataFrame, match_lines: DataFrame) -> DataFrame:
+    """The goals that belong to no match line of any tournament, unchanged."""
+    return _of_matches(goals, _match_keys(match_lines), "left_anti")
+
+
 def team_year_goals(matches: DataFrame) -> DataFrame:
     """Per team and calendar year: appearances, goals scored and goals conceded."""
     apps = unpivot_pairs(
@@ -508,3 +526,34 @@ SELECT * FROM (VALUES
 ) AS t(output, n_rows)
 """
 )
+
+GOAL_SCORERS_RUN_SQL = r"""
+WITH fields AS (
+  SELECT [CASE WHEN starts_with(x, '"') THEN x[2:-2] ELSE x END
+          for x in regexp_extract_all(value || ',', '("[^"]*"|[^,"]*),', 1)] AS r
+  FROM match_lines
+),
+matches AS (
+  SELECT DISTINCT CASE WHEN regexp_full_match(r[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN TRY_CAST(r[1] AS DATE) END AS date,
+    regexp_replace(r[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS home,
+    regexp_replace(r[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS away, r[6] AS tournament
+  FROM fields
+),
+goals AS (
+  SELECT *, regexp_replace(home_team, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS home,
+    regexp_replace(away_team, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS away
+  FROM goal_scorers
+),
+totals AS (
+  SELECT year(date) AS year, scorer, count(*) AS n
+  FROM goals SEMI JOIN (SELECT * FROM matches WHERE tournament = 'FIFA World Cup') USING (date, home, away)
+  WHERE own_goal IS NOT TRUE AND scorer IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM (VALUES
+  ('scorer_goals', (SELECT count(*) FROM (SELECT DISTINCT scorer FROM goal_scorers))),
+  ('tournament_top_scorers', (SELECT count(*) FROM
+     (SELECT rank() OVER (PARTITION BY year ORDER BY n DESC) AS place FROM totals) WHERE place = 1)),
+  ('goals_without_match', (SELECT count(*) FROM goals ANTI JOIN matches USING (date, home, away)))
+) AS t(output, n_rows)
+"""

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.strings import space_tokens
+from tablewise.operators.groups import join_back
 from tablewise.operators.lines import first_value
 from tablewise.operators.ordering import top_k
+from tablewise.sources.sinks import stored
 
 
 def line_count(lines: DataFrame) -> DataFrame:
@@ -84,6 +86,25 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return _tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def file_word_scores(lines: DataFrame) -> DataFrame:
+    """How strongly each word marks out each file: frequent in it, rare in the others.
+
+    Per file (``source``) and word in it: ``n`` occurrences, ``n_files`` that hold the word and
+    ``score = n * ln(files / n_files)``.  Files without any word count as files; the empty
+    token is no word.
+    """
+    words = lines.select("source", F.explode(space_tokens("value")).alias("word"))
+    counts = stored(
+        words.filter("word <> ''").groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")),
+        "word_counts",
+    )
+    files = lines.agg(F.count_distinct("source")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    return join_back(counts, spread, ["word"]).select(
+        "source", "word", "n", "n_files", (F.col("n") * F.log(files / F.col("n_files"))).alias("score")
+    )
+
+
 def word_lookup(lines: DataFrame, word: str = "Java") -> DataFrame:
     """The count of one exact token; no row when it does not occur.
 
@@ -168,3 +189,14 @@ SELECT * FROM (VALUES
   ('word_or_count', (SELECT count(*) FROM wc WHERE word = 'Java' OR n = 2))
 ) AS t(output, n_rows)
 """
+
+FILE_WORD_SCORES_SQL = """
+WITH tokens AS (
+  SELECT source, unnest(string_split(value, ' ')) AS word FROM note_lines
+),
+counts AS (SELECT source, word, count(*) AS n FROM tokens WHERE word <> '' GROUP BY source, word)
+SELECT source, word, n, count(*) OVER (PARTITION BY word) AS n_files,
+       n * ln((SELECT count(DISTINCT source) FROM note_lines)::DOUBLE
+              / count(*) OVER (PARTITION BY word)) AS score
+FROM counts
+"""

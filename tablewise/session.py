@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 # Version of the output layout below the shared folder; a change in how jobs lay out
 # their outputs or streaming state takes a new version, so old state is never misread.
-OUTPUT_LAYOUT = "v2"
+OUTPUT_LAYOUT = "v3"
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewise.sources.csv import read_csv
+from tablewise.sources.csv import load_csv
 from tablewise.sources.tables import SCHEMAS
 
 # The source files' headers, in the order of the table's columns.
@@ -36,8 +35,5 @@ def load_registrations(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by header, in any order.  Text that is no number of its column's type
     loads as null and the row stays; all other text, postal codes included, is unchanged.
     """
-    source = read_csv(spark, path)
-    columns = zip(REGISTRATION_HEADERS, SCHEMAS["registrations"].fields, strict=True)
-    return source.select(
-        *[F.col(f"`{header}`").try_cast(f.dataType).alias(f.name) for header, f in columns]
-    )
+    schema = SCHEMAS["registrations"]
+    return load_csv(spark, path, dict(zip(schema.names, REGISTRATION_HEADERS, strict=True)), schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ class Run:
 
     def drop(self, name: str) -> None:
         """Delete a table that this run wrote and no longer needs."""
-        hpath, fs = _filesystem(self.spark, self.path(name))
+        hpath, fs = file_system(self.spark, self.path(name))
         fs.delete(hpath, True)
 
     def commit(self) -> None:
@@ -94,7 +95,7 @@ def written_counts(
     return reduce(DataFrame.unionByName, parts).orderBy("_pos").drop("_pos")
 
 
-def _filesystem(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -102,28 +103,72 @@ def _filesystem(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach."""
-    hpath, fs = _filesystem(spark, path)
+    hpath, fs = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on any file system Spark can reach."""
-    hpath, fs = _filesystem(spark, path)
+    hpath, fs = file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the folders matching ``pattern`` that hold a complete table, in order."""
-    hpath, fs = _filesystem(spark, f"{pattern}/_SUCCESS")
+    hpath, fs = file_system(spark, f"{pattern}/_SUCCESS")
     return sorted(s.getPath().getParent().getName() for s in fs.globStatus(hpath) or [])
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> str:
-    """Write one file at a new ``path`` on any file system Spark can reach."""
-    hpath, fs = _filesystem(spark, path)
-    out = fs.create(hpath, False)
+    """Write one file at a new ``path`` on any file system Spark can reach.
+
+    The file appears complete or not at all: it is written beside its place and renamed.
+    """
+    hpath, fs = file_system(spark, path)
+    part, _ = file_system(spark, f"{path}.{uuid.uuid4().hex[:8]}.part")
+    out = fs.create(part, False)
     try:
         out.write(data)
     finally:
         out.close()
+    if not fs.rename(part, hpath):
+        raise FileExistsError(path)
     return path
+
+
+def plain_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, without the scheme and host of its file system."""
+    hpath, fs = file_system(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """All data files below ``path``, in order; names that begin with ``_`` or ``.`` are
+    left out, as Spark's readers do."""
+    hpath, fs = file_system(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toString())
+    return sorted(found)
+
+
+def first_lines(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The first line of every data file below ``path``; None for an empty file.
+
+    Reads a few kilobytes of each file, many files at a time, whatever their size.
+    """
+    jvm = spark.sparkContext._jvm
+
+    def first(file: str) -> str | None:
+        hpath, fs = file_system(spark, file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
+            reader.close()
+
+    files = list_files(spark, path)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return dict(zip(files, pool.map(first, files), strict=True))

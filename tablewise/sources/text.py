@@ -12,9 +12,11 @@ def read_lines(spark: SparkSession, path: str, with_position: bool = False) -> D
     Lines end at a line feed only, so a carriage return or other control character
     inside a line is kept as text.  With ``with_position`` the scan also yields
     ``file_path``, ``file_offset`` (start of the split) and ``row_in_split``; sorting
-    by those three restores file order across all splits of all files.
+    by those three restores file order across all splits of all files.  Files in nested
+    folders are read too.
     """
-    df = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    df = reader.text(path)
     if with_position:
         df = df.select(
             "value",

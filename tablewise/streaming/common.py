@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.sources.sinks import complete_folders
@@ -53,34 +52,25 @@ STATE_STORES = {
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def publish_updates(
+def publish_totals(
     totals: DataFrame, path: str, checkpoint: str, name: str, state_store: str | None = None
 ) -> StreamingQuery:
-    """Keep running aggregates in the checkpointed state store and publish, after
-    every micro-batch, the rows whose totals changed.
+    """Keep running aggregates in the checkpointed state store and write all of them, after
+    every micro-batch, to a new folder ``<path>/batch-<id>-<attempt>``.
 
-    Each batch's changes go to a new folder ``<path>/batch-<id>-<attempt>`` tagged
-    with ``_batch``.  A batch that is replayed after a failure but was already
-    published is executed without output, and a failed attempt's folder has no
-    ``_SUCCESS`` marker, so readers ignore it.  Nothing is deleted or overwritten.
+    A batch repeated after a failure writes the same totals to another folder; a failed
+    attempt's folder is never complete, so readers ignore it.
     """
     spark = totals.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if complete_folders(spark, f"{path}/batch-{batch_id:012d}-*"):
-            # Already published: run the batch without output so its state is
-            # committed again, as the stateful plan only runs when the batch does.
-            batch.write.format("noop").mode("overwrite").save()
-            return
         folder = f"{path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
-            "errorifexists"
-        ).parquet(folder)
+        batch.write.mode("errorifexists").parquet(folder)
 
     writer = (
         totals.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
+        .outputMode("complete")
         .foreachBatch(write)
         .trigger(availableNow=True)
     )
@@ -94,47 +84,9 @@ def publish_updates(
         spark.conf.set(_PROVIDER_CONF, before)
 
 
-def published_batches(spark: SparkSession, path: str, prefix: str = "batch") -> dict[int, str]:
-    """Completed folders ``<prefix>-<id>-<attempt>`` below ``path``: id to one folder."""
-    done: dict[int, str] = {}
-    for folder in complete_folders(spark, f"{path}/{prefix}-*"):
-        done.setdefault(int(folder.split("-")[1]), folder)
-    return done
-
-
-def _latest_changes(
-    spark: SparkSession, path: str, keys: list[str], values: list[str]
-) -> DataFrame | None:
-    """Every key's latest values and their ``_batch``: from the latest snapshot, if any, and
-    the batches published after it."""
-    batches, snapshots = published_batches(spark, path), published_batches(spark, path, "snapshot")
-    base = max(snapshots, default=-1)
-    folders = [f"{path}/{f}" for b, f in batches.items() if b > base]
-    folders += [f"{path}/{snapshots[base]}"] if snapshots else []
-    if not folders:
-        return None
-    return spark.read.parquet(*folders).groupBy(*keys).agg(
-        *[F.max_by(v, "_batch").alias(v) for v in values], F.max("_batch").alias("_batch")
-    )
-
-
-def current_totals(
-    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str
-) -> DataFrame:
-    """The latest published value of every key (from the highest batch holding it)."""
-    latest = _latest_changes(spark, path, keys, values)
-    return spark.createDataFrame([], schema) if latest is None else latest.drop("_batch")
-
-
-def compact_totals(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> None:
-    """Maintenance for streams that run for long: write the current totals as a snapshot
-    ``snapshot-<last batch id>-<attempt>``, from which later readers start.
-
-    Call it from time to time, for example once a day; older folders are left in place.
-    """
-    latest = _latest_changes(spark, path, keys, values)
-    if latest is not None:
-        last = max(published_batches(spark, path), default=0)
-        latest.write.mode("errorifexists").parquet(
-            f"{path}/snapshot-{last:012d}-{uuid.uuid4().hex[:8]}"
-        )
+def current_totals(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The totals after the latest complete batch; no rows before the first one."""
+    batches = complete_folders(spark, f"{path}/batch-*")
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{batches[-1]}")

@@ -20,7 +20,7 @@ from tablewise.sources.tables import FILES_PER_TRIGGER, SCHEMAS, stream_table, t
 from tablewise.streaming.common import (
     append_files,
     current_totals,
-    publish_updates,
+    publish_totals,
     run_until_caught_up,
 )
 
@@ -91,9 +91,9 @@ def stream_top_scoring_teams(
 ) -> DataFrame:
     """Running goal totals per team over streamed match lines; returns the top ``k``.
 
-    Totals live in the query's checkpointed state store; after each micro-batch the
-    changed totals are published below ``<out>/team_totals`` (see
-    :func:`tablewise.streaming.common.publish_updates`).  Restarting resumes from the
+    Totals live in the query's checkpointed state store; after each micro-batch
+    all totals are written below ``<out>/team_totals`` (see
+    :func:`tablewise.streaming.common.publish_totals`).  Restarting resumes from the
     checkpoint without counting a line twice.
     """
     out = out or job_folder(spark, "football_top_scoring_teams_stream", folder)
@@ -112,9 +112,7 @@ def stream_top_scoring_teams(
     )
     path = f"{out}/team_totals"
     run_until_caught_up(
-        publish_updates(totals, path, f"{out}/_checkpoints/totals", "team_totals", state_store)
-    )
-    current = current_totals(
-        spark, path, ["team"], ["total_goals"], "team STRING, total_goals BIGINT"
+        publish_totals(totals, path, f"{out}/_checkpoints/totals", "team_totals", state_store)
     )
+    current = current_totals(spark, path, "team STRING, total_goals BIGINT")
     return top_k(current, [F.col("total_goals").desc(), F.col("team").asc()], k)

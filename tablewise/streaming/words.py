@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.strings import space_tokens
 from tablewise.session import job_folder
 from tablewise.sources.tables import FILES_PER_TRIGGER, stream_table
-from tablewise.streaming.common import current_totals, publish_updates, run_until_caught_up
+from tablewise.streaming.common import current_totals, publish_totals, run_until_caught_up
 
 
 def stream_word_counts(
@@ -21,8 +21,8 @@ def stream_word_counts(
     """Running token counts over streamed note lines; returns ``word, n``.
 
     Tokens are those of :func:`tablewise.functions.strings.space_tokens`.  Counts
-    live in the checkpointed state store and each micro-batch publishes the changed
-    counts below ``<out>/word_counts``.  The vocabulary grows with the text (junk and
+    live in the checkpointed state store and each micro-batch writes all of them
+    below ``<out>/word_counts``.  The vocabulary grows with the text (junk and
     rare tokens included), so the state lives in RocksDB by default rather than on
     the executors' heap.
     """
@@ -35,6 +35,6 @@ def stream_word_counts(
     )
     path = f"{out}/word_counts"
     run_until_caught_up(
-        publish_updates(counts, path, f"{out}/_checkpoints/words", "word_counts", state_store)
+        publish_totals(counts, path, f"{out}/_checkpoints/words", "word_counts", state_store)
     )
-    return current_totals(spark, path, ["word"], ["n"], "word STRING, n BIGINT")
+    return current_totals(spark, path, "word STRING, n BIGINT")

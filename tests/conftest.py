@@ -13,6 +13,7 @@ from tablewise.session import local_session
 
 TABLES = [
     "match_lines",
+    "goal_scorers",
     "registrations",
     "purchases",
     "note_lines",

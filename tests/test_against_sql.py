@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tablewise.jobs import enrolment, football, notes, retail, staff, vehicles
+from tablewise.plans import baskets, league
 from tablewise.plans import enrolment as enrolment_sql
 from tablewise.plans import football as football_sql
 from tablewise.plans import notes as notes_sql
@@ -31,6 +32,10 @@ CASES = {
     "tournament_leaders": (football.tournament_leaders, football_sql.TOURNAMENT_LEADERS_SQL, False),
     "year_team_rank": (football.year_team_rank, football_sql.YEAR_TEAM_RANK_SQL, False),
     "results_run": (football.results_run, football_sql.RESULTS_RUN_SQL, True),
+    "longest_unbeaten": (football.longest_unbeaten, league.LONGEST_UNBEATEN_SQL, False),
+    "goal_scorers_run": (football.goal_scorers_run, football_sql.GOAL_SCORERS_RUN_SQL, False),
+    "bought_together": (retail.bought_together, baskets.BOUGHT_TOGETHER_SQL, False),
+    "file_word_scores": (notes.file_word_scores, notes_sql.FILE_WORD_SCORES_SQL, False),
     "top_cities": (vehicles.top_cities_by_substring, vehicles_sql.TOP_CITIES_BY_SUBSTRING_SQL, True),
     "city_counts": (vehicles.city_counts_for_make, vehicles_sql.CITY_COUNTS_FOR_MAKE_SQL, True),
     "county_avg": (vehicles.county_avg_model_year, vehicles_sql.COUNTY_AVG_MODEL_YEAR_SQL, True),

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewise.plans import football, notes
 from tablewise.sources.tables import read_table
 from tablewise.streaming import ingest_matches, stream_top_scoring_teams, stream_word_counts
+from tablewise.streaming.common import current_totals
 
 
 def _split_table(spark, src_folder, name, dst_folder, parts):
@@ -72,7 +74,7 @@ def test_word_counts_stream_equals_batch(spark, data_dir, scratch):
     assert got.filter(F.col("word") == "").count() <= 1
 
 
-def test_replayed_batch_after_a_crash_is_not_published_twice(spark, data_dir, scratch):
+def test_replayed_batch_after_a_crash_counts_no_line_twice(spark, data_dir, scratch):
     src = f"{data_dir}/sf0.001"
     files = _split_table(spark, src, "match_lines", f"{scratch}/all", 2)
     live = f"{scratch}/live"
@@ -86,30 +88,34 @@ def test_replayed_batch_after_a_crash_is_not_published_twice(spark, data_dir, sc
     if os.path.exists(f"{commits}/.{last}.crc"):
         os.remove(f"{commits}/.{last}.crc")
     again = stream_top_scoring_teams(spark, live, out=out, max_files_per_trigger=1).collect()
-    published = [f for f in os.listdir(f"{out}/team_totals") if f.startswith(f"batch-{last:012d}-")]
     assert again == first
-    assert len(published) == 1
-
-
-def test_totals_reader_compacts_many_batches(spark, scratch):
-    from tablewise.streaming.common import compact_totals, current_totals, published_batches
-
-    path = f"{scratch}/totals"
-    # made-up per-batch changes: key k takes the value of the last batch that touched it
-    for b in range(6):
-        rows = [("a", b)] + ([("b", 100 + b)] if b % 2 == 0 else [])
-        spark.createDataFrame(rows, "k STRING, v BIGINT").withColumn(
-            "_batch", F.lit(b).cast("long")
-        ).write.parquet(f"{path}/batch-{b:012d}-test")
-    first = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT").collect()))
-    assert first == [("a", 5), ("b", 104)]
-    compact_totals(spark, path, ["k"], ["v"])
-    assert list(published_batches(spark, path, prefix="snapshot")) == [5]
-    spark.createDataFrame([("b", 7)], "k STRING, v BIGINT").withColumn(
-        "_batch", F.lit(6).cast("long")
-    ).write.parquet(f"{path}/batch-{6:012d}-test")
-    again = sorted(map(tuple, current_totals(spark, path, ["k"], ["v"], "k STRING, v BIGINT").collect()))
-    assert again == [("a", 5), ("b", 7)]
+
+
+def test_totals_are_those_of_the_latest_complete_batch(spark, scratch):
+    path, schema = f"{scratch}/totals", "k STRING, v BIGINT"
+    assert current_totals(spark, path, schema).count() == 0
+    for batch in (2, 10):
+        spark.createDataFrame([("a", batch)], schema).write.parquet(f"{path}/batch-{batch:012d}-x")
+    os.makedirs(f"{path}/batch-{11:012d}-x")  # stopped while writing
+    assert [tuple(r) for r in current_totals(spark, path, schema).collect()] == [("a", 10)]
+
+
+def test_ingest_starts_after_a_stop_while_noting_the_header(spark, data_dir, scratch, monkeypatch):
+    src, out = f"{data_dir}/sf0.001", f"{scratch}/out"
+
+    class Stop(Exception):
+        pass
+
+    def stopped(spark, path, data):
+        os.makedirs(out, exist_ok=True)
+        open(f"{path}.1a2b3c4d.part", "w").close()  # what a cut-off write leaves
+        raise Stop
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr("tablewise.streaming.matches.write_bytes", stopped)
+        ingest_matches(spark, src, out)
+    expected = football.parse_matches(read_table(spark, src, "match_lines"))
+    assert ingest_matches(spark, src, out).count() == expected.count()
 
 
 def test_ingest_started_before_any_file_arrives(spark, data_dir, scratch):
