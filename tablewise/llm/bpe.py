@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from hashlib import sha256 as sha
 from itertools import islice
 
 import numpy as np
@@ -22,9 +23,9 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from tablewise.llm.common import packed, sha256, unpacked, workspace
+from tablewise.llm.common import packed, text_slices, unpacked, workspace
 from tablewise.sources.sinks import write_bytes
 from tablewise.sources.tables import read_table
 
@@ -329,6 +330,12 @@ def token_ids(column: pa.Array) -> Iterator[np.ndarray]:
         yield row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, np.int32)
 
 
+def _id_lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    ids = np.concatenate([np.zeros(0, np.int32), *rows])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+
+
 def decode_ids(tables: Tables, ids: np.ndarray) -> str:
     """The text of a sequence of token ids; incomplete characters become U+FFFD."""
     starts = tables.text_starts[ids].astype(np.int64)
@@ -376,11 +383,7 @@ class Codec:
         """
 
         def run(column: pa.Array, encoder: Encoder) -> pa.Array:
-            rows = list(encoder.encode_column(column))
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            return pa.ListArray.from_arrays(
-                pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]))
-            )
+            return _id_lists(list(encoder.encode_column(column)))
 
         return self._mapped(docs, text, ids, ArrayType(IntegerType()), run)
 
@@ -420,14 +423,37 @@ def tokenized_documents(
     return token_digests(read_table(spark, folder, "documents"), Codec(spark, tokenizer))
 
 
+def _joined(ids: np.ndarray, names: np.ndarray) -> bytes:
+    """Decimal ids joined by commas; ``names`` has every id with a comma behind it."""
+    return names[ids].tobytes().translate(None, b"\0")[:-1]
+
+
 def token_digests(docs: DataFrame, codec: Codec, keep_ids: bool = False) -> DataFrame:
     """``doc_id`` with the token count and the digests of ids and decoded text, and with
-    ``keep_ids`` the ids themselves."""
-    encoded = codec.encode(docs.select("doc_id", "text")).select("doc_id", "ids")
-    return codec.decode(encoded).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        sha256(F.col("text")).alias("decoded_sha256"),
-        *(["ids"] if keep_ids else []),
+    ``keep_ids`` the ids themselves.
+
+    Texts are encoded, decoded and digested in one pass, a few megabytes at a time, so memory
+    does not depend on their length or number.  A null text counts as empty.
+    """
+    rows = docs.select("doc_id", "text")
+    schema = StructType(
+        [rows.schema["doc_id"], StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
+         StructField("decoded_sha256", StringType())]
+        + [StructField("ids", ArrayType(IntegerType()))] * keep_ids
     )
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = codec.encoder()
+        names = np.array([f"{i},".encode() for i in range(len(encoder.tables.text_starts))])
+        for batch in text_slices(batches):
+            counts, digests, decoded, kept = [], [], [], []
+            for ids in encoder.encode_column(batch.column("text")):
+                counts.append(len(ids))
+                digests.append(sha(_joined(ids, names)).hexdigest())
+                decoded.append(sha(decode_ids(encoder.tables, ids).encode()).hexdigest())
+                if keep_ids:
+                    kept.append(ids)
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests), pa.array(decoded)]
+            yield pa.RecordBatch.from_arrays(columns + [_id_lists(kept)] * keep_ids, schema.names)
+
+    return rows.mapInArrow(over, schema)

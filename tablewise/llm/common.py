@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +43,20 @@ def lower_ascii(text: Column) -> Column:
 def sha256(text: Column) -> Column:
     """Lowercase hexadecimal SHA-256 of the UTF-8 text; null counts as empty."""
     return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 1 << 22
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose column ``text`` has about ``size`` bytes.
+
+    A batch is bounded by its number of rows only, so what a task makes of long texts at a
+    time would not be bounded without this.
+    """
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch.column(text)).fill_null(0)
+        filled = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64) // size
+        edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:], strict=False):
+            if end > start:
+                yield batch.slice(start, end - start)
