@@ -178,14 +178,19 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def match_items(
-    docs: DataFrame, items: DataFrame, window: int = 13, words_per_automaton: int = 1_000_000
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 13,
+    words_per_automaton: int = 1_000_000,
+    shortened: str | None = None,
 ) -> DataFrame:
     """Add to every document which of its words lie inside a passage of ``items``.
 
     ``items`` has ``item_id`` and ``text``.  Adds ``n_words``, ``spans`` (word positions
     from ``start`` to before ``end``; spans of different automata may overlap), ``n_hit``
     (words inside any span) and ``item_ids`` (items with an occurring window, sorted);
-    input columns of those names are replaced.
+    input columns of those names are replaced.  ``shortened`` names a further column for the
+    text without the spans, null where there are none.
 
     An automaton holds items of about ``words_per_automaton`` words together, which bounds
     what is sent to the executors; more items are matched by further automata, one after
@@ -200,11 +205,13 @@ def match_items(
         F.expr("CAST(NULL AS BIGINT) AS n_words"),
         F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>) AS spans"),
         F.expr("CAST(array() AS ARRAY<BIGINT>) AS item_ids"),
+        F.expr("CAST(NULL AS STRING) AS shortened"),
     )
     for part in range(slices):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(slices)) == part)
         automaton = ItemAutomaton([tuple(r) for r in own.toLocalIterator()], window)
-        rows = _matched_by(rows, docs.sparkSession.sparkContext.broadcast(automaton))
+        cut = shortened is not None and part == slices - 1
+        rows = _matched_by(rows, docs.sparkSession.sparkContext.broadcast(automaton), cut)
     inside = F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end - 1)))
     return unpacked(
         rows,
@@ -216,14 +223,15 @@ def match_items(
         .cast("long"),
         spans=F.col("spans"),
         item_ids=F.array_sort(F.array_distinct("item_ids")),
+        **({shortened: F.col("shortened")} if shortened else {}),
     )
 
 
-def _matched_by(rows: DataFrame, automaton) -> DataFrame:
+def _matched_by(rows: DataFrame, automaton, cut: bool) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = batch.column("row")
-            counts, spans, found = [], [], []
+            counts, spans, found, shorter = [], [], [], []
             before = zip(
                 batch.column("spans").to_pylist(), batch.column("item_ids").to_pylist(), strict=True
             )
@@ -233,10 +241,11 @@ def _matched_by(rows: DataFrame, automaton) -> DataFrame:
                 counts.append(len(words))
                 spans.append([*old, *({"start": a, "end": b} for a, b in new)])
                 found.append([*ids, *(i for i in items if i is not None)])
+                shorter.append(cut_spans(text.as_py(), spans[-1]) if cut and spans[-1] else None)
             yield pa.RecordBatch.from_arrays(
                 [row, pa.array(counts, pa.int64()), pa.array(spans, _SPANS),
-                 pa.array(found, pa.list_(pa.int64()))],
-                ["row", "n_words", "spans", "item_ids"],
+                 pa.array(found, pa.list_(pa.int64())), pa.array(shorter, pa.string())],
+                ["row", "n_words", "spans", "item_ids", "shortened"],
             )
 
     return rows.mapInArrow(match, rows.schema)
@@ -270,18 +279,11 @@ def decontaminate(
     rest stay unchanged, or with ``cut`` lose the matched spans.  Returns the columns of
     ``docs``; texts without words stay.
     """
-    rows = match_items(docs.select(packed(docs).alias("row"), "text"), items, window).filter(
-        (F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words") * max_share)
-    )
-    if not cut:
-        return unpacked(rows, "row", docs.columns)
-    shorter = F.udf(cut_spans, "string", useArrow=False)
-    return unpacked(
-        rows,
-        "row",
-        docs.columns,
-        text=F.when(F.col("n_hit") > 0, shorter("text", "spans")).otherwise(F.col("text")),
-    )
+    rows = match_items(
+        docs.select(packed(docs).alias("row"), "text"), items, window, shortened="rest" if cut else None
+    ).filter((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words") * max_share))
+    rest = {"text": F.coalesce("rest", F.col("row.text"))} if cut else {}
+    return unpacked(rows, "row", docs.columns, **rest)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,3 +30,18 @@ def test_benchmark_passages_leave_the_kept_documents(spark, scratch):
     assert out.schema == docs.schema
     got = {r.doc_id: (r.text, r.n_chars) for r in out.collect()}
     assert got == {1: ("word " * 2000 + " end", 10_004), 2: ("clean text", 10)}
+
+
+def test_odd_tables_go_through_all_stages(spark, scratch):
+    # Made-up rows: repeated ones, null and empty texts, no id, and no language label at all.
+    schema = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+    rows = [(1, "one short text\nof two lines", None, None, None)] * 3 + [(2, None, None, "x", 0), (3, "", None, "x", 0)]
+    rows += [(None, "a text without an id", None, "x", 1), (5, "123 456", None, "x", 7)]
+    spark.createDataFrame([(1, None)], "item_id BIGINT, text STRING").write.parquet(f"{scratch}/a/benchmark.parquet")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/a/documents.parquet")
+    got = sorted((r.doc_id or 0, r.n_tokens) for r in run(spark, f"{scratch}/a").collect())
+    assert [doc_id for doc_id, _ in got] == [0, 1, 1, 1, 2, 5]
+    assert [n > 0 for _, n in got] == [True, True, True, True, False, True]
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/b/documents.parquet")
+    spark.createDataFrame([], "item_id BIGINT, text STRING").write.parquet(f"{scratch}/b/benchmark.parquet")
+    assert run(spark, f"{scratch}/b").count() == 0
