@@ -13,15 +13,17 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewise.llm.common import packed, unpacked
+from tablewise.sources.sinks import stored
 from tablewise.sources.tables import read_table
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>",
     re.S,
 )
@@ -52,6 +54,15 @@ JUNK_WORDS = frozenset(
     "notice pager pagination popup promo promoted related replies respond share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words beside them in such names; with any other word, as in "related-work", the name says
+# what a section is about.
+PLAIN_WORDS = frozenset(
+    "area article bar block bottom box button buttons container content entry form global inner item "
+    "items left link links list main page panel post posts primary right secondary section site top "
+    "wrap wrapper".split()
+)
+# Paths longer than this are told apart by a hash.
+LONG_PATH = 200
 # Tags, classes and ids of what stands around the content of every page of a site.
 FRAME = frozenset("footer header masthead menu nav navbar navigation".split())
 # Never around a whole page.
@@ -59,6 +70,14 @@ PARTS = (JUNK_TAGS | {"header"}) - {"form"}
 JUNK_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 
 
+def _junk_name(name: str) -> bool | None:
+    """Whether a class or id marks what stands around an article; None if it only may."""
+    words = re.findall("[a-z]+", name)
+    if JUNK_WORDS.isdisjoint(words):
+        return False
+    return True if all(w in JUNK_WORDS or w in PLAIN_WORDS for w in words) else None
+
+
 class Page:
     """The elements and text blocks of one page, read in a single pass.
 
@@ -66,7 +85,10 @@ class Page:
     """
 
     def __init__(self, source: str, wrappers: frozenset[int] = frozenset()) -> None:
-        self.parents, self.labels, self.tags, self.junk = [-1], [""], [""], [False]
+        self.parents, self.paths, self.tags, self.junk = [-1], [""], [""], [False]
+        # By element: the innermost container, and the innermost element whose name may mark it
+        # as junk, around it or itself.
+        self.containers, self.doubtful = [0], [0]
         self._wrappers = wrappers
         self._marked: list[int] = []  # elements that are junk themselves
         self._hidden: set[int] = set()
@@ -78,9 +100,13 @@ class Page:
         self._count: Counter[str] = Counter()  # open elements by tag
         self._text: list[str] = []
         self._linked = self._links = at = 0
-        while match := _MARKUP.search(source, at):
+        last = source.rfind(">") + 1  # no markup ends after it
+        while match := _MARKUP.search(source, at, last):
             self._add(source[at : match.start()])
             at = match.end()
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(source)
+                break
             tag = (match[2] or match[5] or "").lower()
             if not tag:
                 continue
@@ -91,7 +117,7 @@ class Page:
             if tag in RAW:
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
                 at = close.start() if close else len(source)
-        self._add(source[at:])
+        self._add(source[at:].partition("<!--")[0])
         self._flush()
 
     def _add(self, text: str) -> None:
@@ -119,7 +145,7 @@ class Page:
             self._add(" ")
         if tag in VOID:
             return
-        if ended := ENDS.get(tag):
+        if (ended := ENDS.get(tag)) and any(self._count[t] for t in ended):
             for above in reversed(self._open):
                 if self.tags[above] in ended:
                     self._end(self.tags[above])
@@ -131,15 +157,16 @@ class Page:
         for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
             found.setdefault(name.lower(), value.strip("\"'").lower())
         names = found.get("class", "").split()
-        words = re.findall(r"[a-z]+", _BESIDE.sub("", f"{found.get('class', '')} {found.get('id', '')}"))
         inside = self._count["article"] + self._count["main"]
+        named = _BESIDE.sub("", f"{found.get('class', '')} {found.get('id', '')}").split()
         if inside:  # an article's own header has its title
-            words = [w for w in words if w != "header"]
+            named = [n.replace("header", "") for n in named]
+        verdicts = {_junk_name(n) for n in named}
         hidden = "hidden" in found or found.get("aria-hidden") == "true"
         marked = len(self.tags) not in self._wrappers and (
             tag in JUNK_TAGS
             or (tag == "header" and not inside)
-            or (tag not in ("html", "body", "article", "main") and not JUNK_WORDS.isdisjoint(words))
+            or (tag not in ("html", "body", "article", "main") and True in verdicts)
             or found.get("role") in JUNK_ROLES
             or hidden
         )
@@ -153,7 +180,10 @@ class Page:
         # Digits number single pages or sections, and classes of the whole page tell what
         # kind of page it is, so the path leaves both out.
         names = {re.sub(r"\d+", "", n) for n in names if tag not in ("html", "body")} - {""}
-        self.labels.append(".".join([tag, *sorted(names)]))
+        path = f"{self.paths[parent]}>{'.'.join([tag, *sorted(names)])}".lstrip(">")
+        self.paths.append(path if len(path) <= LONG_PATH else xxhash.xxh3_128_hexdigest(path))
+        self.containers.append(len(self.tags) if tag in CONTAINERS else self.containers[parent])
+        self.doubtful.append(len(self.tags) if None in verdicts else self.doubtful[parent])
         self.tags.append(tag)
         self.parents.append(parent)
         self._open.append(len(self.tags) - 1)
@@ -208,30 +238,17 @@ class Page:
             kept += max(0, own[at])
         return frozenset(found)
 
-    def path(self, element: int) -> str:
-        """The last eight tags and classes down to ``element``."""
-        labels = []
-        while element > 0 and len(labels) < 8:
-            labels.append(self.labels[element])
-            element = self.parents[element]
-        return ">".join(reversed(labels))
-
-    def _container(self, element: int) -> int:
-        while element > 0 and self.tags[element] not in CONTAINERS:
-            element = self.parents[element]
-        return element
-
     def best_path(self) -> str | None:
         """The path of the article around the container with most text outside links; what
         a container holds only through another one counts half."""
         scores: dict[int, float] = {}
         for element, text, linked in self.blocks:
-            own = self._container(element)
+            own = self.containers[element]
             scores[own] = scores.get(own, 0) + len(text) - linked
             if own > 0:
-                above = self._container(self.parents[own])
+                above = self.containers[self.parents[own]]
                 scores[above] = scores.get(above, 0) + (len(text) - linked) / 2
-        return self.path(self._article(max(scores, key=lambda e: (scores[e], -e)))) if scores else None
+        return self.paths[self._article(max(scores, key=lambda e: (scores[e], -e)))] if scores else None
 
     def _article(self, best: int) -> int:
         """The outermost element around container ``best`` that belongs to the same text.
@@ -257,7 +274,7 @@ class Page:
                 sums = further.setdefault(meets[element], [0, 0, 0])
                 sums[0] += len(text) - linked
                 sums[1] += linked
-                sums[2] += len(text) - linked if self._container(element) in line else 0
+                sums[2] += len(text) - linked if self.containers[element] in line else 0
         frames = {meets[self.parents[e]] for e in self._frames}
         free = links = own = 0
         framed = False
@@ -274,14 +291,24 @@ class Page:
         return best
 
     def text(self, path: str | None) -> str:
-        """The blocks inside the containers at ``path``, joined by line breaks."""
+        """The blocks inside the containers at ``path``, joined by line breaks.
+
+        Elements whose names only hint at junk are left out if most of their text is links.
+        """
         inside = [path == ""]
         for element in range(1, len(self.tags)):
             inside.append(
                 inside[self.parents[element]]
-                or (self.tags[element] in CONTAINERS and self.path(element) == path)
+                or (self.tags[element] in CONTAINERS and self.paths[element] == path)
             )
-        return "\n".join(text for element, text, _ in self.blocks if inside[element])
+        free: Counter[int] = Counter()
+        for element, text, linked in self.blocks:
+            free[self.doubtful[element]] += len(text) - 2 * linked
+        return "\n".join(
+            text
+            for element, text, _ in self.blocks
+            if inside[element] and (not self.doubtful[element] or free[self.doubtful[element]] > 0)
+        )
 
 
 def read_page(source: str) -> Page:
@@ -344,7 +371,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     )
     rows = pages.select(packed(pages).alias("row"), host_of(F.col("url")).alias("host"))
     found = _mapped(
-        rows.join(winners, "host", "left").select("row", F.col("row.html").alias("html"), "path"),
+        rows.join(stored(winners, "paths"), "host", "left").select("row", F.col("row.html").alias("html"), "path"),
         _extract,
         ["row"],
     )

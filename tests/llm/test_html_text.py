@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -99,3 +100,41 @@ def test_generated_pages(spark, data_dir):
         want[r.page_id] = "\n".join(t for t in texts if t)
     got = {r.page_id: r.text for r in page_texts(spark, folder).collect()}
     assert got == want
+
+
+def test_sections_of_an_article_stay_whatever_they_are_about():
+    names = ["related-work", "ad-free", "notice-period", "widget-guide", "cookie-recipe"]
+    parts = "".join(f'<section class="{n}" id="{n}"><p>All about {n}.</p></section>' for n in names)
+    junk = '<div class="related-reading"><a href="/a">Another page</a> <a href="/b">One more</a></div>'
+    junk += '<div class="cookie-banner">We use them.</div><div class="share-buttons">Share</div>'
+    for around in ("<article>{}</article>", '<div class="text">{}</div>'):
+        page = "<body>" + around.replace("{}", ARTICLE + parts + junk)
+        assert own_text(page) == "\n".join([ARTICLE_TEXT, *(f"All about {n}." for n in names)])
+
+
+def test_deep_pages_keep_what_stands_beside_the_article_out(spark):
+    links = '<div class="more">' + '<a href="/x">Another page</a> ' * 9 + "</div>"
+    page = "<body>" + '<div class="level">' * 12 + f'<div class="text">{ARTICLE}</div>{links}' + "</div>" * 12
+    pages = spark.createDataFrame([(f"http://a.example/{i}", page) for i in range(3)], "url STRING, html STRING")
+    assert {r.text for r in extract_text(pages).collect()} == {ARTICLE_TEXT}
+
+
+@pytest.mark.parametrize(
+    "piece", ['<a href="x', '<a b="x>"', "<ul><li>item ", "<div>text<li>x</li>", "<div class='a", "<!-- ", "<td>x", "<p>x</i>"]
+)
+def test_time_grows_with_the_page_alone(piece):
+    began = time.process_time()
+    own_text(piece * ((1 << 20) // len(piece)) + ">")
+    assert time.process_time() - began < 20
+
+
+def test_unclosed_comments_hide_the_rest():
+    assert own_text(f"<body><div>{ARTICLE}</div><!-- <p>no</p> no") == ARTICLE_TEXT
+    assert own_text(f"<body><div>{ARTICLE}</div>") == ARTICLE_TEXT
+    assert own_text("plain <!-- no") == "plain"
+
+
+def test_a_tied_vote_has_one_winner(spark):
+    pages = [("http://a.example/1", "<body><div class=a>First text</div>"), ("http://a.example/2", "<body><div class=b>Second text</div>")]
+    out = extract_text(spark.createDataFrame(pages, "url STRING, html STRING"))
+    assert {r.text for r in out.collect()} == {"First text", "Second text"}
