@@ -26,13 +26,18 @@ JOBS = {
     "football-team-strength": football.team_strength,
     "football-longest-unbeaten": football.longest_unbeaten,
     "football-goal-scorers": football.goal_scorers_run,
+    "football-score-mismatches": football.score_mismatches,
     "football-ingest-stream": match_streams.ingest_matches,
     "football-top-scorers-stream": match_streams.stream_top_scoring_teams,
     "registrations": vehicles.registrations_run,
     "registrations-dedupe": vehicles.deduplicated,
+    "registrations-clean": vehicles.cleaned,
+    "registrations-within-reach": vehicles.within_reach,
     "purchases": retail.purchases_run,
     "purchases-spend-rank": retail.user_spend_rank,
     "purchases-bought-together": retail.bought_together,
+    "purchases-suggestions": retail.buyer_suggestions,
+    "purchases-subtotals": retail.spend_subtotals,
     "purchases-forecast": retail.purchase_forecast,
     "load-source-files": files.load_source_files,
     "notes": notes.notes_run,

@@ -101,6 +101,10 @@ def tournament_top_scorers(
     return plan.tournament_top_scorers(_goals(spark, folder), _lines(spark, folder), tournament)
 
 
+def score_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.score_mismatches(_goals(spark, folder), _lines(spark, folder))
+
+
 def goal_scorers_run(
     spark: SparkSession, folder: str, tournament: str = "FIFA World Cup"
 ) -> DataFrame:

@@ -93,6 +93,14 @@ def bought_together(spark: SparkSession, folder: str, min_percent: int = 5) -> D
     return baskets.bought_together(_purchases(spark, folder), min_percent)
 
 
+def buyer_suggestions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return baskets.buyer_suggestions(_purchases(spark, folder), k)
+
+
+def spend_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.spend_subtotals(_purchases(spark, folder))
+
+
 def purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.purchase_forecast(_purchases(spark, folder))
 

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewise.jobs.concurrent import run_concurrently
 from tablewise.plans import vehicles as plan
 from tablewise.session import job_folder
-from tablewise.sources.sinks import Run, write_table, written_counts
+from tablewise.sources.sinks import (
+    Run,
+    latest_run_folder,
+    write_bytes,
+    write_table,
+    written_counts,
+)
 from tablewise.sources.tables import read_table, validate_schema
 
 
@@ -74,6 +80,48 @@ def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def within_reach(spark: SparkSession, folder: str, km: float = 5) -> DataFrame:
+    return plan.vehicles_within_reach(_registrations(spark, folder), km)
+
+
+def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the registrations with each vehicle once and one spelling per make and city, and
+    return the written table."""
+    run = Run(spark, job_folder(spark, "ev_registrations_clean", folder))
+    once = write_table(plan.dedupe(_registrations(spark, folder)), run.path("work_vehicles"))
+    table = write_table(
+        plan.one_spelling(plan.one_spelling(once, "make"), "city"), run.path("registrations")
+    )
+    run.commit()
+    return table
+
+
+def update_registrations(spark: SparkSession, kept: str, snapshot: DataFrame, name: str) -> DataFrame:
+    """Bring the kept registrations table to a newly published snapshot.
+
+    ``kept`` is the folder that holds the table's versions; ``latest_run_folder`` names the
+    current one, with the vehicles in ``registrations`` and what the last update changed in
+    ``changes`` (see ``plans.vehicles.changed_vehicles``), which is also returned.  The first
+    snapshot adds every vehicle.  Repeated rows count once.
+
+    ``name`` tells snapshots apart.  A version becomes current once it is complete, so an
+    update that was stopped midway starts again from the same table; one that had finished is
+    not applied again, and returns the changes it made.
+    """
+    snapshot = validate_schema(snapshot, "registrations")
+    changes_schema = "vehicle_id BIGINT, change STRING"
+    current = latest_run_folder(spark, kept)
+    if current and spark.read.text(f"{current}/snapshot", wholetext=True).first()[0] == name:
+        return spark.read.schema(changes_schema).parquet(f"{current}/changes")
+    run = Run(spark, kept)
+    new = write_table(plan.dedupe(snapshot), run.path("registrations"))
+    old = spark.read.schema(new.schema).parquet(f"{current}/registrations") if current else new.limit(0)
+    changes = write_table(plan.changed_vehicles(old, new), run.path("changes"))
+    write_bytes(spark, f"{run.path('snapshot')}/name.txt", name.encode())
+    run.commit()
+    return changes
+
+
 def registrations_run(
     spark: SparkSession, folder: str, as_of_year: int | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from tablewise.operators.groups import (
 )
 from tablewise.operators.joins import join_many_to_one_side, join_on
 from tablewise.operators.lines import drop_header, first_value, header_value, parse_delimited
+from tablewise.operators.nearby import sum_within
 from tablewise.operators.ordering import first_and_last, preview, top_k
 from tablewise.operators.reshape import unpivot_pairs
 from tablewise.operators.running import running_sum
@@ -37,6 +38,7 @@ __all__ = [
     "preview",
     "rank_by_value",
     "running_sum",
+    "sum_within",
     "top_k",
     "unpivot_pairs",
     "value_steps",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators.groups import join_back
+from tablewise.operators.running import running_sum
 from tablewise.sources.sinks import stored
 
 
@@ -63,6 +64,52 @@ def bought_together(df: DataFrame, min_percent: int = 5) -> DataFrame:
     )
 
 
+def buyer_suggestions(df: DataFrame, k: int = 5) -> DataFrame:
+    """For every buyer, the ``k`` products most popular in their occupation that they lack.
+
+    Returns ``user_id``, ``position`` (from 1), ``product_id`` and ``buyers``, the number of
+    buyers of that occupation who bought the product; ties go by ``product_id``.  A buyer's
+    occupation is the smallest on their rows.  A null product is none.
+
+    Products are numbered by popularity within each occupation.  What a buyer lacks are the
+    gaps between the numbers of their own products, so buyers never meet all products.
+    """
+    buyers = stored(df.groupBy("user_id").agg(F.min("occupation").alias("occupation")), "buyers")
+    bought = df.filter("product_id IS NOT NULL").select("user_id", "product_id").distinct()
+    bought = stored(bought.join(buyers, "user_id"), "bought")
+    popular = bought.groupBy("occupation", "product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    popular = popular.select("*", (-F.col("buyers")).alias("_order"), F.lit(1).alias("_one"))
+    numbered = running_sum(popular, ["occupation"], ["_order", "product_id"], "_one", "number")
+    numbered = stored(numbered.select("occupation", "product_id", "buyers", "number"), "numbered")
+
+    # Behind each buyer's products comes one number past the last, which ends the last gap.
+    last = numbered.groupBy("occupation").agg((F.max("number") + 1).alias("number"))
+    own = bought.join(numbered, ["occupation", "product_id"]).select("user_id", "occupation", "number")
+    ends = buyers.join(last, "occupation").select("user_id", "occupation", "number")
+    in_order = Window.partitionBy("user_id").orderBy("number")
+    gaps = own.unionByName(ends).select(
+        "user_id",
+        "occupation",
+        "number",
+        F.lag("number", 1, 0).over(in_order).alias("_before"),
+        F.row_number().over(in_order).alias("_place"),
+    )
+    lacking = F.col("_before") - F.col("_place") + 1
+    upto = F.least(F.col("number") - 1, F.col("_before") + k - lacking)
+    missing = gaps.filter(upto > F.col("_before")).select(
+        "user_id",
+        "occupation",
+        F.posexplode(F.sequence(F.col("_before") + 1, upto)).alias("_at", "number"),
+        lacking.alias("_lacking"),
+    )
+    return missing.join(numbered, ["occupation", "number"]).select(
+        "user_id",
+        (F.col("_lacking") + F.col("_at") + 1).cast("int").alias("position"),
+        "product_id",
+        "buyers",
+    )
+
+
 # Attributes with few values, which the regression learns from; products come on top.
 ATTRIBUTES = [
     "gender",
@@ -152,3 +199,15 @@ SELECT product_a, product_b, buyers_both,
        buyers_both * (SELECT n FROM everyone)::DOUBLE / (a.buyers::DOUBLE * b.buyers) AS lift
 FROM both_bought JOIN products a ON a.product_id = product_a JOIN products b ON b.product_id = product_b
 """
+
+BUYER_SUGGESTIONS_SQL = """
+WITH buyers AS (SELECT user_id, min(occupation) AS occupation FROM purchases GROUP BY user_id),
+bought AS (SELECT DISTINCT user_id, product_id FROM purchases WHERE product_id IS NOT NULL),
+popular AS (SELECT occupation, product_id, count(*) AS buyers FROM bought JOIN buyers USING (user_id) GROUP BY ALL),
+lacking AS (
+  SELECT user_id, product_id, popular.buyers FROM buyers JOIN popular USING (occupation)
+  ANTI JOIN bought USING (user_id, product_id)
+)
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS position, product_id, buyers
+FROM lacking WINDOW w AS (PARTITION BY user_id ORDER BY buyers DESC, encode(product_id)) QUALIFY position <= 5
+"""

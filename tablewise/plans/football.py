@@ -249,6 +249,39 @@ def goals_without_match(goals: DataFrame, match_lines: DataFrame) -> DataFrame:
     return _of_matches(goals, _match_keys(match_lines), "left_anti")
 
 
+def score_mismatches(goals: DataFrame, match_lines: DataFrame) -> DataFrame:
+    """Matches with listed goals that don't add up to the final score.
+
+    A match is a distinct date, pair of teams and score of the lines, read as CSV, whose two
+    scores are integers.  ``home_listed`` and ``away_listed`` count the goal rows of that date
+    and those teams by the team they are credited to: own goals, goals without a scorer and
+    repeated rows too.  Matches without any goal row are left out.
+    """
+    teams = [strip_control(c) for c in ("home_team", "away_team")]
+    listed = goals.groupBy("date", *[t.alias(c) for t, c in zip(teams, ("_home", "_away"), strict=True)]).agg(
+        *[
+            F.count_if(strip_control("team") == t).alias(c)
+            for t, c in zip(teams, ("home_listed", "away_listed"), strict=True)
+        ]
+    )
+    record = match_lines.select(csv_fields("value", MATCH_FIELDS).alias("r"))
+    matches = record.select(
+        iso_date("r.date").alias("date"),
+        strip_control("r.home_team").alias("home_team"),
+        strip_control("r.away_team").alias("away_team"),
+        *[strict_int(f"r.{c}", strip="spaces").alias(c) for c in ("home_score", "away_score")],
+    ).dropna()
+    same = (F.col("home_team") == F.col("_home")) & (F.col("away_team") == F.col("_away"))
+    differs = (F.col("home_listed") != F.col("home_score")) | (F.col("away_listed") != F.col("away_score"))
+    columns = matches.columns
+    return (
+        matches.distinct()
+        .join(listed.withColumnRenamed("date", "_date"), (F.col("date") == F.col("_date")) & same)
+        .filter(differs)
+        .select(*columns, "home_listed", "away_listed")
+    )
+
+
 def team_year_goals(matches: DataFrame) -> DataFrame:
     """Per team and calendar year: appearances, goals scored and goals conceded."""
     apps = unpivot_pairs(
@@ -557,3 +590,32 @@ SELECT * FROM (VALUES
   ('goals_without_match', (SELECT count(*) FROM goals ANTI JOIN matches USING (date, home, away)))
 ) AS t(output, n_rows)
 """
+
+SCORE_MISMATCHES_SQL = r"""
+WITH fields AS (
+  SELECT [CASE WHEN starts_with(x, '"') THEN x[2:-2] ELSE x END
+          for x in regexp_extract_all(value || ',', '("[^"]*"|[^,]*),', 1)] AS r
+  FROM match_lines
+),
+matches AS (
+  SELECT DISTINCT CASE WHEN regexp_full_match(r[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN TRY_CAST(r[1] AS DATE) END AS date,
+    regexp_replace(r[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS home_team,
+    regexp_replace(r[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS away_team,
+    CASE WHEN regexp_full_match(trim(r[4]), '[+-]?[0-9]+') THEN TRY_CAST(trim(r[4]) AS INTEGER) END AS home_score,
+    CASE WHEN regexp_full_match(trim(r[5]), '[+-]?[0-9]+') THEN TRY_CAST(trim(r[5]) AS INTEGER) END AS away_score
+  FROM fields
+),
+goals AS (
+  SELECT date, regexp_replace(home_team, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS home_team,
+    regexp_replace(away_team, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS away_team,
+    regexp_replace(team, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS team
+  FROM goal_scorers
+)
+SELECT date, home_team, away_team, home_score, away_score,
+       count(*) FILTER (WHERE team = home_team) AS home_listed,
+       count(*) FILTER (WHERE team = away_team) AS away_listed
+FROM matches JOIN goals USING (date, home_team, away_team)
+WHERE home_score IS NOT NULL AND away_score IS NOT NULL
+GROUP BY ALL HAVING home_listed <> home_score OR away_listed <> away_score
+"""

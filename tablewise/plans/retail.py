@@ -334,6 +334,30 @@ def purchase_median_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+# What spending is summed up by, in the order in which ``grouped_by`` names them.
+SPEND_ATTRIBUTES = ["gender", "age", "city_category", "occupation"]
+
+
+def spend_subtotals(df: DataFrame) -> DataFrame:
+    """Purchases, distinct buyers and spending for every subset of four attributes.
+
+    ``grouped_by`` names the attributes of the subset, joined by commas, and is empty for the
+    grand total; attributes outside it are null.  A null value is a group of its own.  Rows are
+    added up per buyer first, so the 16 subsets multiply buyers, not purchases.
+    """
+    buyers = df.groupBy(*SPEND_ATTRIBUTES, "user_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("purchase").alias("_spent")
+    )
+    inside = [F.when(F.grouping(c) == 0, F.lit(c)) for c in SPEND_ATTRIBUTES]
+    totals = buyers.cube(*SPEND_ATTRIBUTES).agg(
+        F.concat_ws(",", *inside).alias("grouped_by"),
+        F.sum("_rows").alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("_spent").alias("total_purchase"),
+    )
+    return totals.select("grouped_by", *SPEND_ATTRIBUTES, "purchases", "buyers", "total_purchase")
+
+
 # --- DuckDB statements of the same results, over the raw table ``purchases`` ---
 
 SINGLE_BUYER_AVG_SPEND_SQL = """
@@ -514,3 +538,12 @@ SELECT * FROM (VALUES
 ) AS t(output, n_rows)
 """
 )
+
+SPEND_SUBTOTALS_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(age) = 0 THEN 'age' END,
+                 CASE WHEN grouping(city_category) = 0 THEN 'city_category' END,
+                 CASE WHEN grouping(occupation) = 0 THEN 'occupation' END) AS grouped_by,
+       gender, age, city_category, occupation, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
+       CAST(sum(purchase) AS BIGINT) AS total_purchase
+FROM purchases GROUP BY CUBE (gender, age, city_category, occupation)
+"""

@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.functions.strings import strip_control
 from tablewise.operators.aggregates import conditional_share
-from tablewise.operators.groups import keep_group_max
+from tablewise.operators.groups import join_back, keep_group_first, keep_group_max
+from tablewise.operators.nearby import sum_within
 from tablewise.operators.ordering import first_and_last, top_k
 from tablewise.sources.tables import SCHEMAS
 
@@ -208,6 +210,59 @@ def dedupe(df: DataFrame) -> DataFrame:
     return df.select(*REGISTRATION_COLUMNS).distinct()
 
 
+def one_spelling(vehicles: DataFrame, column: str) -> DataFrame:
+    """``column`` without outer spaces and controls, in one spelling per lower-cased value.
+
+    The spelling is the one most rows have, of equally common ones the smallest.  Null stays
+    null.
+    """
+    rows = vehicles.withColumn(column, strip_control(column))
+    rows = rows.withColumn("_folded", F.lower(column))
+    counts = rows.filter(F.col(column).isNotNull()).groupBy("_folded", column).agg(F.count(F.lit(1)).alias("_n"))
+    chosen = keep_group_first(counts, ["_folded"], "_n", column).select("_folded", F.col(column).alias("_chosen"))
+    return join_back(rows, chosen, ["_folded"]).withColumn(column, F.col("_chosen")).select(*vehicles.columns)
+
+
+def changed_vehicles(kept: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """``vehicle_id`` and ``change`` of every vehicle in which two tables differ.
+
+    Both have one row per vehicle.  ``change`` is ``added`` (in ``snapshot`` only), ``removed``
+    (in ``kept`` only) or ``changed`` (any column differs; null equals null only).
+    """
+    old, new = (
+        df.select(F.col("vehicle_id").alias(f"_{side}_id"), F.struct(*REGISTRATION_COLUMNS).alias(side))
+        for df, side in ((kept, "old"), (snapshot, "new"))
+    )
+    change = (
+        F.when(F.col("_old_id").isNull(), "added")
+        .when(F.col("_new_id").isNull(), "removed")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    )
+    both = old.join(new, F.col("_old_id") == F.col("_new_id"), "full")
+    return both.select(F.coalesce("_new_id", "_old_id").alias("vehicle_id"), change.alias("change")).filter(
+        "change IS NOT NULL"
+    )
+
+
+def vehicles_within_reach(df: DataFrame, km: float = 5) -> DataFrame:
+    """Per distinct ``location``, the number of vehicles registered at most ``km`` away.
+
+    Distances are great circles on a sphere of 6371 km radius.  Copies of a vehicle count once;
+    locations not of the form ``POINT (longitude latitude)`` are left out.
+    """
+    form = r"^POINT \((-?[0-9]+(?:\.[0-9]+)?) (-?[0-9]+(?:\.[0-9]+)?)\)$"
+    places = (
+        df.filter(F.col("location").rlike(form))
+        .select("vehicle_id", "location")
+        .distinct()
+        .groupBy("location")
+        .agg(F.count(F.lit(1)).alias("vehicles"))
+    )
+    degrees = [F.regexp_extract("location", form, i).cast("double") for i in (1, 2)]
+    placed = places.select("location", "vehicles", *[d.alias(c) for d, c in zip(degrees, ("lon", "lat"), strict=True)])
+    return sum_within(placed, "location", "vehicles", km)
+
+
 # --- DuckDB statements of the same results, over the raw table ``registrations`` ---
 
 _RAW_LINE_SQL = "concat_ws(',', " + ", ".join(
@@ -296,3 +351,31 @@ SELECT * FROM (VALUES
   ('model_avg_age', (SELECT count(*) FROM (SELECT DISTINCT make, model FROM registrations)))
 ) AS t(output, n_rows)
 """
+
+CLEAN_SQL = r"""
+WITH v AS (SELECT DISTINCT * FROM registrations),
+s AS (
+  SELECT *, regexp_replace(make, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS m,
+         regexp_replace(city, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS c FROM v
+),
+makes AS (SELECT lower(m) AS k, m FROM s GROUP BY m
+          QUALIFY row_number() OVER (PARTITION BY lower(m) ORDER BY count(*) DESC, encode(m)) = 1),
+cities AS (SELECT lower(c) AS k, c FROM s WHERE c IS NOT NULL GROUP BY c
+           QUALIFY row_number() OVER (PARTITION BY lower(c) ORDER BY count(*) DESC, encode(c)) = 1)
+SELECT s.* EXCLUDE (m, c) REPLACE (makes.m AS make, cities.c AS city)
+FROM s JOIN makes ON makes.k = lower(s.m) LEFT JOIN cities ON cities.k = lower(s.c)
+"""
+
+WITHIN_REACH_SQL = r"""
+WITH places AS (
+  SELECT location, count(DISTINCT vehicle_id) AS n,
+         radians(CAST(regexp_extract(location, '\((\S+) ', 1) AS DOUBLE)) AS lon,
+         radians(CAST(regexp_extract(location, ' (\S+)\)', 1) AS DOUBLE)) AS lat
+  FROM registrations WHERE regexp_full_match(location, 'POINT \(-?[0-9]+(\.[0-9]+)? -?[0-9]+(\.[0-9]+)?\)')
+  GROUP BY location
+)
+SELECT a.location, CAST(sum(b.n) AS BIGINT) AS vehicles FROM places a JOIN places b
+ON 2 * 6371 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2
+                                 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 5
+GROUP BY a.location
+"""

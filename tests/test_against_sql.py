@@ -34,6 +34,11 @@ CASES = {
     "results_run": (football.results_run, football_sql.RESULTS_RUN_SQL, True),
     "longest_unbeaten": (football.longest_unbeaten, league.LONGEST_UNBEATEN_SQL, False),
     "goal_scorers_run": (football.goal_scorers_run, football_sql.GOAL_SCORERS_RUN_SQL, False),
+    "score_mismatches": (football.score_mismatches, football_sql.SCORE_MISMATCHES_SQL, False),
+    "spend_subtotals": (retail.spend_subtotals, retail_sql.SPEND_SUBTOTALS_SQL, False),
+    "buyer_suggestions": (retail.buyer_suggestions, baskets.BUYER_SUGGESTIONS_SQL, False),
+    "cleaned": (vehicles.cleaned, vehicles_sql.CLEAN_SQL, False),
+    "within_reach": (vehicles.within_reach, vehicles_sql.WITHIN_REACH_SQL, False),
     "bought_together": (retail.bought_together, baskets.BOUGHT_TOGETHER_SQL, False),
     "file_word_scores": (notes.file_word_scores, notes_sql.FILE_WORD_SCORES_SQL, False),
     "top_cities": (vehicles.top_cities_by_substring, vehicles_sql.TOP_CITIES_BY_SUBSTRING_SQL, True),
