@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -25,15 +25,31 @@ from tablewise.sources.tables import read_table
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 BITS, LONGEST, WIDTH = 15, 4, 16
+SLICE = 1 << 16
 # A-Z lower-cased; other ASCII characters than letters become spaces.
 _CLEAN = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
 
 
-def subwords(text: str) -> np.ndarray:
+def slices(text: str) -> Iterator[bytes]:
+    """The text as UTF-8 with only letters and spaces, in pieces of whole words.
+
+    A piece has about ``SLICE`` bytes, so that what is made of it stays small for any text;
+    only a longer word, if it is one, is cut.
+    """
+    data, start = text.encode("utf-8", "replace").translate(_CLEAN), 0
+    while start < len(data):
+        end = start + SLICE
+        if end < len(data):
+            end = data.rfind(b" ", start + 1, end) + 1 or end
+        yield data[start:end]
+        start = end
+
+
+def subwords(piece: bytes) -> np.ndarray:
     """Hashes below ``2**BITS`` of all sequences of 1 to ``LONGEST`` bytes of the words."""
-    words = text.encode("utf-8", "replace").translate(_CLEAN).split()
+    words = piece.split()
     data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint32)
     found, mixed = [], np.zeros(len(data) + 1, np.uint32)
     for size in range(1, LONGEST + 1):
@@ -53,7 +69,12 @@ class LanguageModel:
     temperature: float = 1.0
 
     def logits(self, text: str) -> np.ndarray:
-        return self.scores[subwords(text)].mean(axis=0, dtype=np.float64)
+        total, size = np.zeros(self.scores.shape[1]), 0
+        for piece in slices(text):
+            found = subwords(piece)
+            total += self.scores[found].sum(axis=0, dtype=np.float64)
+            size += len(found)
+        return total / size
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its calibrated probability."""
@@ -64,6 +85,13 @@ class LanguageModel:
         return self.languages[best], float(share[best])
 
 
+def _shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a text, and the share of each."""
+    counts = sum(np.bincount(subwords(piece), minlength=1 << BITS) for piece in slices(text))
+    ids = np.flatnonzero(counts)
+    return ids, (counts[ids] / counts.sum()).astype(np.float32)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     grown = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return grown / grown.sum(axis=-1, keepdims=True)
@@ -80,8 +108,7 @@ def train(rows: list[tuple[str, str]], epochs: int = 8, rate: float = 20.0) -> L
     if not languages:
         return LanguageModel(np.zeros((1 << BITS, 1), np.float32), [])
     rng = np.random.default_rng(0)
-    inputs = [np.unique(subwords(text), return_counts=True) for text, _ in rows]
-    shares = [(ids, (n / n.sum()).astype(np.float32)) for ids, n in inputs]
+    shares = [_shares(text) for text, _ in rows]
     labels = np.array([languages.index(language) for _, language in rows])
     embeddings = rng.normal(0, 0.1, (1 << BITS, WIDTH)).astype(np.float32)
     output = rng.normal(0, 0.1, (WIDTH, len(languages))).astype(np.float32)
@@ -112,13 +139,18 @@ def train(rows: list[tuple[str, str]], epochs: int = 8, rate: float = 20.0) -> L
 def fit(docs: DataFrame, max_rows: int = 6000) -> LanguageModel:
     """Train on the labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    The model learns from a random sample of about ``max_rows`` of them, chosen by a hash
-    of ``doc_id``; that bounds what the driver receives.
+    The model learns from a random sample of about ``max_rows`` of them, chosen by a hash of
+    ``doc_id``; that bounds what the driver receives.  Every language gets an equal part of the
+    sample, or all its rows if it has fewer, so that rare ones are learned in a table of any
+    size.
     """
     labelled = docs.filter("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1e6)
-    return train(sorted(tuple(r) for r in labelled.filter(chosen).select("text", "lang").collect()))
+    found = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    each = F.lit(max_rows) / F.greatest(F.count(F.lit(1)).over(Window.partitionBy()), F.lit(1))
+    shares = found.select("lang", (each / F.col("n")).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000_000)) / 1e9
+    chosen = labelled.select("text", "lang", draw.alias("draw")).join(shares, "lang").filter("draw < share")
+    return train(sorted(tuple(r) for r in chosen.select("text", "lang").collect()))
 
 
 def identify(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

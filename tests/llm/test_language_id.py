@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tablewise.llm.language_id import document_languages, fit, identify
+from tablewise.llm.language_id import SLICE, document_languages, fit, identify, slices
 from tablewise.sources.tables import read_table
 
 
@@ -32,3 +32,16 @@ def test_odd_texts(spark):
     ]
     assert identify(docs.limit(0), fit(docs.limit(0))).count() == 0
     assert {r.lang_pred for r in identify(docs, fit(docs.limit(0))).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up texts; one document in a thousand is in the second language.
+    rows = [(i, "ĝiŝ ĥoŭ ĵeĉ" if i % 1000 == 7 else f"lorem ipsum dolor {i}", "bb" if i % 1000 == 7 else "aa") for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING, lang STRING")
+    model = fit(docs, max_rows=200)
+    assert model.languages == ["aa", "bb"]
+    assert (model.predict("ĵeĉ ĥoŭ")[0], model.predict("dolor lorem")[0]) == ("bb", "aa")
+    long = "dolor ipsum " * 900_000 + "x" * 3 * SLICE
+    assert model.predict(long)[0] == "aa"
+    pieces = list(slices(long))
+    assert b"".join(pieces).decode() == long and max(map(len, pieces)) <= SLICE
