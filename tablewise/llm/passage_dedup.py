@@ -15,12 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablewise.llm.common import packed, sha256, unpacked
-from tablewise.llm.line_dedup import LAST_ID
 from tablewise.sources.tables import read_table
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -217,6 +216,11 @@ def _places(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _content_id(text: Column) -> Column:
+    """A number for a row without an id, from its text and above the usual ids."""
+    return F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also start at an earlier
     place: in a document with a smaller ``doc_id``, or earlier in the same one.
@@ -226,12 +230,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     as the remaining words joined by one space, plus ``n_words`` and ``n_removed``; input
     columns of those names are replaced.
 
-    A null or empty text has no words and becomes empty.  Rows without an id are one document
-    after all others; rows that share a ``doc_id`` count as one document, and what is removed
-    at a position goes in each of them.  Windows are compared by 64-bit fingerprints.
+    A null or empty text has no words and becomes empty.  Rows without an id come after all
+    others, in an order that depends on their texts; those of equal text count as one document.
+    So do rows that share a ``doc_id``, and what is removed at a position goes in each of them.  Windows are compared by 64-bit fingerprints.
     """
     rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), _content_id(F.col("text"))).alias("id"),
         packed(docs).alias("row"),
     )
     repeats = _repeats(rows.select("id", F.col("row.text").alias("text")), window)

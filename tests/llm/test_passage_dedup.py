@@ -58,6 +58,10 @@ def test_few_words_many_repeats(spark):
     # Repeated rows are one document and keep their words.
     twice = spark.createDataFrame([(1, "a b c d e f g"), (1, "a b c d e f g"), (None, "a b c d e f h")], "doc_id INT, text STRING")
     assert sorted(r.text for r in remove_repeated_passages(twice, 6).collect()) == ["a b c d e f g", "a b c d e f g", "h"]
+    # A cut in one row without an id leaves the others alone.
+    apart = [(1, "a b c d e f g"), (None, "a b c d e f h"), (None, "p q r s t u v"), (None, None)]
+    apart = spark.createDataFrame(apart, "doc_id INT, text STRING")
+    assert sorted(r.text for r in remove_repeated_passages(apart, 6).collect()) == ["", "a b c d e f g", "h", "p q r s t u v"]
     assert remove_repeated_passages(docs.limit(0), 6).count() == 0
 
 
