@@ -1,7 +1,8 @@
 """Scoring documents by how much more they read like a target corpus than like the rest.
 
-Two bigram models of the same form and vocabulary are counted, one on target documents and
-one on the others.  A document's score is the difference of its losses under the two, per
+Two bigram models of the same form, vocabulary and size are counted, one on target documents
+and one on the others; of the side with more words, a random part of the documents is counted,
+since a larger model would predict any text better.  All documents are scored.  A document's score is the difference of its losses under the two, per
 word: below zero, the target model predicts it better.
 
 The models keep every word and word pair of the corpus, so they outgrow any single machine.
@@ -99,12 +100,12 @@ class Chunk:
     """The words and word pairs of some documents, as places in one array of ``keys``."""
 
     def __init__(self, table: pa.Table) -> None:
-        row = table.select(["chunk", "vocabulary", "words", "sizes", "listed"]).to_pylist()[0]
+        row = table.select(["chunk", "vocabulary", "words", "sizes", "targets", "rest"]).to_pylist()[0]
         self.number, vocabulary = row["chunk"], _whole(row["vocabulary"], 6)
         self.words, self.sizes = _whole(row["words"], 4).astype(np.int32), np.array(row["sizes"])
-        kinds = np.full(len(self.sizes), REST, np.int8)
-        for doc in row["listed"] or []:
-            kinds[doc["at"]] = {True: TARGET, False: REST, None: NEITHER}[doc["target"]]
+        kinds = np.full(len(self.sizes), NEITHER, np.int8)
+        for kind, name in ((TARGET, "targets"), (REST, "rest")):
+            kinds[np.array(row[name] or [], np.int64)] = kind
         self.doc = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         self.kind = kinds[self.doc]
         # Places of the words that follow another one of their document.
@@ -173,12 +174,19 @@ def _counted(chunks: DataFrame) -> DataFrame:
     return asked.groupBy("group").applyInArrow(add, _SUMS)
 
 
-def score(docs: DataFrame, targets: DataFrame, words_per_chunk: int = 1_000_000) -> DataFrame:
+def score(
+    docs: DataFrame,
+    targets: DataFrame,
+    words_per_chunk: int = 1_000_000,
+    same_size: bool = True,
+) -> DataFrame:
     """How much every document reads like the target documents rather than like the others.
 
     ``targets`` has ``doc_id`` and ``target``: the target model is counted on the documents
     where it is true, the other model on those where it is false and on all that are not
-    listed; where it is null, documents are only scored.  An id listed several times is a
+    listed; where it is null, documents are only scored.  With ``same_size``, the side that has
+    more words is counted on a random part of its documents, with about as many words as the
+    other has, so that documents that are like both sides score about 0.  An id listed several times is a
     target if any of its rows says so.  No document is scored by what it added to a model
     itself.  Words are separated by ASCII white space, and A-Z count as lower case.
 
@@ -195,14 +203,8 @@ def score(docs: DataFrame, targets: DataFrame, words_per_chunk: int = 1_000_000)
         rows.mapInArrow(partial(_chunks, words_per_chunk), schema),
         workspace(docs.sparkSession, "scoring").path("chunks"),
     )
-    listed = (
-        chunks.select("chunk", F.posexplode("docs.doc_id").alias("at", "doc_id"))
-        .join(targets.groupBy("doc_id").agg(F.max("target").alias("target")), "doc_id")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("at", "target")).alias("listed"))
-    )
-    chunks = chunks.join(listed, "chunk", "left")
-    totals = _totals(chunks)
+    counted, totals = _counted_documents(chunks, targets, same_size)
+    chunks = chunks.join(counted, "chunk", "left")
     result = StructType(
         [StructField("doc", rows.schema["doc"].dataType),
          *StructType.fromDDL("n BIGINT, a DOUBLE, b DOUBLE")]
@@ -228,16 +230,35 @@ def score(docs: DataFrame, targets: DataFrame, words_per_chunk: int = 1_000_000)
     )
 
 
-def _totals(chunks: DataFrame) -> list[int]:
-    """The number of words in target documents and in the others."""
-    size = F.get(F.col("sizes"), F.col("doc.at")).cast("long")
-    every = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
-    own = chunks.select(every.alias("n")).agg(F.sum("n")).first()[0] or 0
-    some = dict(
-        chunks.select("sizes", F.explode("listed").alias("doc"))
-        .groupBy("doc.target").agg(F.sum(size)).collect()
+def _counted_documents(
+    chunks: DataFrame, targets: DataFrame, same_size: bool
+) -> tuple[DataFrame, list[int]]:
+    """Per chunk, the places of the documents that either model is counted on, and the number of
+    words that each model has."""
+    listed = targets.groupBy("doc_id").agg(F.max("target").alias("target"), F.lit(True).alias("listed"))
+    size = F.get(F.col("sizes"), F.col("at"))
+    sided = write_table(
+        chunks.select("chunk", "sizes", F.posexplode("docs.doc_id").alias("at", "doc_id"))
+        .select("chunk", "at", "doc_id", size.alias("n"))
+        .join(listed, "doc_id", "left")
+        .filter("listed IS NULL OR target IS NOT NULL")
+        .select("chunk", "at", "n", F.coalesce("target", F.lit(False)).alias("target")),
+        workspace(chunks.sparkSession, "scoring").path("sides"),
     )
-    return [some.get(True, 0), own - some.get(True, 0) - some.get(None, 0)]
+
+    def words(rows: DataFrame) -> list[int]:
+        found = dict(rows.groupBy("target").agg(F.sum("n")).collect())
+        return [found.get(True, 0), found.get(False, 0)]
+
+    totals = words(sided)
+    if same_size:
+        # The same documents are drawn whenever this is read.
+        draw = F.pmod(F.xxhash64("chunk", "at"), F.lit(1_000_000_000)) / 1e9
+        shares = [min(totals) / max(1, own) for own in totals]
+        sided = sided.filter(draw < F.when(F.col("target"), shares[0]).otherwise(shares[1]))
+        totals = words(sided)
+    places = [F.collect_list(F.when(side, F.col("at"))) for side in (F.col("target"), ~F.col("target"))]
+    return sided.groupBy("chunk").agg(places[0].alias("targets"), places[1].alias("rest")), totals
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

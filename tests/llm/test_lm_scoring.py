@@ -61,7 +61,7 @@ def test_losses_equal_plain_counting_without_the_document_itself(spark, chunk):
     rows += [(50 + i, rows[0][1], True, 1) for i in range(3)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
     listed = df.filter("good OR doc_id < 9").selectExpr("doc_id", "good target")
-    got, texts = score(df, listed, words_per_chunk=chunk).collect(), {r[0]: r[1] for r in rows}
+    got, texts = score(df, listed, chunk, same_size=False).collect(), {r[0]: r[1] for r in rows}
     assert len(got) == len(rows)
     for r in got:
         others = {g: [t for i, t, good, _ in rows if good is g and i != r.doc_id] for g in (True, False)}
@@ -69,6 +69,17 @@ def test_losses_equal_plain_counting_without_the_document_itself(spark, chunk):
         assert r.rest_loss == pytest.approx(plain_loss(texts[r.doc_id], others[False]), rel=1e-6)
 
 
+@pytest.mark.parametrize("targets", [60, 1940])
+def test_texts_of_one_kind_score_near_zero(spark, targets):
+    # Made-up texts, all drawn from the same words, few of them common.
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(80))) for i in range(2200)]
+    df = spark.createDataFrame(rows, "doc_id INT, text STRING")
+    side = F.when(F.col("doc_id") < 2000, F.col("doc_id") < targets)
+    got = score(df, df.select("doc_id", side.alias("target"))).filter("doc_id >= 2000")
+    assert abs(got.agg(F.avg("score")).first()[0]) < 0.1
+
+
 def test_every_document_is_scored(spark, data_dir):
     got = document_scores(spark, f"{data_dir}/sf0.001")
     assert got.count() == spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").count()
