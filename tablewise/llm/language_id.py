@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tablewise.llm.common import packed, unpacked
+from tablewise.sources.sinks import stored
 from tablewise.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -147,7 +148,8 @@ def fit(docs: DataFrame, max_rows: int = 6000) -> LanguageModel:
     labelled = docs.filter("text IS NOT NULL AND lang IS NOT NULL")
     found = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     each = F.lit(max_rows) / F.greatest(F.count(F.lit(1)).over(Window.partitionBy()), F.lit(1))
-    shares = found.select("lang", (each / F.col("n")).alias("share"))
+    # Written first, so that Spark knows how small it is and leaves the texts in place.
+    shares = stored(found.select("lang", (each / F.col("n")).alias("share")), "shares")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000_000)) / 1e9
     chosen = labelled.select("text", "lang", draw.alias("draw")).join(shares, "lang").filter("draw < share")
     return train(sorted(tuple(r) for r in chosen.select("text", "lang").collect()))
