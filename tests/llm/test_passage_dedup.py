@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tablewise.llm.passage_dedup import (
+    _parts,
     documents_without_repeats,
     pack_places,
     remove_repeated_passages,
@@ -65,10 +66,32 @@ def test_few_words_many_repeats(spark):
     assert remove_repeated_passages(docs.limit(0), 6).count() == 0
 
 
+def test_common_prefixes_in_small_groups(spark):
+    rng = random.Random(4)
+    some = lambda n: " ".join(rng.choice("cdefgh") for _ in range(n))
+    # A long passage that most texts share, between words of their own.
+    shared = some(30)
+    texts = [(i, f"{some(rng.randint(0, 9))} {shared} {some(rng.randint(0, 9))}") for i in range(300)]
+    texts += [(i, some(50)) for i in range(300, 400)]
+    docs = spark.createDataFrame(texts, "doc_id INT, text STRING").repartition(3)
+    want = {i: (n, " ".join(kept)) for i, (n, kept) in brute_force(texts, 8).items()}
+    for group in (4, 100, 10**6):
+        got = {r.doc_id: (r.n_words, r.text) for r in remove_repeated_passages(docs, 8, group).collect()}
+        assert got == want
+
+
+def test_long_text_is_read_in_parts():
+    text = b" ".join(b"%d" % (i * i) for i in range(900_000))
+    parts = list(_parts(text, 20))
+    assert len(parts) > 1
+    assert [w for start, words in parts for w in (words if start == 0 else words[19:])] == text.split()
+    assert all(text.split()[start] == words[0] for start, words in parts)
+
+
 def test_places_round_trip():
     rng = np.random.default_rng(0)
     doc = np.sort(rng.integers(-5, 60, 500)) * 10**12
     start = rng.integers(0, 10**6, 500)
-    order = np.lexsort((start, doc))
-    got = unpack_places(pack_places(doc[order], start[order]))
-    assert (got[0] == doc[order]).all() and (got[1] == start[order]).all()
+    order, count = np.lexsort((start, doc)), rng.integers(1, 1000, 500)
+    got = unpack_places(pack_places(doc[order], start[order], count))
+    assert (got[0] == doc[order]).all() and (got[1] == start[order]).all() and (got[2] == count).all()
