@@ -68,10 +68,15 @@ def _smallest(values: np.ndarray, reach: int) -> np.ndarray:
     return at
 
 
+def anchor_reach(window: int) -> int:
+    """Number of a window's first words among which its anchor lies.  The more there are, the
+    more neighbours share one, and the less text is sent."""
+    return max(1, window * 4 // 5)
+
+
 def prefix_lengths(window: int) -> tuple[int, int, int]:
-    """Lengths of the prefixes that deal suffixes out.  An anchor lies in the first half of a
-    window, so that the longest of them is always inside it."""
-    longest = window - (window + 1) // 2 + 1
+    """Lengths of the prefixes that deal suffixes out; the longest still ends in the window."""
+    longest = window - anchor_reach(window) + 1
     shortest = min(3, longest)
     return shortest, (shortest + longest) // 2, longest
 
@@ -98,7 +103,7 @@ class Pieces:
         grams = _prints(self.hashes, np.arange(len(words) - shortest + 1), shortest)
         left = np.repeat(begins + sizes, sizes) - np.arange(len(words))
         at = np.flatnonzero(left >= window)
-        anchors = _smallest(grams, (window + 1) // 2)[at]
+        anchors = _smallest(grams, anchor_reach(window))[at]
         first = np.flatnonzero(np.diff(anchors, prepend=-1))
         self.at, self.anchor = at[first], anchors[first]
         self.count = np.diff(np.append(first, len(at)))
