@@ -8,13 +8,19 @@ is read once whatever the number of items.
 
 from __future__ import annotations
 
+import pickle
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewise.llm.common import packed, sha256, unpacked
 from tablewise.sources.tables import read_table
@@ -65,6 +71,25 @@ class ItemAutomaton:
         for _, ids in texts:
             row = np.asarray(ids, np.int64)
             self.pairs[self._pair(row)] = True
+        self._flatten()
+
+    def _flatten(self) -> None:
+        """Put the finished states into flat arrays, which take a fraction of the memory."""
+        steps = [sorted(found.items()) for found in self.next]
+        self.first = array("q", accumulate(map(len, steps), initial=0))
+        self.words = array("i", [word for found in steps for word, _ in found])
+        self.targets = array("i", [state for found in steps for _, state in found])
+        self.link, self.length = array("i", self.link), array("i", self.length)
+        owners = [sorted(self.holders.get(state, ())) for state in range(len(steps))]
+        self.first_owner = array("q", accumulate(map(len, owners), initial=0))
+        self.owners = array("q", [item_id for found in owners for item_id in found])
+        del self.next, self.holders
+
+    def _step(self, state: int, word: int) -> int:
+        """The state after ``word``, or -1."""
+        end = self.first[state + 1]
+        at = bisect_left(self.words, word, self.first[state], end)
+        return self.targets[at] if at < end and self.words[at] == word else -1
 
     @staticmethod
     def _pair(ids: np.ndarray) -> np.ndarray:
@@ -112,7 +137,7 @@ class ItemAutomaton:
             state = run = 0
             for word in ids:
                 state, run = self.next[state][word], run + 1
-                if run >= self.window:
+                if run >= self.window and item_id is not None:
                     self.holders.setdefault(self._window_state(state), set()).add(item_id)
             if run < self.window:
                 self.short.setdefault(state, []).append((run, item_id))
@@ -140,21 +165,22 @@ class ItemAutomaton:
         and the ids of the items whose windows occur."""
         spans: list[list[int]] = []
         items: set = set()
-        if len(words) < self.shortest or len(self.next) == 1:
+        if len(words) < self.shortest or len(self.link) == 1:
             return [], items
         ids = np.fromiter(map(self.vocabulary.__getitem__, words), np.int64, len(words))
         for start, end in self._stretches(ids):
             state = run = 0
             for at, word in enumerate(ids[start:end].tolist(), start + 1):
-                while state and word not in self.next[state]:
+                while (after := self._step(state, word)) < 0 and state:
                     state = self.link[state]
                     run = self.length[state]
-                if word in self.next[state]:
-                    state, run = self.next[state][word], run + 1
+                if after >= 0:
+                    state, run = after, run + 1
                 longest = 0
                 if run >= self.window:
                     longest = self.window
-                    items |= self.holders[self._window_state(state)]
+                    held = self._window_state(state)
+                    items.update(self.owners[self.first_owner[held] : self.first_owner[held + 1]])
                 if self.short:
                     above = state
                     while above > 0:
@@ -174,92 +200,112 @@ class ItemAutomaton:
         return [tuple(s) for s in spans], items
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same positions in spans that are in order and apart."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def build_automata(items: DataFrame, window: int, words_per_automaton: int) -> list[Broadcast]:
+    """Automata of about ``words_per_automaton`` words that together hold all ``items``.
+
+    Each is built in a task of its own and passes the driver by itself.
+    """
+    size = items.agg(F.sum(F.octet_length("text") / 6 + 1)).first()[0] or 0
+    parts = int(size // words_per_automaton) + 1
+
+    def build(table: pa.Table) -> pa.Table:
+        rows = zip(table.column("item_id").to_pylist(), table.column("text").to_pylist(), strict=True)
+        return pa.table({"automaton": pa.array([pickle.dumps(ItemAutomaton(list(rows), window))], pa.binary())})
+
+    built = (
+        items.select(
+            F.col("item_id").cast("long").alias("item_id"),
+            "text",
+            F.pmod(F.xxhash64("text"), F.lit(parts)).alias("part"),
+        )
+        .groupBy("part")
+        .applyInArrow(build, "automaton BINARY")
+    )
+    context = items.sparkSession.sparkContext
+    return [context.broadcast(pickle.loads(row.automaton)) for row in built.toLocalIterator()]
+
+
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_FOUND = "n_words BIGINT, n_hit BIGINT, spans ARRAY<STRUCT<start: INT, end: INT>>, item_ids ARRAY<BIGINT>, shortened STRING"
 
 
 def match_items(
     docs: DataFrame,
     items: DataFrame,
     window: int = 13,
-    words_per_automaton: int = 1_000_000,
+    words_per_automaton: int = 250_000,
     shortened: str | None = None,
 ) -> DataFrame:
     """Add to every document which of its words lie inside a passage of ``items``.
 
     ``items`` has ``item_id`` and ``text``.  Adds ``n_words``, ``spans`` (word positions
-    from ``start`` to before ``end``; spans of different automata may overlap), ``n_hit``
-    (words inside any span) and ``item_ids`` (items with an occurring window, sorted);
-    input columns of those names are replaced.  ``shortened`` names a further column for the
-    text without the spans, null where there are none.
-
-    An automaton holds items of about ``words_per_automaton`` words together, which bounds
-    what is sent to the executors; more items are matched by further automata, one after
-    the other.  Null and empty texts have no words and match nothing; items without an id
-    mark words but are not listed.
+    from ``start`` to before ``end``, in order and apart), ``n_hit`` (words inside them) and
+    ``item_ids`` (items with an occurring window, sorted); input columns of those names are
+    replaced.  ``shortened`` names a further column for the text without the spans, null
+    where there are none.
+
+    Documents are read once and matched by one automaton after the other.  Each holds items of
+    about ``words_per_automaton`` words, which bounds what one task builds; all of them are
+    sent to the executors, so ``items`` is meant to be small beside the corpus.  Null and empty
+    texts have no words and match nothing; items without an id mark words but are not listed.
     """
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text") / 6 + 1)).first()[0] or 0
-    slices = int(size // words_per_automaton) + 1
-    rows = docs.select(
-        packed(docs).alias("row"),
-        F.expr("CAST(NULL AS BIGINT) AS n_words"),
-        F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>) AS spans"),
-        F.expr("CAST(array() AS ARRAY<BIGINT>) AS item_ids"),
-        F.expr("CAST(NULL AS STRING) AS shortened"),
-    )
-    for part in range(slices):
-        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(slices)) == part)
-        automaton = ItemAutomaton([tuple(r) for r in own.toLocalIterator()], window)
-        cut = shortened is not None and part == slices - 1
-        rows = _matched_by(rows, docs.sparkSession.sparkContext.broadcast(automaton), cut)
-    inside = F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end - 1)))
-    return unpacked(
-        rows,
-        "row",
-        docs.columns,
-        n_words=F.col("n_words"),
-        n_hit=F.when(F.size("spans") == 0, 0)
-        .otherwise(F.size(F.array_distinct(inside)))
-        .cast("long"),
-        spans=F.col("spans"),
-        item_ids=F.array_sort(F.array_distinct("item_ids")),
-        **({shortened: F.col("shortened")} if shortened else {}),
-    )
-
+    automata = build_automata(items, window, words_per_automaton)
+    rows = docs.select(packed(docs).alias("row"))
+    schema = StructType([*rows.schema, *StructType.fromDDL(_FOUND)])
 
-def _matched_by(rows: DataFrame, automaton, cut: bool) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = batch.column("row")
-            counts, spans, found, shorter = [], [], [], []
-            before = zip(
-                batch.column("spans").to_pylist(), batch.column("item_ids").to_pylist(), strict=True
-            )
-            for text, (old, ids) in zip(row.field("text"), before, strict=True):
+            counts, hits, places, found, shorter = [], [], [], [], []
+            for text in row.field("text"):
                 words = item_words(text.as_py())
-                new, items = automaton.value.match(words)
+                spans, ids = [], set()
+                for automaton in automata:
+                    more, holders = automaton.value.match(words)
+                    spans += more
+                    ids |= holders
+                spans = merged(spans)
                 counts.append(len(words))
-                spans.append([*old, *({"start": a, "end": b} for a, b in new)])
-                found.append([*ids, *(i for i in items if i is not None)])
-                shorter.append(cut_spans(text.as_py(), spans[-1]) if cut and spans[-1] else None)
+                hits.append(sum(end - start for start, end in spans))
+                places.append([{"start": start, "end": end} for start, end in spans])
+                found.append(sorted(ids - {None}))
+                shorter.append(cut_spans(text.as_py(), spans) if shortened and spans else None)
             yield pa.RecordBatch.from_arrays(
-                [row, pa.array(counts, pa.int64()), pa.array(spans, _SPANS),
+                [row, pa.array(counts, pa.int64()), pa.array(hits, pa.int64()), pa.array(places, _SPANS),
                  pa.array(found, pa.list_(pa.int64())), pa.array(shorter, pa.string())],
-                ["row", "n_words", "spans", "item_ids", "shortened"],
+                schema.names,
             )
 
-    return rows.mapInArrow(match, rows.schema)
+    names = ["n_words", "n_hit", "spans", "item_ids"]
+    return unpacked(
+        rows.mapInArrow(match, schema),
+        "row",
+        docs.columns,
+        **{name: F.col(name) for name in names},
+        **({shortened: F.col("shortened")} if shortened else {}),
+    )
 
 
-def cut_spans(text: str | None, spans: list) -> str | None:
+def cut_spans(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     """``text`` without the words of ``spans`` and what stands between them."""
     if not text or not spans:
         return text
     places = [m.span() for m in _WORD.finditer(text.translate(_LOWER_TEXT))]
     kept, at = [], 0
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        kept.append(text[at : max(at, places[start][0])])
-        at = max(at, places[end - 1][1])
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
     return "".join([*kept, text[at:]])
 
 
