@@ -20,6 +20,8 @@ _EXACT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A file is read by one task, so large tables are written as many files.
+ROWS_PER_FILE = 500_000
 
 
 def _each_text(df: DataFrame, change) -> DataFrame:
@@ -32,20 +34,26 @@ def _each_text(df: DataFrame, change) -> DataFrame:
 
 def _escape_marker(text: Column) -> Column:
     """A text that reads like the null marker, or like one escaped, gets a backslash more."""
-    return F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+    marked = text.startswith("\\") & text.rlike(r"\A\\+N\z")
+    return F.when(marked, F.concat(F.lit("\\"), text)).otherwise(text)
 
 
 def _restore_marker(text: Column) -> Column:
-    return F.when(text.rlike(r"\A\\\\+N\z"), F.substring(text, 2, 1 << 30)).otherwise(text)
+    marked = text.startswith("\\\\") & text.rlike(r"\A\\\\+N\z")
+    return F.when(marked, F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as a folder of CSV files, each starting with a header line.
 
+    No file gets more than ``rows_per_file`` rows, so that reading the folder back is shared
+    out among tasks however large the table is.
+
     Nulls are written as ``\\N``; a text ``\\N`` gets a second backslash, so that the two
     stay apart.  The folder must not exist yet.
     """
-    _each_text(df, _escape_marker).write.mode("errorifexists").options(**_EXACT).csv(path)
+    writer = _each_text(df, _escape_marker).write.mode("errorifexists").options(**_EXACT)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(

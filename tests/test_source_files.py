@@ -28,6 +28,16 @@ def test_texts_with_line_breaks_and_markers_survive_csv(spark, scratch):
         assert got == dict(enumerate(texts))
 
 
+def test_a_large_table_is_written_as_many_csv_files(spark, scratch):
+    df = spark.range(1_100_000).coalesce(1)
+    write_csv(df, f"{scratch}/csv")
+    assert len([name for name in os.listdir(f"{scratch}/csv") if name.endswith(".csv")]) == 3
+    loaded = read_csv(spark, f"{scratch}/csv", infer=True)
+    assert loaded.count() == loaded.distinct().count() == 1_100_000
+    write_csv(df.limit(10), f"{scratch}/few", rows_per_file=4)
+    assert sorted(int(r.id) for r in read_csv(spark, f"{scratch}/few").collect()) == list(range(10))
+
+
 def test_lines_are_numbered_across_files_read_in_pieces(spark, scratch):
     names = ["b/2.txt", "a b+c%20.txt", "b/10.txt", "ž.txt"]
     files = {name: [f"{name} {i} " + "x" * (i % 7) for i in range(300)] for name in names}
