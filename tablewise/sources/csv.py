@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tablewise.sources.sinks import first_lines
 
@@ -67,11 +67,18 @@ def read_csv(
     Quoted fields may hold line breaks, so every file is read by one task.  Where no field
     has any, ``line_breaks=False`` lets Spark split large files.
     """
+    return _each_text(_read_marked(spark, path, infer, line_breaks), _restore_marker)
+
+
+def _read_marked(
+    spark: SparkSession, path: str | list[str], infer: bool = False, line_breaks: bool = True
+) -> DataFrame:
+    """:func:`read_csv`, but texts that read like the null marker keep their added backslash."""
     reader = spark.read.options(**_EXACT).option("mode", "PERMISSIVE")
     reader = reader.option("multiLine", str(line_breaks).lower()).option("recursiveFileLookup", "true")
     if infer:
         reader = reader.option("inferSchema", "true")
-    return _each_text(reader.csv(path), _restore_marker)
+    return reader.csv(path)
 
 
 class MissingHeader(ValueError):
@@ -98,17 +105,23 @@ def files_by_header(
     return found
 
 
-def load_csv(spark: SparkSession, path: str, columns: dict[str, str], schema) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, columns: dict[str, str], schema: StructType) -> DataFrame:
     """A typed table from CSV files that may differ in the order of their columns.
 
     ``columns`` gives the source header of every column of ``schema``.  Text that is no value
     of its column's type loads as null and the row stays; other text is unchanged.
     """
+
+    def value(field: StructField) -> Column:
+        text = F.col(f"`{columns[field.name]}`")
+        # With or without its added backslash, a marker is no number.
+        if not isinstance(field.dataType, NumericType):
+            text = _restore_marker(text)
+        return text.try_cast(field.dataType).alias(field.name)
+
     loaded, groups = None, files_by_header(spark, path, columns.values())
     for files in groups.values():
-        source = read_csv(spark, files if len(groups) > 1 else path)
-        part = source.select(
-            *[F.col(f"`{columns[f.name]}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
+        source = _read_marked(spark, files if len(groups) > 1 else path)
+        part = source.select(*[value(f) for f in schema.fields])
         loaded = part if loaded is None else loaded.union(part)
     return loaded
