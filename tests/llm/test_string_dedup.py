@@ -46,6 +46,21 @@ def test_sorted_suffixes_tell_what_repeats(monkeypatch, chunk):
         assert np.flatnonzero(found).tolist() == expected
 
 
+def test_long_repeats_are_not_compared_symbol_by_symbol(monkeypatch):
+    passage = bytes(random.Random(3).choices(b"abcde", k=20_000))
+    text = np.frombuffer(passage + b"\xff" + passage, np.uint8)
+    compared, common = [], SortedSuffixes._common
+
+    def counted(*args):
+        compared.append(int((found := common(*args)).sum()))
+        return found
+
+    monkeypatch.setattr(SortedSuffixes, "_common", counted)
+    found = SortedSuffixes(text, 400).repeated()
+    assert np.flatnonzero(~found).tolist() == [*range(19_601, 20_001), *range(39_602, 40_001)]
+    assert sum(compared) < 20 * len(text)
+
+
 def test_equals_a_search_of_every_string(spark, monkeypatch):
     monkeypatch.setattr(string_dedup, "STARTS", 700)
     rng = random.Random(5)
